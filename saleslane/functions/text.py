@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -17,7 +18,7 @@ def normalised_reason(c: Column | str) -> Column:
     return F.regexp_replace(F.lower(trimmed), r"\s", "_")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def canonical_customer_id(ids: pd.Series) -> pd.Series:
     """Trim surrounding white space, apply Unicode NFC, then lower-case.
 

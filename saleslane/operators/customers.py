@@ -181,3 +181,84 @@ def customer_id_variants(parsed: DataFrame, profiles: DataFrame) -> DataFrame:
     return flagged.select(
         "canonical", "spellings", F.col("messages").cast("long").alias("messages"), F.coalesce("has_profile", F.lit(False)).alias("has_profile")
     )
+
+
+# Reference SQL (DuckDB) over a view ``current_transactions``; used to cross-check.
+CUSTOMER_SUMMARY_SQL = """
+select customerId, count(*) as purchases,
+  coalesce(sum(revenue) filter (where currency = 'USD' and not isnan(revenue)), 0.0) as revenue_usd,
+  coalesce(sum(revenue) filter (where currency = 'GBP' and not isnan(revenue)), 0.0) as revenue_gbp,
+  min(transactionDate) as first_purchase, max(transactionDate) as last_purchase
+from current_transactions where customerId is not null group by customerId
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = """
+with g as (select currency, customerId, coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as revenue
+           from current_transactions where customerId is not null and currency in ('USD', 'GBP') group by 1, 2),
+r as (select currency, cast(row_number() over (partition by currency order by revenue desc, customerId) as int) as rank,
+             customerId, revenue from g)
+select * from r where rank <= 10
+"""
+
+REPEAT_PURCHASE_GAPS_SQL = """
+with o as (select transactionId, customerId, transactionDate,
+                  lag(transactionId) over w as previous_id, lag(transactionDate) over w as prev
+           from current_transactions where customerId is not null and transactionDate is not null
+           window w as (partition by customerId order by transactionDate, transactionId))
+select transactionId, customerId, previous_id,
+       (epoch_us(transactionDate) - epoch_us(prev)) / 1e6 as gap_seconds
+from o where previous_id is not null or prev is not null
+"""
+
+RUNNING_REVENUE_PER_CUSTOMER_SQL = """
+select transactionId, customerId, currency,
+  cast(row_number() over w as int) as purchase_no,
+  sum(case when revenue is null or isnan(revenue) then 0.0 else revenue end) over (w rows between unbounded preceding and current row) as running_revenue
+from current_transactions
+where customerId is not null and transactionDate is not null and currency is not null
+window w as (partition by customerId, currency order by transactionDate, transactionId)
+"""
+
+CUSTOMER_SESSIONS_SQL = """
+with o as (select customerId, transactionDate as ts, revenue, currency,
+                  lag(transactionDate) over (partition by customerId order by transactionDate) as prev
+           from current_transactions where customerId is not null and transactionDate is not null),
+m as (select *, sum(case when prev is null or ts - prev >= interval 30 minute then 1 else 0 end)
+                  over (partition by customerId order by ts rows between unbounded preceding and current row) as sid from o)
+select customerId, min(ts) as session_start, max(ts) + interval 30 minute as session_end, count(*) as purchases,
+       coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as revenue, count(distinct currency) as currencies
+from m group by customerId, sid
+"""
+
+CUSTOMER_CONCENTRATION_SQL = """
+with g as (select customerId, count(*) as purchases from current_transactions group by customerId),
+r as (select customerId, row_number() over (order by purchases desc, customerId asc nulls last) as rank, purchases,
+             purchases / sum(purchases) over () as share from g)
+select customerId, rank, purchases, share,
+       sum(share) over (order by rank rows between unbounded preceding and current row) as cumulative_share
+from r
+"""
+
+FIRST_PURCHASE_COHORTS_SQL = """
+with w as (select distinct customerId, date_trunc('week', transactionDate)::date as week
+           from current_transactions where customerId is not null and transactionDate is not null),
+f as (select customerId, min(week) as cohort_week from w group by 1),
+s as (select cohort_week, count(*) as cohort_size from f group by 1)
+select f.cohort_week, cast((w.week - f.cohort_week) / 7 as int) as week_offset, count(*) as active_customers,
+       s.cohort_size
+from w join f using (customerId) join s using (cohort_week) group by 1, 2, 4
+"""
+
+CUSTOMER_RFM_SCORES_SQL = """
+with b as (select * from current_transactions
+           where customerId is not null and transactionDate is not null and currency = 'USD'),
+g as (select customerId, max(transactionDate) as last, count(*) as frequency,
+             coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as monetary from b group by 1),
+m as (select max(transactionDate) as mx from b)
+select customerId,
+  cast(floor((epoch_us(mx) - epoch_us(last)) / 86400e6) as int) as recency_days, frequency, monetary,
+  cast(ntile(5) over (order by floor((epoch_us(mx) - epoch_us(last)) / 86400e6) desc, customerId) as int) as r_score,
+  cast(ntile(5) over (order by frequency, customerId) as int) as f_score,
+  cast(ntile(5) over (order by monetary, customerId) as int) as m_score
+from g, m
+"""

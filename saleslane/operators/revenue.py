@@ -221,3 +221,121 @@ def hourly_revenue_outliers(current: DataFrame, history_hours: int = 24, thresho
         .select("hour", "currency", "revenue", "mean_24h", z.alias("z"))
         .where(F.abs("z") > threshold)
     )
+
+
+# Reference SQL (DuckDB) over a view ``current_transactions`` holding the
+# current rows; used to cross-check the reports above.
+REVENUE_SUM = "coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0)"
+
+REVENUE_BY_CURRENCY_SQL = f"""
+select currency, count(*) as sales, coalesce(sum(productQuantity), 0) as quantity, {REVENUE_SUM} as revenue
+from current_transactions group by currency
+"""
+
+REVENUE_BY_CATEGORY_SQL = f"""
+select productCategory, currency, count(*) as sales, coalesce(sum(productQuantity), 0) as quantity,
+       {REVENUE_SUM} as revenue, avg(productPrice) filter (where not isnan(productPrice)) as avg_price
+from current_transactions group by productCategory, currency
+"""
+
+REVENUE_BY_PRODUCT_SQL = f"""
+select productId, productName, currency, count(*) as sales, coalesce(sum(productQuantity), 0) as quantity,
+       {REVENUE_SUM} as revenue
+from current_transactions group by productId, productName, currency
+"""
+
+REVENUE_BY_BRAND_SQL = f"""
+select productBrand, currency, count(*) as sales, {REVENUE_SUM} as revenue,
+       avg(revenue) filter (where not isnan(revenue)) as avg_revenue
+from current_transactions group by productBrand, currency
+"""
+
+REVENUE_BY_PAYMENT_METHOD_SQL = f"""
+with g as (select paymentMethod, currency, count(*) as sales, {REVENUE_SUM} as revenue
+           from current_transactions group by paymentMethod, currency)
+select *, case when sum(revenue) over (partition by currency) <> 0
+               then revenue / sum(revenue) over (partition by currency) end as share from g
+"""
+
+DAILY_REVENUE_SQL = f"""
+select cast(transactionDate as date) as day, currency, count(*) as sales, count(distinct customerId) as customers,
+       {REVENUE_SUM} as revenue
+from current_transactions where transactionDate is not null group by 1, 2
+"""
+
+CATEGORY_PAYMENT_PIVOT_SQL = """
+select currency, productCategory,
+  coalesce(sum(revenue) filter (where paymentMethod = 'credit_card' and not isnan(revenue)), 0.0) as credit_card,
+  coalesce(sum(revenue) filter (where paymentMethod = 'debit_card' and not isnan(revenue)), 0.0) as debit_card,
+  coalesce(sum(revenue) filter (where paymentMethod = 'online_transfer' and not isnan(revenue)), 0.0) as online_transfer,
+  coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as total
+from current_transactions where currency in ('USD', 'GBP') group by 1, 2
+"""
+
+QUANTITY_AND_PRICE_HISTOGRAM_SQL = """
+select 'quantity' as measure, cast(productQuantity as bigint) as bucket, count(*) as sales
+from current_transactions where productQuantity is not null group by 2
+union all
+select 'price', cast(floor(productPrice / 100) as bigint), count(*)
+from current_transactions where productPrice is not null and not isnan(productPrice) group by 2
+"""
+
+TOP_PRODUCTS_PER_DAY_SQL = f"""
+with g as (select cast(transactionDate as date) as day, currency, productName, {REVENUE_SUM} as revenue
+           from current_transactions
+           where transactionDate is not null and productName is not null and currency in ('USD', 'GBP')
+           group by 1, 2, 3),
+r as (select day, currency, cast(row_number() over (partition by day, currency order by revenue desc, productName) as int) as rank,
+             productName, revenue from g)
+select * from r where rank <= 3
+"""
+
+LARGEST_SALES_PER_DAY_SQL = """
+with r as (select cast(transactionDate as date) as day, currency,
+                  cast(row_number() over (partition by cast(transactionDate as date), currency
+                                          order by revenue desc, transactionId) as int) as rank,
+                  transactionId, revenue
+           from current_transactions
+           where transactionDate is not null and revenue is not null and not isnan(revenue) and currency in ('USD', 'GBP'))
+select * from r where rank <= 10
+"""
+
+SLIDING_REVENUE_WINDOWS_SQL = """
+with s as (select transactionDate as ts, currency, revenue from current_transactions where transactionDate is not null),
+w as (select date_trunc('hour', ts) - k * interval 1 hour as window_start, currency, revenue
+      from s, range(24) t(k))
+select window_start, window_start + interval 24 hour as window_end, currency, count(*) as sales,
+       coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as revenue
+from w group by 1, 3
+"""
+
+REVENUE_CUBE_SQL = f"""
+select currency, productCategory, productBrand, paymentMethod,
+       cast(grouping(productCategory) * 4 + grouping(productBrand) * 2 + grouping(paymentMethod) as int) as level,
+       count(*) as sales, {REVENUE_SUM} as revenue
+from current_transactions where currency in ('USD', 'GBP')
+group by grouping sets (
+  (currency, productCategory, productBrand, paymentMethod), (currency, productCategory, productBrand),
+  (currency, productCategory, paymentMethod), (currency, productBrand, paymentMethod), (currency, productCategory),
+  (currency, productBrand), (currency, paymentMethod), (currency))
+"""
+
+REVENUE_ROLLUP_DAY_CATEGORY_SQL = f"""
+select currency, cast(transactionDate as date) as day, productCategory,
+       cast(grouping(cast(transactionDate as date)) + grouping(productCategory) as int) as level,
+       count(*) as sales, {REVENUE_SUM} as revenue
+from current_transactions where transactionDate is not null and currency in ('USD', 'GBP')
+group by grouping sets ((currency, cast(transactionDate as date), productCategory),
+                        (currency, cast(transactionDate as date)), (currency))
+"""
+
+DAILY_REVENUE_CHANGE_SQL = f"""
+with d as (select cast(transactionDate as date) as day, currency, {REVENUE_SUM} as revenue
+           from current_transactions where transactionDate is not null and currency in ('USD', 'GBP') group by 1, 2),
+span as (select currency, min(day) as d0, max(day) as d1 from d group by 1),
+cal as (select currency, cast(unnest(generate_series(d0, d1, interval 1 day)) as date) as day from span),
+f as (select cal.day, cal.currency, coalesce(d.revenue, 0.0) as revenue from cal left join d using (currency, day))
+select day, currency, revenue, revenue - lag(revenue) over (partition by currency order by day) as change,
+       avg(revenue) over (partition by currency order by day rows between 6 preceding and current row) as moving_avg_7
+from f
+"""
