@@ -116,3 +116,64 @@ def store_landing_lag(current: DataFrame, documents: DataFrame) -> DataFrame:
     return joined.groupBy(utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("documents"), F.avg(lag).alias("avg_lag"), F.max(lag).alias("max_lag")
     )
+
+
+# Reference SQL (DuckDB) over the raw tables ``tx_messages``, ``delivery_reports``, ``producer_runs``
+# and the view ``current_transactions``.
+DELIVERY_SUMMARY_SQL = """
+select topic, partition, count(*) as messages, min("offset") as min_offset, max("offset") as max_offset
+from tx_messages group by topic, partition
+"""
+
+FAILED_SENDS_BY_ERROR_SQL = """
+select error, date_trunc('hour', reported_at) as hour, count(*) as failures, count(distinct key) as distinct_keys
+from delivery_reports where error is not null group by 1, 2
+"""
+
+PARTITION_OFFSET_GAPS_SQL = """
+with o as (select distinct topic, partition, "offset" from tx_messages),
+l as (select *, lag("offset") over (partition by topic, partition order by "offset") as prev from o)
+select topic, partition, prev + 1 as gap_start, "offset" - 1 as gap_end, "offset" - prev - 1 as missing
+from l where "offset" - prev > 1
+"""
+
+RECONCILE_DELIVERY_REPORTS_SQL = """
+with ok as (select * from delivery_reports where error is null)
+select 'no_report' as status, m.topic, m.partition, m."offset", decode(m.key) as key from tx_messages m
+where not exists (select 1 from ok where ok.topic = m.topic and ok.partition = m.partition and ok."offset" = m."offset")
+union all
+select 'missing_message', ok.topic, ok.partition, ok."offset", ok.key from ok
+where not exists (select 1 from tx_messages m where ok.topic = m.topic and ok.partition = m.partition and ok."offset" = m."offset")
+union all
+select 'failed', topic, partition, "offset", key from delivery_reports where error is not null
+"""
+
+DELIVERY_LATENCY_PERCENTILES_SQL = """
+with m as (select distinct topic, partition, "offset", timestamp from tx_messages),
+j as (select m.partition, date_trunc('hour', m.timestamp) as hour,
+             (epoch_us(r.reported_at) - epoch_us(m.timestamp)) / 1000.0 as latency_ms
+      from delivery_reports r join m using (topic, partition, "offset") where r.error is null)
+select partition, hour, count(*) as reports, quantile_cont(latency_ms, 0.5) as p50,
+       quantile_cont(latency_ms, 0.99) as p99, max(latency_ms) as max_ms
+from j group by 1, 2
+"""
+
+PRODUCER_RUN_THROUGHPUT_SQL = """
+with r as (select run_id, started_at, coalesce(stopped_at, started_at + to_seconds(run_seconds)) as e, rows_per_second
+           from producer_runs),
+m as (select r.run_id, floor((epoch_us(t.timestamp) - epoch_us(r.started_at)) / 60e6) as minute
+      from r join tx_messages t on t.timestamp >= r.started_at and t.timestamp < r.e),
+pm as (select run_id, minute, count(*) as n from m group by 1, 2),
+pr as (select run_id, sum(n) as messages, count(*) as active_minutes, max(n) as peak from pm group by 1)
+select r.run_id, coalesce(pr.messages, 0) as messages, coalesce(pr.active_minutes, 0) as active_minutes,
+       coalesce(pr.peak, 0) as peak_per_minute, r.rows_per_second * 60 as configured_per_minute
+from r left join pr using (run_id)
+"""
+
+STORE_LANDING_LAG_SQL = """
+with d as (select transactionId, cast(('0x' || substr(_id, 1, 8)) as bigint) as ins from tx_documents
+           where transactionId is not null),
+j as (select date_trunc('hour', c.timestamp) as hour, d.ins - epoch_us(c.timestamp) / 1e6 as lag
+      from d join current_transactions c using (transactionId))
+select hour, count(*) as documents, avg(lag) as avg_lag, max(lag) as max_lag from j group by 1
+"""

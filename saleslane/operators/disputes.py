@@ -58,3 +58,31 @@ def dispute_latency(current: DataFrame, disputes: DataFrame) -> DataFrame:
         F.max(F.when(paired, days)).alias("max_days"),
         F.count(F.when(F.col("_hit").isNull(), True)).alias("unmatched"),
     )
+
+
+# Reference SQL (DuckDB) over ``disputes`` and ``current_transactions``.
+NORMALISED_REASON_SQL = "regexp_replace(lower(regexp_replace(reason, '^\\s+|\\s+$', '', 'g')), '\\s', '_', 'g')"
+
+DISPUTED_AMOUNT_BY_REASON_SQL = f"""
+select {NORMALISED_REASON_SQL} as reason, count(*) as disputes, coalesce(sum(amount), 0.0) as amount,
+       count(*) filter (where status = 'open') as open, count(*) filter (where status = 'won') as won,
+       count(*) filter (where status = 'lost') as lost, count(*) filter (where is_fraud) as fraud
+from disputes group by 1
+"""
+
+DISPUTE_RATE_BY_PAYMENT_METHOD_SQL = """
+with f as (select transactionId, bool_or(coalesce(is_fraud, false)) as fraud from disputes group by 1)
+select paymentMethod, currency, count(*) as sales, count(f.transactionId) as disputed,
+       count(*) filter (where f.fraud) as fraud, count(f.transactionId) / count(*) as dispute_rate
+from current_transactions c left join f using (transactionId) group by 1, 2
+"""
+
+DISPUTE_LATENCY_SQL = f"""
+with j as (select {NORMALISED_REASON_SQL} as reason, d.opened_at, c.transactionDate, c.transactionId as hit
+           from disputes d left join current_transactions c using (transactionId))
+select reason, count(*) filter (where transactionDate is not null) as disputes,
+       avg((epoch_us(opened_at) - epoch_us(transactionDate)) / 86400e6) filter (where transactionDate is not null) as avg_days,
+       max((epoch_us(opened_at) - epoch_us(transactionDate)) / 86400e6) filter (where transactionDate is not null) as max_days,
+       count(*) filter (where hit is null) as unmatched
+from j group by 1
+"""

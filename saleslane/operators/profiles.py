@@ -116,3 +116,51 @@ def buyers_without_profile(current: DataFrame, profiles: DataFrame) -> DataFrame
     trimmed = missing.select("customerId", "purchases", F.trim("customerId").alias("_t"))
     flagged = trimmed.join(names.withColumn("_hit", F.lit(True)), F.col("_t") == F.col("username"), "left")
     return flagged.select("customerId", "purchases", F.coalesce("_hit", F.lit(False)).alias("trimmed_match"))
+
+
+# Reference SQL (DuckDB) over ``customer_profiles`` and ``current_transactions``.
+LATEST_CUSTOMER_PROFILE_SQL = """
+select username, name, sex, address, mail, birthdate, captured_at, snapshots from (
+  select *, count(*) over (partition by username) as snapshots,
+         row_number() over (partition by username order by captured_at desc, name asc nulls first, sex asc nulls first,
+                            address asc nulls first, mail asc nulls first, birthdate asc nulls first) as rn
+  from customer_profiles)
+where rn = 1
+"""
+
+CUSTOMER_PROFILE_HISTORY_SQL = """
+with d as (select distinct username, name, sex, address, mail, birthdate, captured_at from customer_profiles),
+o as (select *, lag(struct_pack(name, sex, address, mail, birthdate)) over w as prev
+      from d window w as (partition by username order by captured_at, name asc nulls first, sex asc nulls first,
+                          address asc nulls first, mail asc nulls first, birthdate asc nulls first)),
+v as (select * from o where prev is null or prev is distinct from struct_pack(name, sex, address, mail, birthdate))
+select username, name, sex, address, mail, birthdate, captured_at as valid_from,
+       lead(captured_at) over (partition by username order by captured_at, name asc nulls first, sex asc nulls first,
+                               address asc nulls first, mail asc nulls first, birthdate asc nulls first) as valid_to,
+       lead(captured_at) over (partition by username order by captured_at, name asc nulls first, sex asc nulls first,
+                               address asc nulls first, mail asc nulls first, birthdate asc nulls first) is null as is_current
+from v
+"""
+
+BUYERS_WITHOUT_PROFILE_SQL = """
+with b as (select customerId, count(*) as purchases from current_transactions where customerId is not null group by 1),
+u as (select distinct username from customer_profiles)
+select customerId, purchases, exists (select 1 from u where u.username = trim(b.customerId)) as trimmed_match
+from b where customerId not in (select username from u)
+"""
+
+REVENUE_BY_AGE_BAND_SQL = """
+with p as (select username, birthdate from (
+             select *, row_number() over (partition by username order by captured_at desc, name asc nulls first,
+                 sex asc nulls first, address asc nulls first, mail asc nulls first, birthdate asc nulls first) as rn
+             from customer_profiles) where rn = 1),
+s as (select c.*, p.birthdate, cast(c.transactionDate as date) as d from current_transactions c
+      left join p on c.customerId = p.username where c.currency in ('USD', 'GBP')),
+a as (select *, year(d) - year(birthdate) - case when month(d) < month(birthdate)
+        or (month(d) = month(birthdate) and day(d) < day(birthdate)) then 1 else 0 end as age from s)
+select case when age is null then 'unknown' when age < 25 then 'under_25' when age < 35 then '25_34'
+            when age < 45 then '35_44' when age < 55 then '45_54' when age < 65 then '55_64' else '65_plus' end as band,
+       currency, count(*) as sales, count(distinct customerId) as customers,
+       coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as revenue
+from a group by 1, 2
+"""

@@ -143,3 +143,47 @@ def arrival_lag_percentiles(parsed: DataFrame) -> DataFrame:
     return pct.join(mx, pct.currency.eqNullSafe(mx.currency)).select(
         pct.currency, "rows", "p50", "p90", "p99", "max_lag"
     )
+
+
+# Reference SQL (DuckDB) over ``parsed_messages`` (the job's rows with timestamp, partition, offset).
+REASON_SQL = """
+case
+  when transactionId is null and productId is null and productName is null and productCategory is null
+       and productPrice is null and productQuantity is null and productBrand is null and currency is null
+       and customerId is null and transactionDate is null and paymentMethod is null then 'unparsed'
+  when transactionId is null then 'missing_id'
+  when productPrice is null or isnan(productPrice) or productPrice < 10 or productPrice > 1000 then 'bad_price'
+  when productQuantity is null or productQuantity < 1 or productQuantity > 10 then 'bad_quantity'
+  when currency is null or currency not in ('USD', 'GBP') then 'bad_currency'
+  when transactionDate is null then 'bad_date'
+  when customerId is null or trim(customerId, ' ') = '' then 'missing_customer'
+end
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""
+select partition, "offset", transactionId, reason from (select *, {REASON_SQL} as reason from parsed_messages)
+where reason is not null
+"""
+
+MESSAGE_QUALITY_REPORT_SQL = f"""
+select coalesce({REASON_SQL}, 'valid') as reason, count(*) as messages,
+       count(*) / sum(count(*)) over () as share
+from parsed_messages group by 1
+"""
+
+LATE_SALES_REPORT_SQL = """
+select partition, "offset", transactionId,
+       case when epoch_us(timestamp) - epoch_us(transactionDate) > 8 * 86400e6 then 'late' else 'future' end as kind,
+       cast(trunc((epoch_us(timestamp) - epoch_us(transactionDate)) / 1e6) as bigint) as lag_seconds
+from parsed_messages
+where transactionDate is not null
+  and (epoch_us(timestamp) - epoch_us(transactionDate) > 8 * 86400e6 or transactionDate > timestamp)
+"""
+
+ARRIVAL_LAG_PERCENTILES_SQL = """
+with l as (select currency, (epoch_us(timestamp) - epoch_us(transactionDate)) / 1e6 as lag
+           from parsed_messages where transactionDate is not null)
+select currency, count(*) as rows, quantile_cont(lag, 0.5) as p50, quantile_cont(lag, 0.9) as p90,
+       quantile_cont(lag, 0.99) as p99, max(lag) as max_lag
+from l group by 1
+"""

@@ -76,3 +76,33 @@ def wire_timestamp_text(documents: DataFrame) -> DataFrame:
 def encode_store_as_messages(documents: DataFrame, topic: str) -> DataFrame:
     """Landed documents as keyed JSON messages for ``topic``."""
     return encode_messages(documents.select(*SALE_COLUMNS).withColumn("topic", F.lit(topic)))
+
+
+# Reference SQL (DuckDB) over ``tx_documents`` and ``current_transactions``.
+STORE_DUPLICATE_DOCUMENTS_SQL = """
+select transactionId, count(*) as documents,
+       count(distinct struct_pack(productId, productName, productCategory, productPrice, productQuantity, productBrand,
+                                  currency, customerId, transactionDate, paymentMethod, revenue)) as distinct_versions,
+       min(_id) as first_id, max(_id) as last_id
+from tx_documents where transactionId is not null group by 1 having count(*) > 1
+"""
+
+RECONCILE_TOPIC_WITH_STORE_SQL = """
+with t as (select distinct transactionId from current_transactions),
+s as (select transactionId, count(*) as n from tx_documents where transactionId is not null group by 1)
+select coalesce(t.transactionId, s.transactionId) as transactionId,
+       case when t.transactionId is not null and s.transactionId is not null then 'both'
+            when t.transactionId is not null then 'topic_only' else 'store_only' end as side,
+       coalesce(s.n, 0) as store_documents
+from t full outer join s on t.transactionId = s.transactionId
+"""
+
+READ_LANDED_COLLECTION_SQL = """
+select transactionId, productId, productName, productCategory, productPrice, productQuantity, productBrand, currency,
+       customerId, transactionDate, paymentMethod, revenue from tx_documents
+"""
+
+WIRE_TIMESTAMP_TEXT_SQL = """
+select _id, strftime(transactionDate, '%Y-%m-%dT%H:%M:%S.%f') as wire, true as roundtrip_equal
+from tx_documents where transactionDate is not null
+"""

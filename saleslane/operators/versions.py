@@ -64,3 +64,24 @@ def drop_redelivered(messages: DataFrame) -> DataFrame:
         .agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("copies"))
     )
     return agg.select(F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset"), "copies")
+
+
+# Reference SQL (DuckDB) over ``parsed_messages`` (the job's rows with timestamp, partition, offset).
+LATEST_TRANSACTION_VERSION_SQL = """
+select * exclude (rn) from (
+  select transactionId, productId, productName, productCategory, productPrice, productQuantity, productBrand,
+         currency, customerId, transactionDate, paymentMethod, revenue,
+         count(*) over (partition by transactionId) as copies,
+         row_number() over (partition by transactionId order by timestamp desc, partition desc, "offset" desc) as rn
+  from parsed_messages where transactionId is not null)
+where rn = 1
+"""
+
+# Reference SQL over the raw topic table ``tx_messages``.
+DROP_REDELIVERED_MESSAGES_SQL = """
+select partition, "offset", copies from (
+  select partition, "offset", count(*) over (partition by key, value) as copies,
+         row_number() over (partition by key, value order by timestamp, partition, "offset") as rn
+  from tx_messages)
+where rn = 1
+"""
