@@ -19,6 +19,9 @@ OUTPUT_SCHEMA = (
     "transactionId string, partition int, offset bigint, customerId string, currency string, "
     "revenue double, transactionDate timestamp"
 )
+# pandas turns NaN into null on the way back to Arrow, so NaN revenue crosses the boundary as a flag.
+STATE_OUTPUT_SCHEMA = OUTPUT_SCHEMA + ", revenue_nan boolean"
+OUTPUT_COLUMNS = ["transactionId", "partition", "offset", "customerId", "currency", "revenue", "transactionDate"]
 STATE_SCHEMA = "last_micros long"
 
 
@@ -39,24 +42,29 @@ def _keep_first_within(horizon_micros: int):
         state.update((int(last),))
         state.setTimeoutTimestamp(int(last // 1000 + horizon_micros // 1000))
         out = pdf[keep]
-        yield out[["transactionId", "partition", "offset", "customerId", "currency", "revenue", "transactionDate"]]
+        yield out[OUTPUT_COLUMNS + ["revenue_nan"]]
 
     return step
 
 
-def dedup_within_horizon(parsed: DataFrame, horizon: str = "24 hours", horizon_micros: int = 86_400_000_000,
+def dedup_within_horizon(parsed: DataFrame, horizon_micros: int = 86_400_000_000,
                          watermark_delay: str = "24 hours") -> DataFrame:
     """Kept messages of a parsed stream (with timestamp, partition, offset), one state row per live id."""
     rows = parsed.where(F.col("transactionId").isNotNull()).withWatermark("timestamp", watermark_delay)
-    cols = ["transactionId", "partition", "offset", "customerId", "currency", "revenue", "transactionDate", "timestamp"]
     # Message time as epoch microseconds, so the state logic never depends on zone or unit conversions.
-    return rows.select(*cols, F.unix_micros("timestamp").alias("_m")).groupBy("transactionId").applyInPandasWithState(
+    inputs = rows.select(
+        *OUTPUT_COLUMNS, "timestamp", F.unix_micros("timestamp").alias("_m"),
+        F.coalesce(F.isnan("revenue"), F.lit(False)).alias("revenue_nan"),
+    )
+    kept = inputs.groupBy("transactionId").applyInPandasWithState(
         _keep_first_within(horizon_micros),
-        outputStructType=OUTPUT_SCHEMA,
+        outputStructType=STATE_OUTPUT_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+    restored = F.when(F.col("revenue_nan"), F.lit(float("nan"))).otherwise(F.col("revenue")).alias("revenue")
+    return kept.select(*[restored if c == "revenue" else F.col(c) for c in OUTPUT_COLUMNS])
 
 
 def dedup_within_horizon_batch(parsed: DataFrame, horizon_micros: int = 86_400_000_000) -> DataFrame:
