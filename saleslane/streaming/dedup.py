@@ -26,23 +26,33 @@ STATE_SCHEMA = "last_micros long"
 
 
 def _keep_first_within(horizon_micros: int):
+    columns = OUTPUT_COLUMNS + ["revenue_nan"]
+
     def step(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
+        frames = [b for b in batches if len(b)]
+        if not frames:
             return
-        pdf = pdf.sort_values(["_m", "partition", "offset"], kind="mergesort")
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         last = state.get[0] if state.exists else None
+        if len(pdf) == 1:
+            m = int(pdf["_m"].iloc[0])
+            keep_one = last is None or m - last > horizon_micros
+            state.update((m,))
+            state.setTimeoutTimestamp(m // 1000 + horizon_micros // 1000)
+            if keep_one:
+                yield pdf[columns]
+            return
+        pdf = pdf.sort_values(["_m", "partition", "offset"], kind="mergesort")
         keep = []
         for m in pdf["_m"].tolist():
             keep.append(last is None or m - last > horizon_micros)
             last = m
         state.update((int(last),))
         state.setTimeoutTimestamp(int(last // 1000 + horizon_micros // 1000))
-        out = pdf[keep]
-        yield out[OUTPUT_COLUMNS + ["revenue_nan"]]
+        yield pdf[keep][columns]
 
     return step
 
