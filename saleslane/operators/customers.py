@@ -46,9 +46,9 @@ def top_customers_by_revenue(current: DataFrame, k: int = 10) -> DataFrame:
 def customer_rfm_scores(current: DataFrame, tiles: int = 5) -> DataFrame:
     """Recency, frequency and monetary quintiles of USD buyers.
 
-    Each measure is ranked worst to best over all customers with a
-    range-partitioned sort (no single-task global window), then cut into
-    ``tiles`` consecutive groups, larger groups first.
+    The three measures are ranked worst to best in one range-partitioned sort
+    over (measure, value, customerId) -- no single-task global window -- and
+    each rank is cut into ``tiles`` consecutive groups, larger groups first.
     """
     base = current.where(
         F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull() & (F.col("currency") == "USD")
@@ -65,18 +65,24 @@ def customer_rfm_scores(current: DataFrame, tiles: int = 5) -> DataFrame:
         F.floor(seconds_between(F.lit(latest), "_last") / 86400).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
-    ).cache()
-    total = per.count()
-    n = F.lit(total)
-    r = global_positions(per.select("customerId", "recency_days"), [F.col("recency_days").desc(), F.col("customerId").asc()])
-    f = global_positions(per.select("customerId", "frequency"), [F.col("frequency").asc(), F.col("customerId").asc()])
-    m = global_positions(per.select("customerId", "monetary"), [F.col("monetary").asc(), F.col("customerId").asc()])
-    scored = (
-        per.join(r.select("customerId", ntile_of(F.col("position"), n, tiles).alias("r_score")), "customerId")
-        .join(f.select("customerId", ntile_of(F.col("position"), n, tiles).alias("f_score")), "customerId")
-        .join(m.select("customerId", ntile_of(F.col("position"), n, tiles).alias("m_score")), "customerId")
     )
-    return scored.select("customerId", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score")
+    # Worst first: older (more recency days), fewer purchases, less money.
+    measures = F.array(
+        F.struct(F.lit(0).alias("m"), (-F.col("recency_days")).cast("double").alias("v")),
+        F.struct(F.lit(1).alias("m"), F.col("frequency").cast("double").alias("v")),
+        F.struct(F.lit(2).alias("m"), F.col("monetary").alias("v")),
+    )
+    long = per.select("customerId", F.explode(measures).alias("x")).select("customerId", "x.m", "x.v")
+    ranked = global_positions(long, [F.col("m"), F.col("v"), F.col("customerId")])
+    n = F.col("total_rows") / 3
+    rank = F.col("position") - F.col("m") * n
+    tiled = ranked.select("customerId", "m", ntile_of(rank, n, tiles).alias("t"))
+    scores = tiled.groupBy("customerId").agg(
+        *[F.max(F.when(F.col("m") == i, F.col("t"))).alias(name) for i, name in enumerate(["r_score", "f_score", "m_score"])]
+    )
+    return per.join(scores, "customerId").select(
+        "customerId", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
+    )
 
 
 def first_purchase_cohorts(current: DataFrame) -> DataFrame:
@@ -155,7 +161,7 @@ def customer_concentration(current: DataFrame) -> DataFrame:
     ranked = global_positions(
         per, [F.col("purchases").desc(), F.col("customerId").asc_nulls_last()], sums={"_cum": "purchases"}
     )
-    total = F.lit(float(current.count()))
+    total = F.col("total__cum")
     return ranked.select(
         "customerId",
         F.col("position").alias("rank"),

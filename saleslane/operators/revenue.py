@@ -96,8 +96,14 @@ def revenue_cube(current: DataFrame) -> DataFrame:
     """All subsets of (category, brand, payment method) per currency; level is the rolled-up bit mask."""
     dims = ["productCategory", "productBrand", "paymentMethod"]
     listed = current.where(is_listed_currency())
-    cube = listed.cube("currency", *dims).agg(
-        F.grouping_id("currency", *dims).alias("_gid"), F.count(F.lit(1)).alias("sales"), revenue_sum().alias("revenue")
+    # Aggregate to the finest grain first; the cube then expands the small grouped table, not the sales.
+    fine = listed.groupBy("currency", *dims).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(finite_or_null("revenue")).alias("_r")
+    )
+    cube = fine.cube("currency", *dims).agg(
+        F.grouping_id("currency", *dims).alias("_gid"),
+        F.sum("_n").alias("sales"),
+        F.coalesce(F.sum("_r"), F.lit(0.0)).alias("revenue"),
     )
     # grouping_id bits: currency=8, category=4, brand=2, payment=1; keep rows where currency is grouped.
     return cube.where(F.col("_gid") < 8).select(
@@ -110,10 +116,14 @@ def revenue_rollup_day_category(current: DataFrame) -> DataFrame:
     listed = current.where(is_listed_currency() & F.col("transactionDate").isNotNull()).select(
         "currency", utc_day("transactionDate").alias("day"), "productCategory", "revenue"
     )
-    roll = listed.rollup("currency", "day", "productCategory").agg(
+    # Aggregate to the finest grain first; the rollup then expands the small grouped table.
+    fine = listed.groupBy("currency", "day", "productCategory").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(finite_or_null("revenue")).alias("_r")
+    )
+    roll = fine.rollup("currency", "day", "productCategory").agg(
         F.grouping_id("currency", "day", "productCategory").alias("_gid"),
-        F.count(F.lit(1)).alias("sales"),
-        revenue_sum().alias("revenue"),
+        F.sum("_n").alias("sales"),
+        F.coalesce(F.sum("_r"), F.lit(0.0)).alias("revenue"),
     )
     level = F.when(F.col("_gid") == 0, 0).when(F.col("_gid") == 1, 1).otherwise(2)
     return roll.where(F.col("_gid") < 4).select("currency", "day", "productCategory", level.alias("level"), "sales", "revenue")

@@ -138,16 +138,21 @@ def global_positions(
         F.max("_lpos").alias("_n"), *[F.max_by(f"_ls_{k}", "_lpos").alias(f"_t_{k}") for k in sums]
     )
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
         "_pid",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_c_n"),
         *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0.0)).alias(f"_c_{k}") for k in sums],
+        F.sum("_n").over(everything).alias("_all_n"),
+        *[F.sum(f"_t_{k}").over(everything).alias(f"_all_{k}") for k in sums],
     )
     joined = local.join(F.broadcast(offsets), on="_pid", how="inner")
     return joined.select(
         *df.columns,
         (F.col("_c_n") + F.col("_lpos")).alias("position"),
         *[(F.col(f"_c_{k}") + F.col(f"_ls_{k}")).alias(k) for k in sums],
+        F.col("_all_n").alias("total_rows"),
+        *[F.col(f"_all_{k}").alias(f"total_{k}") for k in sums],
     )
 
 

@@ -21,21 +21,26 @@ def parsed_with_envelope(messages: DataFrame) -> DataFrame:
     return parse_messages(messages, keep=ENVELOPE_KEEP)
 
 
-def current_versions(parsed: DataFrame) -> DataFrame:
+def current_versions(parsed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest message per non-null transactionId, with envelope columns and ``copies``.
 
     A grouped ``max_by`` instead of a window: partial aggregation combines
     repeats of a key map-side, so even a transactionId replayed a huge number
-    of times is reduced before the shuffle.
+    of times is reduced before the shuffle.  ``columns`` limits the carried
+    sale columns (transactionId is always kept); fewer columns mean a
+    narrower shuffle and, through JSON schema pruning, a cheaper parse.
     """
-    payload = F.struct(*[F.col(c) for c in TRANSACTION_COLUMNS + ENVELOPE_KEEP])
+    chosen = TRANSACTION_COLUMNS if columns is None else columns
+    wanted = [c for c in chosen if c != "transactionId" and c not in ENVELOPE_KEEP]
+    carried = wanted + ENVELOPE_KEEP
+    payload = F.struct(*[F.col(c) for c in carried])
     order = F.struct("timestamp", "partition", "offset")
     agg = (
         parsed.where(F.col("transactionId").isNotNull())
         .groupBy("transactionId")
         .agg(F.max_by(payload, order).alias("row"), F.count(F.lit(1)).alias("copies"))
     )
-    return agg.select(*[F.col(f"row.{c}").alias(c) for c in TRANSACTION_COLUMNS + ENVELOPE_KEEP], "copies")
+    return agg.select("transactionId", *[F.col(f"row.{c}").alias(c) for c in carried], "copies")
 
 
 def latest_transaction_version(messages: DataFrame) -> DataFrame:
@@ -43,9 +48,12 @@ def latest_transaction_version(messages: DataFrame) -> DataFrame:
     return current_versions(parsed_with_envelope(messages)).select(*TRANSACTION_COLUMNS, "copies")
 
 
-def current_transactions(messages: DataFrame) -> DataFrame:
-    """Current transactions with envelope columns, the input of most reports."""
-    return current_versions(parsed_with_envelope(messages))
+def current_transactions(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current transactions with envelope columns, the input of most reports.
+
+    Pass ``columns`` to carry only the sale columns a report reads.
+    """
+    return current_versions(parsed_with_envelope(messages), columns)
 
 
 def drop_redelivered(messages: DataFrame) -> DataFrame:

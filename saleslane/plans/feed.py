@@ -95,7 +95,7 @@ def producer_run_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
-    return DL.store_landing_lag(current_transactions(messages(spark, folder)), documents(spark, folder))
+    return DL.store_landing_lag(current_transactions(messages(spark, folder), []), documents(spark, folder))
 
 
 def latest_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,15 +108,15 @@ def customer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
     history = PR.customer_profile_history(table(spark, folder, "customer_profiles"))
-    return PR.profile_as_of_sale(current_transactions(messages(spark, folder)), history)
+    return PR.profile_as_of_sale(current_transactions(messages(spark, folder), ["customerId", "transactionDate", "revenue", "currency"]), history)
 
 
 def buyers_without_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return PR.buyers_without_profile(current_transactions(messages(spark, folder)), table(spark, folder, "customer_profiles"))
+    return PR.buyers_without_profile(current_transactions(messages(spark, folder), ["customerId"]), table(spark, folder, "customer_profiles"))
 
 
 def dispute_rate_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    return DS.dispute_rate_by_payment_method(current_transactions(messages(spark, folder)), table(spark, folder, "disputes"))
+    return DS.dispute_rate_by_payment_method(current_transactions(messages(spark, folder), ["paymentMethod", "currency"]), table(spark, folder, "disputes"))
 
 
 def disputed_amount_by_reason(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +124,7 @@ def disputed_amount_by_reason(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dispute_latency(spark: SparkSession, folder: str) -> DataFrame:
-    return DS.dispute_latency(current_transactions(messages(spark, folder)), table(spark, folder, "disputes"))
+    return DS.dispute_latency(current_transactions(messages(spark, folder), ["transactionDate"]), table(spark, folder, "disputes"))
 
 
 def read_landed_collection(spark: SparkSession, folder: str, view: str = "landed_transactions") -> DataFrame:
@@ -139,7 +139,7 @@ def store_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_topic_with_store(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.reconcile_topic_with_store(current_transactions(messages(spark, folder)), documents(spark, folder))
+    return ST.reconcile_topic_with_store(current_transactions(messages(spark, folder), []), documents(spark, folder))
 
 
 def store_topic_field_mismatch(spark: SparkSession, folder: str) -> DataFrame:

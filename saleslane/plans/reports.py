@@ -14,8 +14,9 @@ from saleslane.operators.versions import current_transactions, latest_transactio
 from saleslane.plans.tables import messages, table
 
 
-def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return current_transactions(messages(spark, folder))
+def _current(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Current transactions of the folder's topic, carrying only ``columns`` (all when none given)."""
+    return current_transactions(messages(spark, folder), list(columns) or None)
 
 
 def latest_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,95 +25,95 @@ def latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_currency(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_currency(_current(spark, folder))
+    return R.revenue_by_currency(_current(spark, folder, "currency", "productQuantity", "revenue"))
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_category(_current(spark, folder))
+    return R.revenue_by_category(_current(spark, folder, "productCategory", "currency", "productQuantity", "revenue", "productPrice"))
 
 
 def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_product(_current(spark, folder))
+    return R.revenue_by_product(_current(spark, folder, "productId", "productName", "currency", "productQuantity", "revenue"))
 
 
 def revenue_by_brand(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_brand(_current(spark, folder))
+    return R.revenue_by_brand(_current(spark, folder, "productBrand", "currency", "revenue"))
 
 
 def revenue_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_by_payment_method(_current(spark, folder))
+    return R.revenue_by_payment_method(_current(spark, folder, "paymentMethod", "currency", "revenue"))
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_revenue(_current(spark, folder))
+    return R.daily_revenue(_current(spark, folder, "transactionDate", "currency", "customerId", "revenue"))
 
 
 def daily_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
-    return R.daily_revenue_change(_current(spark, folder))
+    return R.daily_revenue_change(_current(spark, folder, "transactionDate", "currency", "customerId", "revenue"))
 
 
 def revenue_cube(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_cube(_current(spark, folder))
+    return R.revenue_cube(_current(spark, folder, "currency", "productCategory", "productBrand", "paymentMethod", "revenue"))
 
 
 def revenue_rollup_day_category(spark: SparkSession, folder: str) -> DataFrame:
-    return R.revenue_rollup_day_category(_current(spark, folder))
+    return R.revenue_rollup_day_category(_current(spark, folder, "currency", "transactionDate", "productCategory", "revenue"))
 
 
 def category_payment_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return R.category_payment_pivot(_current(spark, folder))
+    return R.category_payment_pivot(_current(spark, folder, "currency", "productCategory", "paymentMethod", "revenue"))
 
 
 def quantity_and_price_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return R.quantity_and_price_histogram(_current(spark, folder))
+    return R.quantity_and_price_histogram(_current(spark, folder, "productQuantity", "productPrice"))
 
 
 def top_products_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return R.top_products_per_day(_current(spark, folder))
+    return R.top_products_per_day(_current(spark, folder, "transactionDate", "productName", "currency", "revenue"))
 
 
 def largest_sales_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return R.largest_sales_per_day(_current(spark, folder))
+    return R.largest_sales_per_day(_current(spark, folder, "transactionDate", "currency", "revenue"))
 
 
 def sliding_revenue_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return R.sliding_revenue_windows(_current(spark, folder))
+    return R.sliding_revenue_windows(_current(spark, folder, "transactionDate", "currency", "revenue"))
 
 
 def hourly_revenue_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return R.hourly_revenue_outliers(_current(spark, folder))
+    return R.hourly_revenue_outliers(_current(spark, folder, "transactionDate", "currency", "revenue"))
 
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return C.customer_summary(_current(spark, folder))
+    return C.customer_summary(_current(spark, folder, "customerId", "currency", "revenue", "transactionDate"))
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return C.top_customers_by_revenue(_current(spark, folder))
+    return C.top_customers_by_revenue(_current(spark, folder, "customerId", "currency", "revenue"))
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return C.customer_rfm_scores(_current(spark, folder))
+    return C.customer_rfm_scores(_current(spark, folder, "customerId", "transactionDate", "currency", "revenue"))
 
 
 def first_purchase_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    return C.first_purchase_cohorts(_current(spark, folder))
+    return C.first_purchase_cohorts(_current(spark, folder, "customerId", "transactionDate"))
 
 
 def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return C.repeat_purchase_gaps(_current(spark, folder))
+    return C.repeat_purchase_gaps(_current(spark, folder, "customerId", "transactionDate"))
 
 
 def running_revenue_per_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return C.running_revenue_per_customer(_current(spark, folder))
+    return C.running_revenue_per_customer(_current(spark, folder, "customerId", "currency", "transactionDate", "revenue"))
 
 
 def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    return C.customer_sessions(_current(spark, folder))
+    return C.customer_sessions(_current(spark, folder, "customerId", "transactionDate", "revenue", "currency"))
 
 
 def customer_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return C.customer_concentration(_current(spark, folder))
+    return C.customer_concentration(_current(spark, folder, "customerId"))
 
 
 def customer_id_variants(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,43 +126,43 @@ def revenue_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     from saleslane.operators.profiles import latest_customer_profile
     from saleslane.operators.profiles import revenue_by_age_band as by_band
 
-    return by_band(_current(spark, folder), latest_customer_profile(table(spark, folder, "customer_profiles")))
+    return by_band(_current(spark, folder, "currency", "customerId", "transactionDate", "revenue"), latest_customer_profile(table(spark, folder, "customer_profiles")))
 
 
 def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from saleslane.operators.sketches import approx_revenue_quantiles as q
 
-    return q(_current(spark, folder))
+    return q(_current(spark, folder, "transactionDate", "revenue", "currency"))
 
 
 def stratified_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     from saleslane.operators.sketches import stratified_sample as sample
 
-    return sample(_current(spark, folder), seed)
+    return sample(_current(spark, folder, "currency", "productCategory"), seed)
 
 
 def product_affinity_rules(spark: SparkSession, folder: str) -> DataFrame:
     from saleslane.operators.mining import product_affinity_rules as rules
 
-    return rules(_current(spark, folder))
+    return rules(_current(spark, folder, "customerId", "productName", "transactionDate"))
 
 
 def customer_purchase_similarity(spark: SparkSession, folder: str) -> DataFrame:
     from saleslane.operators.mining import customer_purchase_similarity as sim
 
-    return sim(_current(spark, folder))
+    return sim(_current(spark, folder, "customerId", "productName", "productBrand"))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     from saleslane.operators.mining import customer_segments as seg
 
-    return seg(_current(spark, folder))
+    return seg(_current(spark, folder, "customerId", "revenue", "paymentMethod"))
 
 
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from saleslane.operators.mining import daily_revenue_forecast as forecast
 
-    return forecast(_current(spark, folder))
+    return forecast(_current(spark, folder, "transactionDate", "currency", "revenue"))
 
 
 def price_percentiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +170,7 @@ def price_percentiles_by_category(spark: SparkSession, folder: str) -> DataFrame
 
     from saleslane.operators.scans import exact_percentiles
 
-    cur = _current(spark, folder).where(F.col("productPrice").isNotNull() & ~F.isnan("productPrice"))
+    cur = _current(spark, folder, "productPrice", "productCategory").where(F.col("productPrice").isNotNull() & ~F.isnan("productPrice"))
     pct = exact_percentiles(cur, ["productCategory"], "productPrice", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
     ext = cur.groupBy("productCategory").agg(F.min("productPrice").alias("min_price"), F.max("productPrice").alias("max_price"))
     joined = pct.join(ext, pct.productCategory.eqNullSafe(ext.productCategory))

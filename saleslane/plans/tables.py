@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslane.sources.store import read_documents
-from saleslane.sources.topic import read_topic
+from saleslane.sources.topic import read_topic, spread
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic stand-in ``tx_messages``."""
-    return read_topic(spark, table_path(folder, "tx_messages"))
+def messages(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
+    """The topic stand-in ``tx_messages``, spread over at least ``min_partitions`` tasks.
+
+    ``min_partitions`` defaults to the session's default parallelism.
+    """
+    target = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
+    return spread(read_topic(spark, table_path(folder, "tx_messages")), target)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A producer run (a ``producer_runs`` row) sends ``rows_per_second`` messages per
 second for ``run_seconds``; each sale's time lies in the run's look-back
-window.  Row ``i`` of run ``r`` is drawn from hashes of (seed, r:i, field).
+window.  Row ``i`` of run ``r`` is drawn from one digest of (seed, r:i).
 """
 
 from __future__ import annotations
@@ -21,21 +21,20 @@ from saleslane.schema import (
 MAX_BROADCAST_RUNS = 100_000
 
 
-def sale_columns(seed: int, row_id: Column, end: Column, lookback_seconds: Column) -> list[Column]:
-    """The eleven sale fields for the row ``row_id`` (a string column unique per sale)."""
-    s = F.lit(seed)
+def sale_columns(digest: Column, end: Column, lookback_seconds: Column) -> list[Column]:
+    """The eleven sale fields drawn from a row's digest (slots 12..15 hold the UUID)."""
     return [
-        D.random_uuid(s, row_id).alias("transactionId"),
-        D.random_choice(s, row_id, "productId", PRODUCT_IDS).alias("productId"),
-        D.random_choice(s, row_id, "productName", PRODUCT_NAMES).alias("productName"),
-        D.random_choice(s, row_id, "productCategory", PRODUCT_CATEGORIES).alias("productCategory"),
-        D.random_price(s, row_id, "productPrice", PRICE_MIN, PRICE_MAX).alias("productPrice"),
-        D.random_int(s, row_id, "productQuantity", QUANTITY_MIN, QUANTITY_MAX).alias("productQuantity"),
-        D.random_choice(s, row_id, "productBrand", PRODUCT_BRANDS).alias("productBrand"),
-        D.random_choice(s, row_id, "currency", CURRENCIES).alias("currency"),
-        D.random_username(s, row_id).alias("customerId"),
-        D.random_time(s, row_id, "transactionDate", end, lookback_seconds).alias("transactionDate"),
-        D.random_choice(s, row_id, "paymentMethod", PAYMENT_METHODS).alias("paymentMethod"),
+        D.random_uuid(digest).alias("transactionId"),
+        D.random_choice(digest, 0, PRODUCT_IDS).alias("productId"),
+        D.random_choice(digest, 1, PRODUCT_NAMES).alias("productName"),
+        D.random_choice(digest, 2, PRODUCT_CATEGORIES).alias("productCategory"),
+        D.random_price(digest, 3, PRICE_MIN, PRICE_MAX).alias("productPrice"),
+        D.random_int(digest, 4, QUANTITY_MIN, QUANTITY_MAX).alias("productQuantity"),
+        D.random_choice(digest, 5, PRODUCT_BRANDS).alias("productBrand"),
+        D.random_choice(digest, 6, CURRENCIES).alias("currency"),
+        D.random_username(digest, 7, 8, 9).alias("customerId"),
+        D.random_time(digest, 10, end, lookback_seconds).alias("transactionDate"),
+        D.random_choice(digest, 11, PAYMENT_METHODS).alias("paymentMethod"),
     ]
 
 
@@ -60,9 +59,12 @@ def generate_run_sales(spark: SparkSession, runs: DataFrame, seed: int, num_part
     i = F.col("id") - F.col("_c0")
     row_id = F.concat_ws(":", F.col("run_id").cast("string"), i.cast("string"))
     sent = F.timestamp_micros(F.unix_micros("started_at") + F.floor(i * F.lit(1_000_000) / F.col("rows_per_second")).cast("long"))
-    return rows.select(
-        *sale_columns(seed, row_id, F.col("window_end"), F.col("lookback_seconds")),
-        "run_id", "topic", sent.alias("timestamp"),
+    # The digest is computed once per row; the projection below reads its slots.
+    hashed = rows.select("run_id", "topic", "window_end", "lookback_seconds", sent.alias("timestamp"),
+                         D.row_digest(F.lit(seed), row_id).alias("_h"))
+    return hashed.select(
+        *sale_columns(F.col("_h"), F.col("window_end"), F.col("lookback_seconds")),
+        "run_id", "topic", "timestamp",
     )
 
 
@@ -91,7 +93,8 @@ def stream_transactions(spark: SparkSession, run: dict, seed: int, seconds_per_b
         reader = reader.option("numPartitions", num_partitions)
     src = reader.load().where(F.col("value") < F.lit(total))
     row_id = F.concat_ws(":", F.lit(str(run["run_id"])), F.col("value").cast("string"))
-    return src.select(*sale_columns(seed, row_id, F.lit(run["window_end"]), F.lit(int(run["lookback_seconds"]))))
+    hashed = src.select(D.row_digest(F.lit(seed), row_id).alias("_h"))
+    return hashed.select(*sale_columns(F.col("_h"), F.lit(run["window_end"]), F.lit(int(run["lookback_seconds"]))))
 
 
 def run_generated_stream(spark: SparkSession, run: dict, seed: int, sink_path: str, checkpoint: str,

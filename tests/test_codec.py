@@ -129,9 +129,16 @@ def test_wire_text_ignores_session_zone(spark):
 
 
 def test_job_plan_is_one_narrow_stage(spark, sf01):
-    from saleslane.plans.tables import messages
+    import contextlib
+    import io
 
-    plan = parse_messages(messages(spark, sf01))._jdf.queryExecution().executedPlan().toString()
+    from saleslane.plans.tables import table_path
+    from saleslane.sources.topic import read_topic
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        parse_messages(read_topic(spark, table_path(sf01, "tx_messages"))).explain("formatted")
+    plan = buf.getvalue()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(") == 1
