@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from saleslane.functions.measures import finite_or_null, is_listed_currency, revenue_sum
 from saleslane.functions.text import canonical_customer_id
 from saleslane.functions.timecols import seconds_between, utc_week_start
-from saleslane.operators.scans import global_positions, keyed_scan, ntile_of, time_bucket
+from saleslane.operators.scans import global_positions, keyed_scan, materialize, ntile_of, time_bucket
 
 # Width of the sale-time ranges a customer's purchases are cut into for ordered scans.
 SCAN_BUCKET_SECONDS = 3600
@@ -58,8 +58,9 @@ def customer_rfm_scores(current: DataFrame, tiles: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         revenue_sum().alias("monetary"),
     )
+    per = materialize(per)
     # The reference instant is one scalar: the latest sale time in the set.
-    latest = base.agg(F.max("transactionDate")).first()[0]
+    latest = per.agg(F.max("_last")).first()[0]
     per = per.select(
         "customerId",
         F.floor(seconds_between(F.lit(latest), "_last") / 86400).cast("int").alias("recency_days"),
@@ -73,7 +74,7 @@ def customer_rfm_scores(current: DataFrame, tiles: int = 5) -> DataFrame:
         F.struct(F.lit(2).alias("m"), F.col("monetary").alias("v")),
     )
     long = per.select("customerId", F.explode(measures).alias("x")).select("customerId", "x.m", "x.v")
-    ranked = global_positions(long, [F.col("m"), F.col("v"), F.col("customerId")])
+    ranked = global_positions(long, [F.col("m"), F.col("v"), F.col("customerId")], reuse_input=False)
     n = F.col("total_rows") / 3
     rank = F.col("position") - F.col("m") * n
     tiled = ranked.select("customerId", "m", ntile_of(rank, n, tiles).alias("t"))

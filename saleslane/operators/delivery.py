@@ -29,11 +29,9 @@ def delivery_latency_percentiles(messages: DataFrame, reports: DataFrame) -> Dat
     lat = joined.select(
         "partition", utc_hour("timestamp").alias("hour"), (seconds_between("reported_at", "timestamp") * 1000.0).alias("latency_ms")
     )
-    pct = exact_percentiles(lat, ["partition", "hour"], "latency_ms", {"p50": 0.5, "p99": 0.99})
-    mx = lat.groupBy("partition", "hour").agg(F.max("latency_ms").alias("max_ms"))
-    return pct.join(mx, ["partition", "hour"]).select(
-        "partition", "hour", F.col("rows").alias("reports"), "p50", "p99", "max_ms"
-    )
+    # The largest latency is the 1 percentile of the same ranked pass.
+    pct = exact_percentiles(lat, ["partition", "hour"], "latency_ms", {"p50": 0.5, "p99": 0.99, "max_ms": 1.0})
+    return pct.select("partition", "hour", F.col("rows").alias("reports"), "p50", "p99", "max_ms")
 
 
 def reconcile_delivery_reports(messages: DataFrame, reports: DataFrame) -> DataFrame:

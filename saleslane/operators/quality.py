@@ -138,11 +138,9 @@ def arrival_lag_percentiles(parsed: DataFrame) -> DataFrame:
     lag = parsed.where(F.col("transactionDate").isNotNull()).select(
         "currency", seconds_between("timestamp", "transactionDate").alias("lag")
     )
-    pct = exact_percentiles(lag, ["currency"], "lag", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
-    mx = lag.groupBy("currency").agg(F.max("lag").alias("max_lag"))
-    return pct.join(mx, pct.currency.eqNullSafe(mx.currency)).select(
-        pct.currency, "rows", "p50", "p90", "p99", "max_lag"
-    )
+    # The largest lag is the 1 percentile of the same ranked pass.
+    pct = exact_percentiles(lag, ["currency"], "lag", {"p50": 0.5, "p90": 0.9, "p99": 0.99, "max_lag": 1.0})
+    return pct.select("currency", "rows", "p50", "p90", "p99", "max_lag")
 
 
 # Reference SQL (DuckDB) over ``parsed_messages`` (the job's rows with timestamp, partition, offset).

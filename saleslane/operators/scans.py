@@ -89,8 +89,20 @@ def keyed_scan(
     return out
 
 
-def _partition_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Range partitioning samples its input in a separate job, and a ranked table
+    is often read twice; without this each read would re-run the whole
+    upstream plan (parse, deduplicate, aggregate).  The copy lives in the
+    cluster's shared ``spark.checkpoint.dir``, so it survives the loss of an
+    executor, and reading it back cuts the lineage.
+    """
+    from saleslane.session import work_folder
+
+    path = work_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def global_positions(
@@ -98,6 +110,7 @@ def global_positions(
     order: list[Column | str],
     sums: dict[str, str] | None = None,
     num_partitions: int | None = None,
+    reuse_input: bool = True,
 ) -> DataFrame:
     """Add ``position`` (1-based rank in a total order) and running sums over that order.
 
@@ -107,10 +120,15 @@ def global_positions(
     row per range, a proven bound) give each range its starting offset.
     ``order`` must be total (end it with a unique column) for a stable result.
     ``sums`` maps output names to numeric input columns (nulls count as 0).
+    With ``reuse_input`` the input is first checkpointed (see ``materialize``).
     """
     sums = sums or {}
-    n = num_partitions or _partition_count(df)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    if reuse_input:
+        df = materialize(df)
+    # Without a fixed count, adaptive execution sizes the ranges from the data
+    # (coalescing adjacent ranges keeps them in order).
+    by_range = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = by_range.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
     fields = list(ranged.schema.fields) + [T.StructField("_lpos", T.LongType(), False)]
     fields += [T.StructField(f"_ls_{k}", T.DoubleType(), True) for k in sums]
     schema = T.StructType(fields)
@@ -181,9 +199,13 @@ def exact_percentiles(
     position are looked up.  Null values are skipped; the caller drops NaN.
     Returns ``groups``, ``rows`` and one column per ``probs`` entry.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x"))
-    ranked = global_positions(vals, [*groups, "_x"], num_partitions=num_partitions)
-    bounds = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"), F.min("position").alias("_start"))
+    vals = materialize(df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x")))
+    ranked = global_positions(vals, [*groups, "_x"], num_partitions=num_partitions, reuse_input=False)
+    # Group sizes and first positions come from a table with one row per group,
+    # ordered exactly like the range sort (ascending, nulls first).
+    counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))
+    in_order = Window.orderBy(*[F.col(g).asc_nulls_first() for g in groups]).rowsBetween(Window.unboundedPreceding, -1)
+    bounds = counts.select(*groups, "rows", (F.coalesce(F.sum("rows").over(in_order), F.lit(0)) + 1).alias("_start"))
     wanted = bounds.select(
         *groups,
         "rows",
@@ -197,7 +219,9 @@ def exact_percentiles(
         (F.col("_start") + F.floor("_h")).cast("long").alias("_lo"),
         (F.col("_start") + F.ceil("_h")).cast("long").alias("_hi"),
     )
-    at = ranked.select(F.col("position").alias("_p"), F.col("_x").alias("_v"))
+    # Each ranked row is looked up at most twice per requested percentile: one pass over the ranks.
+    needed = wanted.select(F.col("_lo").alias("position")).union(wanted.select(F.col("_hi").alias("position"))).distinct()
+    at = ranked.join(needed, "position").select(F.col("position").alias("_p"), F.col("_x").alias("_v"))
     lo = at.withColumnRenamed("_p", "_lo").withColumnRenamed("_v", "_vlo")
     hi = at.withColumnRenamed("_p", "_hi").withColumnRenamed("_v", "_vhi")
     picked = wanted.join(lo, "_lo").join(hi, "_hi")

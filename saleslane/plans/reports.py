@@ -171,7 +171,16 @@ def price_percentiles_by_category(spark: SparkSession, folder: str) -> DataFrame
     from saleslane.operators.scans import exact_percentiles
 
     cur = _current(spark, folder, "productPrice", "productCategory").where(F.col("productPrice").isNotNull() & ~F.isnan("productPrice"))
-    pct = exact_percentiles(cur, ["productCategory"], "productPrice", {"p25": 0.25, "p50": 0.5, "p75": 0.75})
-    ext = cur.groupBy("productCategory").agg(F.min("productPrice").alias("min_price"), F.max("productPrice").alias("max_price"))
-    joined = pct.join(ext, pct.productCategory.eqNullSafe(ext.productCategory))
-    return joined.select(pct.productCategory, "rows", "min_price", "p25", "p50", "p75", "max_price")
+    # The extremes are the 0 and 1 percentiles of the same ranked pass.
+    probs = {"min_price": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max_price": 1.0}
+    pct = exact_percentiles(cur, ["productCategory"], "productPrice", probs)
+    return pct.select("productCategory", "rows", "min_price", "p25", "p50", "p75", "max_price")
+
+
+# Reference SQL (DuckDB) over ``current_transactions`` for the price percentile report.
+PRICE_PERCENTILES_BY_CATEGORY_SQL = """
+select productCategory, count(*) as rows, min(productPrice) as min_price,
+       quantile_cont(productPrice, 0.25) as p25, quantile_cont(productPrice, 0.5) as p50,
+       quantile_cont(productPrice, 0.75) as p75, max(productPrice) as max_price
+from current_transactions where productPrice is not null and not isnan(productPrice) group by 1
+"""

@@ -30,6 +30,7 @@ CASES = [
     ("customer_concentration", C.CUSTOMER_CONCENTRATION_SQL),
     ("first_purchase_cohorts", C.FIRST_PURCHASE_COHORTS_SQL),
     ("customer_rfm_scores", C.CUSTOMER_RFM_SCORES_SQL),
+    ("price_percentiles_by_category", P.PRICE_PERCENTILES_BY_CATEGORY_SQL),
 ]
 
 
