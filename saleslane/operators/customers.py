@@ -269,3 +269,11 @@ select customerId,
   cast(ntile(5) over (order by monetary, customerId) as int) as m_score
 from g, m
 """
+
+CUSTOMER_ID_VARIANTS_SQL = """
+with s as (select customerId, count(*) as m from parsed_messages where customerId is not null group by 1),
+c as (select lower(nfc_normalize(regexp_replace(customerId, '^\\s+|\\s+$', '', 'g'))) as canonical, customerId, m from s),
+g as (select canonical, count(*) as spellings, sum(m) as messages from c group by 1 having count(*) >= 2),
+u as (select distinct lower(nfc_normalize(regexp_replace(username, '^\\s+|\\s+$', '', 'g'))) as canonical from customer_profiles)
+select g.canonical, spellings, messages, u.canonical is not null as has_profile from g left join u using (canonical)
+"""

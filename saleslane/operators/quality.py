@@ -185,3 +185,30 @@ select currency, count(*) as rows, quantile_cont(lag, 0.5) as p50, quantile_cont
        quantile_cont(lag, 0.99) as p99, max(lag) as max_lag
 from l group by 1
 """
+
+FIELD_NULL_PROFILE_SQL = """
+with c as (
+  select count(*) as rows,
+    count(*) filter (where transactionId is null) as n0, count(*) filter (where productId is null) as n1,
+    count(*) filter (where productName is null) as n2, count(*) filter (where productCategory is null) as n3,
+    count(*) filter (where productPrice is null) as n4, count(*) filter (where isnan(productPrice)) as x4,
+    count(*) filter (where productQuantity is null) as n5, count(*) filter (where productBrand is null) as n6,
+    count(*) filter (where currency is null) as n7, count(*) filter (where customerId is null) as n8,
+    count(*) filter (where transactionDate is null) as n9, count(*) filter (where paymentMethod is null) as n10,
+    count(*) filter (where revenue is null) as n11, count(*) filter (where isnan(revenue)) as x11
+  from parsed_messages),
+long as (
+  select 'transactionId' as column_name, rows, n0 as nulls, 0 as nans from c
+  union all select 'productId', rows, n1, 0 from c
+  union all select 'productName', rows, n2, 0 from c
+  union all select 'productCategory', rows, n3, 0 from c
+  union all select 'productPrice', rows, n4, x4 from c
+  union all select 'productQuantity', rows, n5, 0 from c
+  union all select 'productBrand', rows, n6, 0 from c
+  union all select 'currency', rows, n7, 0 from c
+  union all select 'customerId', rows, n8, 0 from c
+  union all select 'transactionDate', rows, n9, 0 from c
+  union all select 'paymentMethod', rows, n10, 0 from c
+  union all select 'revenue', rows, n11, x11 from c)
+select column_name, rows, nulls, nans, nulls / rows as null_share from long
+"""

@@ -349,3 +349,16 @@ select day, currency, revenue, revenue - lag(revenue) over (partition by currenc
        avg(revenue) over (partition by currency order by day rows between 6 preceding and current row) as moving_avg_7
 from f
 """
+
+HOURLY_REVENUE_OUTLIERS_SQL = """
+with h as (select date_trunc('hour', transactionDate) as hour, currency,
+                  coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as revenue
+           from current_transactions where transactionDate is not null and currency in ('USD', 'GBP') group by 1, 2),
+span as (select currency, min(hour) as h0, max(hour) as h1 from h group by 1),
+cal as (select currency, unnest(generate_series(h0, h1, interval 1 hour)) as hour from span),
+f as (select cal.hour, cal.currency, coalesce(h.revenue, 0.0) as revenue from cal left join h using (currency, hour)),
+s as (select *, count(*) over w as n, avg(revenue) over w as mean_24h, stddev_pop(revenue) over w as sd from f
+      window w as (partition by currency order by hour rows between 24 preceding and 1 preceding))
+select hour, currency, revenue, mean_24h, (revenue - mean_24h) / sd as z
+from s where n = 24 and sd > 0 and abs((revenue - mean_24h) / sd) > 3
+"""

@@ -106,3 +106,23 @@ WIRE_TIMESTAMP_TEXT_SQL = """
 select _id, strftime(transactionDate, '%Y-%m-%dT%H:%M:%S.%f') as wire, true as roundtrip_equal
 from tx_documents where transactionDate is not null
 """
+
+STORE_TOPIC_FIELD_MISMATCH_SQL = """
+with j as (select d.*, c.productId as t1, c.productName as t2, c.productCategory as t3, c.productPrice as t4,
+                  c.productQuantity as t5, c.productBrand as t6, c.currency as t7, c.customerId as t8,
+                  make_timestamp(epoch_us(c.transactionDate) - (epoch_us(c.transactionDate) % 1000)) as t9,
+                  c.paymentMethod as t10
+           from tx_documents d join current_transactions c using (transactionId))
+select _id, transactionId, field from (
+  select _id, transactionId, 'productId' as field, productId is distinct from t1 as diff from j
+  union all select _id, transactionId, 'productName', productName is distinct from t2 from j
+  union all select _id, transactionId, 'productCategory', productCategory is distinct from t3 from j
+  union all select _id, transactionId, 'productPrice', productPrice is distinct from t4 from j
+  union all select _id, transactionId, 'productQuantity', productQuantity is distinct from t5 from j
+  union all select _id, transactionId, 'productBrand', productBrand is distinct from t6 from j
+  union all select _id, transactionId, 'currency', currency is distinct from t7 from j
+  union all select _id, transactionId, 'customerId', customerId is distinct from t8 from j
+  union all select _id, transactionId, 'transactionDate', epoch_us(transactionDate) is distinct from epoch_us(t9) from j
+  union all select _id, transactionId, 'paymentMethod', paymentMethod is distinct from t10 from j)
+where diff
+"""

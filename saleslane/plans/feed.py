@@ -152,3 +152,10 @@ def wire_timestamp_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return landed_transactions(documents(spark, folder)).select(*TRANSACTION_COLUMNS)
+
+
+def hourly_revenue_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly streaming totals computed as one batch, for backfills and checks."""
+    from saleslane.streaming.upserts import hourly_revenue
+
+    return hourly_revenue(parsed_with_envelope(messages(spark, folder)))

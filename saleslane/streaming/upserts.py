@@ -91,3 +91,14 @@ def start_upsert_stream(aggregated: DataFrame, keys: list[str], store_path: str,
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+# Reference SQL (DuckDB) for the hourly totals, over ``parsed_messages``.
+HOURLY_REVENUE_SQL = """
+select date_trunc('hour', transactionDate) as window_start,
+       date_trunc('hour', transactionDate) + interval 1 hour as window_end, currency, count(*) as sales,
+       coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as revenue
+from parsed_messages
+where transactionDate is not null and epoch_us(transactionDate) >= epoch_us(timestamp) - 8 * 86400000000
+group by 1, 2, 3
+"""

@@ -12,6 +12,7 @@ from saleslane.operators import store as ST
 from saleslane.operators import versions as V
 from saleslane.plans import feed as FD
 from saleslane.plans import reports as P
+from saleslane.streaming.upserts import HOURLY_REVENUE_SQL
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -39,6 +40,9 @@ CASES = [
     (FD.reconcile_topic_with_store, ST.RECONCILE_TOPIC_WITH_STORE_SQL),
     (FD.read_landed_collection, ST.READ_LANDED_COLLECTION_SQL),
     (FD.wire_timestamp_text, ST.WIRE_TIMESTAMP_TEXT_SQL),
+    (FD.field_null_profile, Q.FIELD_NULL_PROFILE_SQL),
+    (FD.store_topic_field_mismatch, ST.STORE_TOPIC_FIELD_MISMATCH_SQL),
+    (FD.hourly_revenue_batch, HOURLY_REVENUE_SQL),
 ]
 
 
@@ -52,3 +56,18 @@ def folder_and_con(request, spark, data_dir):
 def test_job_matches_reference_sql(spark, folder_and_con, job, sql):
     folder, con = folder_and_con
     assert_same_rows(job(spark, folder), con, sql)
+
+
+def test_merge_is_idempotent(spark, sf01):
+    from saleslane.operators.store import merge_into_collection
+    from saleslane.operators.versions import latest_transaction_version
+    from saleslane.plans.tables import documents, messages
+    from saleslane.schema import TRANSACTION_COLUMNS
+
+    source = latest_transaction_version(messages(spark, sf01))
+    once = merge_into_collection(documents(spark, sf01).select(*TRANSACTION_COLUMNS), source)
+    twice = merge_into_collection(once, source)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    per_id = once.where("transactionId is not null").groupBy("transactionId").count()
+    matched = per_id.join(source.select("transactionId"), "transactionId")
+    assert matched.where("count > 1").count() == 0

@@ -31,6 +31,8 @@ CASES = [
     ("first_purchase_cohorts", C.FIRST_PURCHASE_COHORTS_SQL),
     ("customer_rfm_scores", C.CUSTOMER_RFM_SCORES_SQL),
     ("price_percentiles_by_category", P.PRICE_PERCENTILES_BY_CATEGORY_SQL),
+    ("hourly_revenue_outliers", R.HOURLY_REVENUE_OUTLIERS_SQL),
+    ("customer_id_variants", C.CUSTOMER_ID_VARIANTS_SQL),
 ]
 
 
