@@ -6,20 +6,16 @@ Snapshots of a username may repeat or change; versions are runs of equal
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saleslane.functions.measures import is_listed_currency, revenue_sum
 from saleslane.functions.timecols import utc_day
+from saleslane.operators.scans import keyed_scan, time_bucket
 
 ATTRIBUTES = ["name", "sex", "address", "mail", "birthdate"]
 
 
-def _capture_order() -> list:
-    # Ascending Spark order puts nulls first, as the tie rule wants.
-    return [F.col("captured_at").asc(), *[F.col(a).asc_nulls_first() for a in ATTRIBUTES]]
-
-
 def latest_customer_profile(profiles: DataFrame) -> DataFrame:
     """Most recent snapshot per username (ties: smallest attribute tuple), with the snapshot count.
 
@@ -32,25 +28,39 @@ def latest_customer_profile(profiles: DataFrame) -> DataFrame:
     return agg.select("username", *[F.col(f"p.{a}").alias(a) for a in ATTRIBUTES], F.col("p.captured_at").alias("captured_at"), "snapshots")
 
 
-def customer_profile_history(profiles: DataFrame) -> DataFrame:
-    """Validity intervals per username, one per run of equal attribute tuples."""
+def profile_versions(profiles: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """Versions per username with ``position`` (1 = earliest), valid_from and valid_to.
+
+    Ordered per username with ``keyed_scan`` (capture-time ranges), so a
+    username with a huge number of snapshots is still spread over tasks; the
+    next version is found by an equi-join on (username, position + 1).
+    """
     distinct = profiles.select("username", *ATTRIBUTES, "captured_at").distinct()
-    w = Window.partitionBy("username").orderBy(*_capture_order())
     attrs = F.struct(*ATTRIBUTES)
-    marked = distinct.select(
-        "*", (~F.coalesce(attrs.eqNullSafe(F.lag(attrs).over(w)), F.lit(False))).alias("_new")
-    ).where(F.col("_new"))
-    wv = Window.partitionBy("username").orderBy(*_capture_order())
-    versions = marked.select(
-        "username",
-        *ATTRIBUTES,
-        F.col("captured_at").alias("valid_from"),
-        F.lead("captured_at").over(wv).alias("valid_to"),
+    order = ["captured_at", *ATTRIBUTES]
+    scanned = keyed_scan(
+        distinct, keys=["username"], order=order, bucket=time_bucket("captured_at", bucket_seconds),
+        previous={"_prev": attrs},
+    )
+    starts = scanned.where(~F.coalesce(attrs.eqNullSafe(F.col("_prev")), F.lit(False))).select(
+        "username", *ATTRIBUTES, F.col("captured_at").alias("valid_from")
+    )
+    numbered = keyed_scan(
+        starts, keys=["username"], order=["valid_from", *ATTRIBUTES], bucket=time_bucket("valid_from", bucket_seconds)
     )
-    return versions.select("*", F.col("valid_to").isNull().alias("is_current"))
+    following = numbered.select("username", (F.col("position") - 1).alias("position"), F.col("valid_from").alias("valid_to"))
+    return numbered.join(following, ["username", "position"], "left")
 
 
-def profile_as_of_sale(current: DataFrame, history: DataFrame) -> DataFrame:
+def customer_profile_history(profiles: DataFrame) -> DataFrame:
+    """Validity intervals per username, one per run of equal attribute tuples."""
+    versions = profile_versions(profiles)
+    return versions.select(
+        "username", *ATTRIBUTES, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
+    )
+
+
+def profile_as_of_sale(current: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each sale with the profile version valid at its sale time.
 
     Before the first version, the first version applies; a buyer without
@@ -58,10 +68,8 @@ def profile_as_of_sale(current: DataFrame, history: DataFrame) -> DataFrame:
     join is an equi-join on the buyer plus an interval condition, so a bulk
     buyer's partition is split by adaptive skew-join handling.
     """
-    first = Window.partitionBy("username")
-    hist = history.select(
-        "username", "sex", "birthdate", "valid_from", "valid_to",
-        (F.col("valid_from") == F.min("valid_from").over(first)).alias("_first"),
+    hist = profile_versions(profiles).select(
+        "username", "sex", "birthdate", "valid_from", "valid_to", (F.col("position") == 1).alias("_first"),
     )
     ts = F.col("transactionDate")
     in_interval = (hist.valid_from <= ts) & (hist.valid_to.isNull() | (ts < hist.valid_to))
@@ -164,3 +172,19 @@ select case when age is null then 'unknown' when age < 25 then 'under_25' when a
        coalesce(sum(revenue) filter (where not isnan(revenue)), 0.0) as revenue
 from a group by 1, 2
 """
+
+PROFILE_AS_OF_SALE_SQL = """
+with d as (select distinct username, name, sex, address, mail, birthdate, captured_at from customer_profiles),
+o as (select *, lag(struct_pack(name, sex, address, mail, birthdate)) over w as prev
+      from d window w as (partition by username order by captured_at, name asc nulls first, sex asc nulls first,
+                          address asc nulls first, mail asc nulls first, birthdate asc nulls first)),
+v as (select * from o where prev is null or prev is distinct from struct_pack(name, sex, address, mail, birthdate)),
+h as (select username, sex, birthdate, captured_at as valid_from,
+             lead(captured_at) over w as valid_to, row_number() over w as pos
+      from v window w as (partition by username order by captured_at, name asc nulls first, sex asc nulls first,
+                          address asc nulls first, mail asc nulls first, birthdate asc nulls first))
+select c.transactionId, c.customerId, c.transactionDate, c.revenue, c.currency, h.sex, h.birthdate, h.valid_from as profile_from
+from current_transactions c left join h on c.customerId = h.username and c.transactionDate is not null
+  and ((h.valid_from <= c.transactionDate and (h.valid_to is null or c.transactionDate < h.valid_to))
+       or (h.pos = 1 and c.transactionDate < h.valid_from))
+"""

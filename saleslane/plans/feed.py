@@ -107,8 +107,8 @@ def customer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
-    history = PR.customer_profile_history(table(spark, folder, "customer_profiles"))
-    return PR.profile_as_of_sale(current_transactions(messages(spark, folder), ["customerId", "transactionDate", "revenue", "currency"]), history)
+    profiles = table(spark, folder, "customer_profiles")
+    return PR.profile_as_of_sale(current_transactions(messages(spark, folder), ["customerId", "transactionDate", "revenue", "currency"]), profiles)
 
 
 def buyers_without_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,13 +77,22 @@ def dedup_within_horizon(parsed: DataFrame, horizon_micros: int = 86_400_000_000
     return kept.select(*[restored if c == "revenue" else F.col(c) for c in OUTPUT_COLUMNS])
 
 
-def dedup_within_horizon_batch(parsed: DataFrame, horizon_micros: int = 86_400_000_000) -> DataFrame:
-    """Batch form of the same rule, for backfills and checks: compare with the previous copy of each id."""
-    from pyspark.sql import Window
+def dedup_within_horizon_batch(parsed: DataFrame, horizon_micros: int = 86_400_000_000,
+                               bucket_seconds: int = 3600) -> DataFrame:
+    """Batch form of the same rule, for backfills and checks: compare with the previous copy of each id.
+
+    The previous copy comes from ``keyed_scan``, so an id with a huge number
+    of copies is still scanned in time ranges across many tasks.
+    """
+    from saleslane.operators.scans import keyed_scan, time_bucket
 
     rows = parsed.where(F.col("transactionId").isNotNull())
-    w = Window.partitionBy("transactionId").orderBy("timestamp", "partition", "offset")
-    prev = F.lag(F.unix_micros("timestamp")).over(w)
-    marked = rows.select("*", prev.alias("_prev"))
-    kept = marked.where(F.col("_prev").isNull() | (F.unix_micros("timestamp") - F.col("_prev") > horizon_micros))
-    return kept.select("transactionId", "partition", "offset", "customerId", "currency", "revenue", "transactionDate")
+    scanned = keyed_scan(
+        rows,
+        keys=["transactionId"],
+        order=["timestamp", "partition", "offset"],
+        bucket=time_bucket("timestamp", bucket_seconds),
+        previous={"_prev": F.unix_micros("timestamp")},
+    )
+    kept = scanned.where(F.col("_prev").isNull() | (F.unix_micros("timestamp") - F.col("_prev") > horizon_micros))
+    return kept.select(*OUTPUT_COLUMNS)

@@ -21,6 +21,7 @@ CASES = [
     (FD.latest_customer_profile, PR.LATEST_CUSTOMER_PROFILE_SQL),
     (FD.customer_profile_history, PR.CUSTOMER_PROFILE_HISTORY_SQL),
     (FD.buyers_without_profile, PR.BUYERS_WITHOUT_PROFILE_SQL),
+    (FD.profile_as_of_sale, PR.PROFILE_AS_OF_SALE_SQL),
     (P.revenue_by_age_band, PR.REVENUE_BY_AGE_BAND_SQL),
     (FD.disputed_amount_by_reason, DS.DISPUTED_AMOUNT_BY_REASON_SQL),
     (FD.dispute_rate_by_payment_method, DS.DISPUTE_RATE_BY_PAYMENT_METHOD_SQL),
