@@ -238,3 +238,17 @@ def current_with_envelope(spark: SparkSession, folder: str) -> DataFrame:
 
 def parsed_with_message_fields(spark: SparkSession, folder: str) -> DataFrame:
     return parsed_with_envelope(messages(spark, folder))
+
+
+def publish_and_read_topic(spark: SparkSession, folder: str, topic: str = "shop.sales.v1", out: str | None = None) -> DataFrame:
+    """Round trip through the transport: landed documents are encoded, published to a
+    topic folder, read back as a stream by the job and landed again.
+
+    The result must equal the collection's eleven sale fields with revenue
+    recomputed, which checks encoder, topic stand-in and parser together.
+    """
+    base = _out(spark, "round_trip", out)
+    publish(encode_docs(documents(spark, folder), topic), f"{base}/topic", mode="overwrite")
+    source = read_topic_stream(spark, f"{base}/topic")
+    PL.await_done(PL.run_pipeline(source, f"{base}/collection", f"{base}/checkpoint", trigger="availableNow"))
+    return spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{base}/collection")
