@@ -209,18 +209,24 @@ def fraud_scoring_stream(spark: SparkSession, folder: str, model_path: str | Non
     return spark.read.parquet(f"{base}/scores")
 
 
-def compact_files(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+def compact_files(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 * 1024 * 1024,
+                  view: str | None = None) -> DataFrame:
     """Rewrite a Parquet folder of many small files into files of about ``target_file_bytes``.
 
-    The new files are written to ``target`` in one job; the old folder is
-    left in place, so readers switch only once the new copy is complete.
+    The new files are written to ``target`` in one job (Spark's commit
+    protocol publishes them only when every task has finished); the old
+    folder is left untouched.  Readers are switched only afterwards: when
+    ``view`` is given, that view is replaced to point at the compacted copy.
     The file count follows from the input's total size.
     """
     size = _folder_bytes(spark, source)
     files = max(1, -(-size // target_file_bytes))
     df = spark.read.parquet(source)
     df.repartition(files).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    compacted = spark.read.parquet(target)
+    if view:
+        compacted.createOrReplaceTempView(view)
+    return compacted
 
 
 def _folder_bytes(spark: SparkSession, path: str) -> int:

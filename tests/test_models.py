@@ -145,3 +145,19 @@ def test_fraud_model_auc(spark, sf01):
     out = jobs.fraud_model_training(spark, sf01).collect()[0]
     assert out["examples"] > 0 and out["positives"] > 0
     assert out["test_auc"] >= 0.70
+
+
+def test_scoring_stream_quality(spark, sf01):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    scores = jobs.fraud_scoring_stream(spark, sf01)
+    assert scores.where("fraud_score < 0 or fraud_score > 1 or fraud_score is null").count() == 0
+    disputes = spark.read.parquet(f"{sf01}/disputes.parquet").where("is_fraud is not null")
+    labels = disputes.groupBy("transactionId").agg(F.max(F.col("is_fraud").cast("double")).alias("label"))
+    scored = scores.join(labels, "transactionId")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", labelCol="label").evaluate(scored)
+    assert auc >= 0.70
+    # Byte-equal messages (retries, replays) must get equal scores.
+    msgs = messages(spark, sf01).select("partition", "offset", F.sha2("value", 256).alias("digest"))
+    per_value = scores.join(msgs, ["partition", "offset"]).groupBy("digest").agg(F.countDistinct("fraud_score").alias("n"))
+    assert per_value.where("n > 1").count() == 0
