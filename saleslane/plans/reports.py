@@ -159,6 +159,15 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return seg(_current(spark, folder, "customerId", "revenue", "paymentMethod"))
 
 
+def revenue_by_customer_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per spending segment (from ``customer_segments``) and currency."""
+    from saleslane.operators.mining import customer_segments as seg
+    from saleslane.operators.mining import revenue_by_segment
+
+    current = _current(spark, folder, "customerId", "revenue", "paymentMethod", "currency")
+    return revenue_by_segment(current, seg(current))
+
+
 def daily_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     from saleslane.operators.mining import daily_revenue_forecast as forecast
 

@@ -161,3 +161,25 @@ def test_scoring_stream_quality(spark, sf01):
     msgs = messages(spark, sf01).select("partition", "offset", F.sha2("value", 256).alias("digest"))
     per_value = scores.join(msgs, ["partition", "offset"]).groupBy("digest").agg(F.countDistinct("fraud_score").alias("n"))
     assert per_value.where("n > 1").count() == 0
+
+
+def test_forecast_covers_the_next_week(current):
+    out = M.daily_revenue_forecast(current).collect()
+    last = {r["currency"]: r["d"] for r in current.where("currency in ('USD','GBP') and transactionDate is not null")
+            .groupBy("currency").agg(F.max(utc_day("transactionDate")).alias("d")).collect()}
+    by_currency = {}
+    for r in out:
+        by_currency.setdefault(r["currency"], []).append(r)
+        assert r["lower"] <= r["forecast"] <= r["upper"]
+    assert set(by_currency) == set(last)
+    for cur, rows in by_currency.items():
+        days = sorted(r["day"] for r in rows)
+        assert [(d - last[cur]).days for d in days] == list(range(1, 8))
+
+
+def test_segment_revenue_adds_up(spark, current):
+    seg = M.customer_segments(current)
+    out = M.revenue_by_segment(current, seg)
+    total = out.agg(F.sum("sales")).first()[0]
+    expected = current.where("currency in ('USD','GBP')").join(seg.select("customerId"), "customerId").count()
+    assert total == expected
