@@ -33,6 +33,18 @@ def parse_sale(text: Column, time_zone: str = "UTC") -> Column:
     return F.from_json(text, SALE_SCHEMA, {"timeZone": time_zone})
 
 
+def parse_json(df: DataFrame, schema=None, time_zone: str = "UTC", column: str = "value", into: str = PARSED) -> DataFrame:
+    """Replace the message columns by one struct column ``into`` parsed from ``column`` (text or bytes)."""
+    text = payload_text(column)
+    parsed = F.from_json(text, schema or SALE_SCHEMA, {"timeZone": time_zone})
+    return df.select(parsed.alias(into), *[c for c in df.columns if c != column])
+
+
+def flatten(df: DataFrame, column: str = PARSED) -> DataFrame:
+    """Lift the fields of a struct column to top level, keeping their names and order."""
+    return df.select(f"{column}.*", *[c for c in df.columns if c != column])
+
+
 def with_revenue(df: DataFrame) -> DataFrame:
     """Append revenue = price * quantity (the int widens to double; nulls give null)."""
     return df.withColumn("revenue", F.col("productPrice") * F.col("productQuantity"))

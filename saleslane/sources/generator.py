@@ -38,6 +38,14 @@ def sale_columns(digest: Column, end: Column, lookback_seconds: Column) -> list[
     ]
 
 
+def generate_transactions(spark: SparkSession, n: int, end, lookback_seconds: int, seed: int,
+                          num_partitions: int | None = None) -> DataFrame:
+    """``n`` synthetic sales with times in [end - lookback_seconds, end], whole seconds back from ``end``."""
+    ids = spark.range(0, int(n), numPartitions=num_partitions)
+    hashed = ids.select(D.row_digest(F.lit(seed), F.col("id")).alias("_h"))
+    return hashed.select(*sale_columns(F.col("_h"), F.lit(end), F.lit(int(lookback_seconds))))
+
+
 def generate_run_sales(spark: SparkSession, runs: DataFrame, seed: int, num_partitions: int | None = None) -> DataFrame:
     """All sales of all runs: the eleven fields plus run_id, topic and send timestamp.
 

@@ -142,3 +142,26 @@ def test_job_plan_is_one_narrow_stage(spark, sf01):
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert plan.count("from_json(") == 1
+
+
+def test_parse_json_then_flatten_equals_parse_messages(spark, sf01):
+    from saleslane.functions.codec import flatten, parse_json, with_revenue
+    from saleslane.plans.tables import messages
+
+    msgs = messages(spark, sf01).select("value")
+    stepwise = with_revenue(flatten(parse_json(msgs)))
+    direct = parse_messages(msgs)
+    assert stepwise.columns == direct.columns
+    assert stepwise.exceptAll(direct).count() == 0
+
+
+def test_generate_transactions_window(spark):
+    from saleslane.sources.generator import generate_transactions
+
+    end = _utc(2024, 7, 10, 8, 15, 30, 123456)
+    df = generate_transactions(spark, 500, end, 604800, seed=1)
+    rows = df.collect()
+    assert len(rows) == 500 and len({r["transactionId"] for r in rows}) == 500
+    for r in rows:
+        t = r["transactionDate"].replace(tzinfo=timezone.utc)
+        assert 0 <= (end - t).total_seconds() <= 604800 and t.microsecond == 123456
