@@ -116,13 +116,22 @@ def stream_generated_transactions(spark: SparkSession, folder: str, run_id: int
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Split the topic: valid rows to the collection, failing messages (raw value, reason) to quarantine."""
+    """Split the topic: valid rows to the collection, failing messages (raw value, reason) to quarantine.
+
+    The messages are parsed and validated once; both outputs are written from
+    that persisted result (recomputed from its lineage if an executor is lost).
+    """
+    from pyspark import StorageLevel
+
     base = _out(spark, "quarantine", out)
     msgs = messages(spark, folder)
-    rows = Q.with_reason(parse_messages(msgs, keep=["partition", "offset", "value"]))
-    rows.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS).write.mode("overwrite").parquet(f"{base}/collection")
-    bad = rows.where(F.col("reason").isNotNull()).select("partition", "offset", "transactionId", "reason", "value")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    rows = Q.with_reason(parse_messages(msgs, keep=["partition", "offset", "value"])).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS).write.mode("overwrite").parquet(f"{base}/collection")
+        bad = rows.where(F.col("reason").isNotNull()).select("partition", "offset", "transactionId", "reason", "value")
+        bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    finally:
+        rows.unpersist()
     return spark.read.parquet(f"{base}/quarantine").select("partition", "offset", "transactionId", "reason")
 
 
