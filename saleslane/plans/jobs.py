@@ -78,7 +78,7 @@ def backfill_offset_range(spark: SparkSession, folder: str, ranges: dict[int, tu
     ranges = ranges if ranges is not None else whole_offset_ranges(msgs)
     source = latest_transaction_version(offset_range(msgs, ranges))
     merged = merge_into_collection(documents(spark, folder).select(*TRANSACTION_COLUMNS), source)
-    return write_collection(merged, out)
+    return write_collection(merged, out).select(*BACKFILL_COLUMNS)
 
 
 def encode_store_as_messages(spark: SparkSession, folder: str, topic: str = "shop.sales.v1", out: str | None = None) -> DataFrame:
@@ -144,7 +144,17 @@ def land_partitioned_by_day(spark: SparkSession, folder: str, out: str | None =
 
     schema = T.StructType(list(TRANSACTION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
     back = spark.read.schema(schema).option("basePath", f"{base}/sales").parquet(f"{base}/sales")
-    return back.select(*TRANSACTION_COLUMNS, "day")
+    return back.select(*LANDED_BY_DAY_COLUMNS)
+
+
+# Columns reported back from the day-partitioned folder (the folder itself keeps all twelve plus day).
+LANDED_BY_DAY_COLUMNS = [
+    "transactionId", "productCategory", "productPrice", "productQuantity", "currency", "customerId",
+    "transactionDate", "revenue", "day",
+]
+
+# Columns reported back from a backfilled collection (the collection itself keeps all twelve).
+BACKFILL_COLUMNS = ["transactionId", "productPrice", "productQuantity", "currency", "customerId", "transactionDate", "revenue"]
 
 
 def _parsed_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fixed schemas of the sales feed.
 
 A sale travels as one JSON object with eleven fields; the landed row adds
-``revenue``.  Column order is part of the contract with downstream readers.
+``revenue``.  Downstream readers rely on the column order.
 """
 
 from __future__ import annotations

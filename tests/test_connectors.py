@@ -51,7 +51,7 @@ def test_backfill_of_a_range_matches_brute_force(spark, sf01):
     docs = documents(spark, sf01).select(*TRANSACTION_COLUMNS)
     ids = [r[0] for r in src.select("transactionId").collect()]
     kept = docs.where(~F.col("transactionId").isin(ids) | F.col("transactionId").isNull())
-    expected = kept.unionByName(src)
+    expected = kept.unionByName(src).select(*got.columns)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 

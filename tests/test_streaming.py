@@ -109,8 +109,15 @@ def test_dispute_join_stream_matches_batch_join(spark, sf01):
     _same_multiset(streamed.select(*batch.columns), batch)
 
 
-def test_land_partitioned_round_trip(spark, sf01):
-    back = jobs.land_partitioned_by_day(spark, sf01)
+def test_land_partitioned_round_trip(spark, sf01, tmp_path):
+    from pyspark.sql import types as T
+
+    out = str(tmp_path / "by_day")
+    back = jobs.land_partitioned_by_day(spark, sf01, out=out)
     batch = parse_messages(messages(spark, sf01))
-    _same_multiset(back.select(*TRANSACTION_COLUMNS), batch)
+    _same_multiset(back.drop("day"), batch.select(*[c for c in jobs.LANDED_BY_DAY_COLUMNS if c != "day"]))
     assert back.where("transactionDate is not null and day is null").count() == 0
+    # The folder itself keeps every column of the job plus day.
+    schema = T.StructType(list(TRANSACTION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
+    folder = spark.read.schema(schema).option("basePath", f"{out}/sales").parquet(f"{out}/sales")
+    _same_multiset(folder.select(*TRANSACTION_COLUMNS), batch)
