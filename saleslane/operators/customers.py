@@ -139,22 +139,38 @@ def running_revenue_per_customer(current: DataFrame, bucket_seconds: int = SCAN_
     )
 
 
-def customer_sessions(current: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Shopping sessions: purchases of a customer less than ``gap_minutes`` apart.
-
-    Spark's ``session_window`` gives exactly this grouping; with local session
-    merging enabled, each map task merges its own rows into sessions before
-    the shuffle, so a bulk buyer ships sessions, not purchases.
+def customer_sessions(current: DataFrame, gap_minutes: int = 30, bucket_seconds: int = SCAN_BUCKET_SECONDS) -> DataFrame:
+    """Shopping sessions: a new session starts when a purchase comes ``gap_minutes`` or more after the previous one.
+
+    Two per-customer ordered scans in sale-time ranges (``keyed_scan``): the
+    first finds each purchase's predecessor and marks session starts, the
+    second carries the latest start forward as the session key.  Sessions are
+    then summed with map-side partial aggregation, so a bulk buyer is spread
+    over tasks whatever the session settings are.
     """
-    base = current.where(F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull())
-    gap = f"{gap_minutes} minutes"
-    sessions = base.groupBy("customerId", F.session_window("transactionDate", gap).alias("s")).agg(
-        F.min("transactionDate").alias("session_start"),
+    base = current.where(F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull()).select(
+        "customerId", "transactionDate", "transactionId", "revenue", "currency"
+    )
+    order = ["transactionDate", "transactionId"]
+    bucket = time_bucket("transactionDate", bucket_seconds)
+    with_prev = keyed_scan(base, ["customerId"], order, bucket, previous={"_prev": F.col("transactionDate")})
+    gap = F.lit(gap_minutes * 60_000_000)
+    starts = with_prev.select(
+        *base.columns,
+        F.when(
+            F.col("_prev").isNull() | (F.unix_micros("transactionDate") - F.unix_micros("_prev") >= gap),
+            F.col("transactionDate"),
+        ).alias("_start"),
+    )
+    keyed = keyed_scan(starts, ["customerId"], order, bucket, maxes={"session_start": F.col("_start")})
+    sessions = keyed.groupBy("customerId", "session_start").agg(
+        F.max("transactionDate").alias("_last"),
         F.count(F.lit(1)).alias("purchases"),
         revenue_sum().alias("revenue"),
-        F.size(F.collect_set("currency")).cast("long").alias("currencies"),
+        F.count_distinct("currency").alias("currencies"),
     )
-    return sessions.select("customerId", "session_start", F.col("s.end").alias("session_end"), "purchases", "revenue", "currencies")
+    end = F.timestamp_micros(F.unix_micros("_last") + gap)
+    return sessions.select("customerId", "session_start", end.alias("session_end"), "purchases", "revenue", "currencies")
 
 
 def customer_concentration(current: DataFrame) -> DataFrame:

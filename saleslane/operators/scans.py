@@ -40,21 +40,24 @@ def keyed_scan(
     bucket: Column,
     sums: dict[str, Column] | None = None,
     previous: dict[str, Column] | None = None,
+    maxes: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Per-key ordered scan: position, running sums and previous-row values.
+    """Per-key ordered scan: position, running sums and maxima, and previous-row values.
 
     Rows of one key are ordered by ``order`` (which must be a total order
     within the key) and cut into ranges by ``bucket`` (non-decreasing in that
     order).  Each (key, bucket) range is scanned by a window in one task; a
     summary row per range carries counts, totals and the last row's values to
     the following ranges.  Adds ``position`` (1-based), one running column per
-    ``sums`` entry and one previous-row column per ``previous`` entry (null on
-    the first row of a key).  Keys must be non-null.
+    ``sums`` and ``maxes`` entry (a running maximum ignores nulls) and one
+    previous-row column per ``previous`` entry (null on the first row of a
+    key).  Keys must be non-null.
     """
     sums = sums or {}
     previous = previous or {}
+    maxes = maxes or {}
     b = df.withColumn("_bucket", bucket)
-    for name, expr in {**sums, **previous}.items():
+    for name, expr in {**sums, **previous, **maxes}.items():
         b = b.withColumn(f"_v_{name}", expr)
     in_range = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -63,12 +66,14 @@ def keyed_scan(
         F.row_number().over(in_range).alias("_lpos"),
         *[F.sum(f"_v_{n}").over(upto).alias(f"_ls_{n}") for n in sums],
         *[F.lag(f"_v_{n}").over(in_range).alias(f"_lp_{n}") for n in previous],
+        *[F.max(f"_v_{n}").over(upto).alias(f"_lm_{n}") for n in maxes],
     )
     last = F.struct(*order)
     summary = b.groupBy(*keys, "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums],
         *[F.max_by(f"_v_{n}", last).alias(f"_last_{n}") for n in previous],
+        *[F.max(f"_v_{n}").alias(f"_m_{n}") for n in maxes],
     )
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
@@ -78,6 +83,7 @@ def keyed_scan(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_c_n"),
         *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_c_{n}") for n in sums],
         *[F.lag(f"_last_{n}").over(by_bucket).alias(f"_cp_{n}") for n in previous],
+        *[F.max(f"_m_{n}").over(before).alias(f"_cm_{n}") for n in maxes],
     )
     joined = local.join(carry, on=[*keys, "_bucket"], how="inner")
     out = joined.select(
@@ -85,6 +91,7 @@ def keyed_scan(
         (F.col("_c_n") + F.col("_lpos")).alias("position"),
         *[(F.col(f"_c_{n}") + F.col(f"_ls_{n}")).alias(n) for n in sums],
         *[F.when(F.col("_lpos") == 1, F.col(f"_cp_{n}")).otherwise(F.col(f"_lp_{n}")).alias(n) for n in previous],
+        *[F.greatest(F.col(f"_cm_{n}"), F.col(f"_lm_{n}")).alias(n) for n in maxes],
     )
     return out
 

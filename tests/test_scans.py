@@ -27,21 +27,24 @@ def skewed(spark):
 def test_keyed_scan_matches_sequential(spark, skewed):
     out = keyed_scan(
         skewed, ["k"], ["ts", "id"], time_bucket("ts", 3600),
-        sums={"run": F.coalesce("v", F.lit(0.0))}, previous={"prev_id": F.col("id")},
+        sums={"run": F.coalesce("v", F.lit(0.0))}, previous={"prev_id": F.col("id")}, maxes={"mx": F.col("v")},
     ).collect()
     pdf = skewed.toPandas().sort_values(["k", "ts", "id"])
     expected = {}
     for k, g in pdf.groupby("k"):
-        run, prev = 0.0, None
+        run, prev, mx = 0.0, None, None
         for pos, r in enumerate(g.itertuples(), 1):
             run += 0.0 if np.isnan(r.v) else r.v
-            expected[r.id] = (pos, run, prev)
+            if not np.isnan(r.v):
+                mx = r.v if mx is None else max(mx, r.v)
+            expected[r.id] = (pos, run, prev, mx)
             prev = r.id
     assert len(out) == len(expected)
     for r in out:
-        pos, run, prev = expected[r["id"]]
+        pos, run, prev, mx = expected[r["id"]]
         assert r["position"] == pos and r["prev_id"] == prev
         assert r["run"] == pytest.approx(run, rel=1e-9, abs=1e-9)
+        assert (r["mx"] is None and mx is None) or r["mx"] == pytest.approx(mx)
 
 
 def test_global_positions_and_tiles(spark, skewed):
