@@ -5,7 +5,6 @@ import math
 from datetime import datetime, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from saleslane.functions.codec import encode_messages, parse_messages
 from saleslane.schema import SALE_COLUMNS, TRANSACTION_COLUMNS

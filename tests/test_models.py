@@ -1,7 +1,6 @@
 """Sketches, mining and the fraud model against brute force or their stated guarantees."""
 
 import itertools
-import json
 import math
 from collections import Counter
 
