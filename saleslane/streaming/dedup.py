@@ -25,6 +25,13 @@ OUTPUT_COLUMNS = ["transactionId", "partition", "offset", "customerId", "currenc
 STATE_SCHEMA = "last_micros long"
 
 
+def _expire_after(state, last_micros: int, horizon_micros: int) -> None:
+    # A timeout may not precede the current watermark (message times can run backwards a little).
+    due = last_micros // 1000 + horizon_micros // 1000
+    watermark = state.getCurrentWatermarkMs()
+    state.setTimeoutTimestamp(max(due, watermark + 1) if watermark is not None and watermark >= 0 else due)
+
+
 def _keep_first_within(horizon_micros: int):
     columns = OUTPUT_COLUMNS + ["revenue_nan"]
 
@@ -41,7 +48,7 @@ def _keep_first_within(horizon_micros: int):
             m = int(pdf["_m"].iloc[0])
             keep_one = last is None or m - last > horizon_micros
             state.update((m,))
-            state.setTimeoutTimestamp(m // 1000 + horizon_micros // 1000)
+            _expire_after(state, m, horizon_micros)
             if keep_one:
                 yield pdf[columns]
             return
@@ -51,7 +58,7 @@ def _keep_first_within(horizon_micros: int):
             keep.append(last is None or m - last > horizon_micros)
             last = m
         state.update((int(last),))
-        state.setTimeoutTimestamp(int(last // 1000 + horizon_micros // 1000))
+        _expire_after(state, int(last), horizon_micros)
         yield pdf[keep][columns]
 
     return step

@@ -121,3 +121,24 @@ def test_land_partitioned_round_trip(spark, sf01, tmp_path):
     schema = T.StructType(list(TRANSACTION_SCHEMA.fields) + [T.StructField("day", T.DateType())])
     folder = spark.read.schema(schema).option("basePath", f"{out}/sales").parquet(f"{out}/sales")
     _same_multiset(folder.select(*TRANSACTION_COLUMNS), batch)
+
+
+def test_dedup_across_batches_matches_batch_rule(spark, sf01, tmp_path):
+    from saleslane.operators.scans import global_positions
+    from saleslane.streaming.dedup import OUTPUT_SCHEMA, dedup_within_horizon
+
+    feed, sink, ckpt = str(tmp_path / "topic"), str(tmp_path / "kept"), str(tmp_path / "ckpt")
+    msgs = messages(spark, sf01)
+    ordered = global_positions(msgs, [F.col("timestamp"), F.col("partition"), F.col("offset")])
+    n = msgs.count()
+    # Four files in message-time order, read one per micro-batch.
+    for k in range(4):
+        part = ordered.where((F.col("position") > n * k // 4) & (F.col("position") <= n * (k + 1) // 4)).drop("position")
+        part.coalesce(1).write.mode("append").parquet(feed)
+    kept = dedup_within_horizon(parse_messages(read_topic_stream(spark, feed, 1), keep=["timestamp", "partition", "offset"]))
+    q = kept.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink)
+    PL.await_done(q)
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 4
+    streamed = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
+    batch = dedup_within_horizon_batch(parsed_with_envelope(msgs))
+    _same_multiset(streamed.select(*batch.columns), batch)
