@@ -24,10 +24,12 @@ def transactions_from_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def field_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and NaN counts for each of the job's twelve columns."""
     return Q.field_null_profile(parse_messages(messages(spark, folder)))
 
 
 def message_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and share per validation outcome."""
     return Q.message_quality_report(parse_messages(messages(spark, folder)))
 
 
@@ -38,10 +40,12 @@ def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages carrying each top-level JSON field name, expected names always listed."""
     return Q.schema_drift_report(messages(spark, folder))
 
 
 def generated_feed_domain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per (field, outcome) against the producer's value domains and run windows."""
     runs = table(spark, folder, "producer_runs").select("window_start", "window_end")
     # The run table is configuration-sized; its windows are checked inline in the scan.
     windows = [(r["window_start"], r["window_end"]) for r in runs.limit(10_001).collect()]
@@ -51,79 +55,98 @@ def generated_feed_domain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales more than eight days older than their message, or dated after it."""
     return Q.late_sales_report(parsed_with_envelope(messages(spark, folder)))
 
 
 def arrival_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact percentiles of message time minus sale time per currency."""
     return Q.arrival_lag_percentiles(parsed_with_envelope(messages(spark, folder)))
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct buyers per (UTC day, currency)."""
     return SK.approx_distinct_customers(parse_messages(messages(spark, folder)))
 
 
 def heavy_hitter_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding more than 1% of messages, from mergeable bounded summaries."""
     return SK.heavy_hitter_customers(parse_messages(messages(spark, folder)))
 
 
 def drop_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The first of each group of byte-equal messages, with the group size."""
     return drop_redelivered(messages(spark, folder))
 
 
 def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and offset range per topic partition."""
     return DL.delivery_summary(messages(spark, folder))
 
 
 def delivery_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact acknowledgement latency percentiles per (partition, hour)."""
     return DL.delivery_latency_percentiles(messages(spark, folder), table(spark, folder, "delivery_reports"))
 
 
 def reconcile_delivery_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Unacknowledged messages, acknowledgements without a message, failed sends."""
     return DL.reconcile_delivery_reports(messages(spark, folder), table(spark, folder, "delivery_reports"))
 
 
 def failed_sends_by_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed sends and distinct keys per (error text, UTC hour)."""
     return DL.failed_sends_by_error(table(spark, folder, "delivery_reports"))
 
 
 def partition_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Holes in each partition's offset sequence."""
     return DL.partition_offset_gaps(messages(spark, folder))
 
 
 def producer_run_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages, active minutes and peak minute per producer run."""
     return DL.producer_run_throughput(messages(spark, folder), table(spark, folder, "producer_runs"))
 
 
 def store_landing_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds from message to document insert per UTC hour."""
     return DL.store_landing_lag(current_transactions(messages(spark, folder), []), documents(spark, folder))
 
 
 def latest_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recent snapshot of each username."""
     return PR.latest_customer_profile(table(spark, folder, "customer_profiles"))
 
 
 def customer_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validity intervals per username, one per distinct successive version."""
     return PR.customer_profile_history(table(spark, folder, "customer_profiles"))
 
 
 def profile_as_of_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current sale with the profile version valid at its sale time."""
     profiles = table(spark, folder, "customer_profiles")
     return PR.profile_as_of_sale(current_transactions(messages(spark, folder), ["customerId", "transactionDate", "revenue", "currency"]), profiles)
 
 
 def buyers_without_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers whose id matches no username exactly."""
     return PR.buyers_without_profile(current_transactions(messages(spark, folder), ["customerId"]), table(spark, folder, "customer_profiles"))
 
 
 def dispute_rate_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Disputed and fraud sales and dispute rate per (payment method, currency)."""
     return DS.dispute_rate_by_payment_method(current_transactions(messages(spark, folder), ["paymentMethod", "currency"]), table(spark, folder, "disputes"))
 
 
 def disputed_amount_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Claimed amounts and outcomes per normalised dispute reason."""
     return DS.disputed_amount_by_reason(table(spark, folder, "disputes"))
 
 
 def dispute_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from sale to dispute per normalised reason."""
     return DS.dispute_latency(current_transactions(messages(spark, folder), ["transactionDate"]), table(spark, folder, "disputes"))
 
 
@@ -135,22 +158,27 @@ def read_landed_collection(spark: SparkSession, folder: str, view: str = "landed
 
 
 def store_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions stored more than once in the collection."""
     return ST.store_duplicate_documents(documents(spark, folder))
 
 
 def reconcile_topic_with_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transactionId found in the topic, the store or both."""
     return ST.reconcile_topic_with_store(current_transactions(messages(spark, folder), []), documents(spark, folder))
 
 
 def store_topic_field_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields whose stored value differs from the topic's current value."""
     return ST.store_topic_field_mismatch(current_transactions(messages(spark, folder)), documents(spark, folder))
 
 
 def wire_timestamp_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale times rendered as producer wire text, with a read-back check."""
     return ST.wire_timestamp_text(documents(spark, folder))
 
 
 def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The collection's twelve columns, values as stored."""
     return landed_transactions(documents(spark, folder)).select(*TRANSACTION_COLUMNS)
 
 

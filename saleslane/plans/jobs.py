@@ -47,6 +47,7 @@ def stream_transactions_to_store(spark: SparkSession, folder: str, out: str | No
 
 
 def write_collection(merged: DataFrame, out: str) -> DataFrame:
+    """Write a merged collection and read it back in the twelve-column schema."""
     merged.write.mode("overwrite").parquet(out)
     return merged.sparkSession.read.schema(TRANSACTION_SCHEMA).parquet(out)
 
@@ -258,10 +259,12 @@ def _folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def current_with_envelope(spark: SparkSession, folder: str) -> DataFrame:
+    """Current transactions with message timestamp, partition and offset."""
     return current_transactions(messages(spark, folder))
 
 
 def parsed_with_message_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The job's rows with message timestamp, partition and offset."""
     return parsed_with_envelope(messages(spark, folder))
 
 
