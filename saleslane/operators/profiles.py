@@ -75,15 +75,16 @@ def profile_as_of_sale(current: DataFrame, profiles: DataFrame) -> DataFrame:
     in_interval = (hist.valid_from <= ts) & (hist.valid_to.isNull() | (ts < hist.valid_to))
     before_first = hist._first & (ts < hist.valid_from)
     sales = current.select("transactionId", "customerId", "transactionDate", "revenue", "currency")
-    joined = sales.join(
-        hist,
-        (sales.customerId == hist.username) & ts.isNotNull() & (in_interval | before_first),
-        "left",
-    )
-    return joined.select(
-        "transactionId", "customerId", "transactionDate", "revenue", "currency", "sex", "birthdate",
-        F.col("valid_from").alias("profile_from"),
+    # Sales without buyer or time cannot match; they skip the shuffle instead of piling into one partition.
+    matchable = F.col("customerId").isNotNull() & F.col("transactionDate").isNotNull()
+    keyed = sales.where(matchable)
+    joined = keyed.join(hist, (keyed.customerId == hist.username) & (in_interval | before_first), "left")
+    profile = ["sex", "birthdate", F.col("valid_from").alias("profile_from")]
+    unmatched = sales.where(~matchable).select(
+        *sales.columns, F.lit(None).cast("string").alias("sex"), F.lit(None).cast("date").alias("birthdate"),
+        F.lit(None).cast("timestamp").alias("profile_from"),
     )
+    return joined.select(*sales.columns, *profile).unionByName(unmatched)
 
 
 def age_band(age) -> F.Column:
@@ -109,7 +110,11 @@ def revenue_by_age_band(current: DataFrame, latest: DataFrame) -> DataFrame:
     """Sales, buyers and revenue per (age band on the sale date, currency)."""
     sales = current.where(is_listed_currency()).select("customerId", "currency", "transactionDate", "revenue")
     prof = latest.select(F.col("username"), "birthdate")
-    joined = sales.join(prof, sales.customerId == prof.username, "left")
+    # Sales without a buyer cannot match a profile; they skip the join's shuffle.
+    keyed = sales.where(F.col("customerId").isNotNull())
+    joined = keyed.join(prof, keyed.customerId == prof.username, "left").drop("username").unionByName(
+        sales.where(F.col("customerId").isNull()).withColumn("birthdate", F.lit(None).cast("date"))
+    )
     age = whole_years(F.col("birthdate"), utc_day("transactionDate"))
     return joined.groupBy(age_band(age).alias("band"), "currency").agg(
         F.count(F.lit(1)).alias("sales"), F.count_distinct("customerId").alias("customers"), revenue_sum().alias("revenue")

@@ -25,9 +25,11 @@ def merge_into_collection(stored: DataFrame, source: DataFrame) -> DataFrame:
     """
     src = as_stored(source.where(F.col("transactionId").isNotNull()))
     ids = src.select("transactionId")
-    # An anti-join never matches a null key, so documents without an id stay.
-    kept = stored.join(ids, "transactionId", "left_anti").select(*TRANSACTION_COLUMNS)
-    return kept.unionByName(src)
+    # Documents without an id are kept as they are and skip the join's shuffle.
+    keyed = stored.where(F.col("transactionId").isNotNull())
+    kept = keyed.join(ids, "transactionId", "left_anti").select(*TRANSACTION_COLUMNS)
+    no_id = stored.where(F.col("transactionId").isNull()).select(*TRANSACTION_COLUMNS)
+    return kept.unionByName(no_id).unionByName(src)
 
 
 def store_duplicate_documents(documents: DataFrame) -> DataFrame:
