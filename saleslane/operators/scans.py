@@ -127,7 +127,7 @@ def global_positions(
     row per range, a proven bound) give each range its starting offset.
     ``order`` must be total (end it with a unique column) for a stable result.
     ``sums`` maps output names to numeric input columns (nulls count as 0).
-    With ``reuse_input`` the input is first checkpointed (see ``materialize``).
+    With ``reuse_input`` the input is first staged as Parquet (see ``materialize``).
     """
     sums = sums or {}
     if reuse_input:
