@@ -23,9 +23,14 @@ VERSION = "store_version"
 
 def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
     """Latest complete version of a keyed store table (empty if none yet)."""
+    from pyspark.errors import AnalysisException
+
     try:
         all_versions = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as err:
+        # Before the first batch the store folder does not exist yet.
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
         return spark.createDataFrame([], schema)
     latest = all_versions.agg(F.max(VERSION)).first()[0]
     if latest is None:
