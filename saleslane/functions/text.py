@@ -14,8 +14,9 @@ from pyspark.sql.functions import pandas_udf
 def normalised_reason(c: Column | str) -> Column:
     """Dispute reason: surrounding white space trimmed, lower case, inner blanks as underscores."""
     col = F.col(c) if isinstance(c, str) else c
-    trimmed = F.regexp_replace(col, r"^\s+|\s+$", "")
-    return F.regexp_replace(F.lower(trimmed), r"\s", "_")
+    # (?U) makes \s match Unicode white space, not only ASCII.
+    trimmed = F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(F.lower(trimmed), r"(?U)\s", "_")
 
 
 @pandas_udf(T.StringType())

@@ -99,7 +99,8 @@ def domain_outcomes(parsed: DataFrame, run_windows: list[tuple]) -> DataFrame:
     q = F.col("productQuantity")
     checks["productQuantity"] = (q >= 1) & (q <= 10)
     cid = F.col("customerId")
-    checks["customerId"] = (F.length(cid) > 0) & (cid == F.regexp_replace(cid, r"^\s+|\s+$", ""))
+    # (?U): surrounding Unicode white space counts too.
+    checks["customerId"] = (F.length(cid) > 0) & (cid == F.regexp_replace(cid, r"(?U)^\s+|\s+$", ""))
     ts = F.col("transactionDate")
     inside = F.lit(False)
     for start, end in run_windows:
