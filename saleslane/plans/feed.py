@@ -186,4 +186,4 @@ def hourly_revenue_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly streaming totals computed as one batch, for backfills and checks."""
     from saleslane.streaming.upserts import hourly_revenue
 
-    return hourly_revenue(parsed_with_envelope(messages(spark, folder)))
+    return hourly_revenue(parsed_with_envelope(messages(spark, folder))).drop("last_message")

@@ -171,11 +171,16 @@ def running_totals_upsert_stream(spark: SparkSession, folder: str, out: str | No
 
 
 def hourly_revenue_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Streaming revenue per hour of sale time and currency, kept in a store table."""
+    """Streaming revenue per hour of sale time and currency, kept in a store table.
+
+    The store holds the current totals of every window; each window is also
+    appended once to ``closed`` when no later message can change it.
+    """
     base = _out(spark, "hourly_revenue", out)
     agg = U.hourly_revenue(_parsed_stream(spark, folder))
-    PL.await_done(U.start_upsert_stream(agg, ["window_start", "currency"], f"{base}/store", f"{base}/checkpoint"))
-    return U.read_store(spark, f"{base}/store", agg.schema)
+    after = U.emit_closed_windows(f"{base}/closed")
+    PL.await_done(U.start_upsert_stream(agg, ["window_start", "currency"], f"{base}/store", f"{base}/checkpoint", after=after))
+    return U.read_store(spark, f"{base}/store", agg.schema).drop("last_message")
 
 
 def stream_dedup_within_watermark(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -21,16 +21,22 @@ from saleslane.functions.timecols import MICROS_PER_DAY
 VERSION = "store_version"
 
 
-def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Latest complete version of a keyed store table (empty if none yet)."""
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None before anything was written there."""
     from pyspark.errors import AnalysisException
 
     try:
-        all_versions = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as err:
-        # Before the first batch the store folder does not exist yet.
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
+        return None
+
+
+def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Latest complete version of a keyed store table (empty if none yet)."""
+    all_versions = _read_or_none(spark, path)
+    if all_versions is None:
         return spark.createDataFrame([], schema)
     latest = all_versions.agg(F.max(VERSION)).first()[0]
     if latest is None:
@@ -42,8 +48,11 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Colum
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
-def upsert_batches(path: str, keys: list[str]):
-    """``foreachBatch`` function replacing the rows of touched keys in the store at ``path``."""
+def upsert_batches(path: str, keys: list[str], after=None):
+    """``foreachBatch`` function replacing the rows of touched keys in the store at ``path``.
+
+    ``after(spark, path, schema, batch_id)`` runs once the new version is written.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -55,10 +64,38 @@ def upsert_batches(path: str, keys: list[str]):
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(VERSION).parquet(path)
         )
+        if after is not None:
+            after(spark, path, batch.schema, batch_id)
 
     return apply
 
 
+def emit_closed_windows(closed_path: str, horizon_days: int = 8, slack: str = "1 hour"):
+    """``after`` hook appending each hourly window once, when it can no longer change.
+
+    A sale counts only if it is at most ``horizon_days`` older than its
+    message, so once messages have reached window_end + horizon (plus
+    ``slack`` for clocks running backwards) no later message can add to the
+    window.  The latest message time is the largest ``last_message`` in the
+    store.  Windows already in ``closed_path`` are not appended again, so a
+    re-run batch emits nothing twice.
+    """
+
+    def after(spark: SparkSession, path: str, schema, batch_id: int) -> None:
+        store = read_store(spark, path, schema)
+        latest = store.agg(F.max("last_message")).first()[0]
+        if latest is None:
+            return
+        cutoff = F.lit(latest) - F.expr(f"INTERVAL {horizon_days} DAYS") - F.expr(f"INTERVAL {slack}")
+        final = store.where(F.col("window_end") <= cutoff).drop("last_message")
+        done = _read_or_none(spark, closed_path)
+        if done is not None:
+            final = final.join(done.select("window_start", "currency"), _null_safe_keys(final, done, ["window_start", "currency"]), "left_anti")
+        final.withColumn("closed_in_batch", F.lit(int(batch_id))).write.mode("append").parquet(closed_path)
+
+    return after
+
+
 def running_totals(parsed: DataFrame) -> DataFrame:
     """Sales and revenue per (category, currency), every message counted."""
     return parsed.groupBy("productCategory", "currency").agg(
@@ -80,16 +117,21 @@ def hourly_revenue(parsed: DataFrame, horizon_days: int = 8) -> DataFrame:
         & (F.unix_micros("transactionDate") >= F.unix_micros("timestamp") - F.lit(horizon_days * MICROS_PER_DAY))
     )
     agg = fresh.groupBy(F.window("transactionDate", "1 hour").alias("w"), "currency").agg(
-        F.count(F.lit(1)).alias("sales"), F.coalesce(F.sum(finite_or_null("revenue")), F.lit(0.0)).alias("revenue")
+        F.count(F.lit(1)).alias("sales"),
+        F.coalesce(F.sum(finite_or_null("revenue")), F.lit(0.0)).alias("revenue"),
+        F.max("timestamp").alias("last_message"),
+    )
+    return agg.select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "currency", "sales", "revenue",
+        "last_message",
     )
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "currency", "sales", "revenue")
 
 
 def start_upsert_stream(aggregated: DataFrame, keys: list[str], store_path: str, checkpoint: str,
-                        trigger: str | None = "availableNow") -> StreamingQuery:
+                        trigger: str | None = "availableNow", after=None) -> StreamingQuery:
     """Run an update-mode aggregate, upserting changed groups into ``store_path`` each batch."""
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        upsert_batches(store_path, keys)
+        upsert_batches(store_path, keys, after)
     )
     if trigger == "availableNow":
         writer = writer.trigger(availableNow=True)

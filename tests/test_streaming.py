@@ -142,3 +142,26 @@ def test_dedup_across_batches_matches_batch_rule(spark, sf01, tmp_path):
     streamed = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
     batch = dedup_within_horizon_batch(parsed_with_envelope(msgs))
     _same_multiset(streamed.select(*batch.columns), batch)
+
+
+def test_hourly_closed_windows_are_final_and_emitted_once(spark, sf001, tmp_path):
+    from saleslane.streaming.upserts import emit_closed_windows, read_store, start_upsert_stream
+
+    from saleslane.operators.scans import global_positions
+
+    feed, store, closed, ckpt = (str(tmp_path / n) for n in ("topic", "store", "closed", "ckpt"))
+    msgs = messages(spark, sf001)
+    ordered = global_positions(msgs, [F.col("timestamp"), F.col("partition"), F.col("offset")])
+    n = msgs.count()
+    # Two slices in message-time order, as the topic delivers them.
+    for part in (ordered.where(F.col("position") <= n // 2), ordered.where(F.col("position") > n // 2)):
+        part.drop("position").write.mode("append").parquet(feed)
+        agg = hourly_revenue(parse_messages(read_topic_stream(spark, feed, 1), keep=["timestamp", "partition", "offset"]))
+        PL.await_done(start_upsert_stream(agg, ["window_start", "currency"], store, ckpt, after=emit_closed_windows(closed)))
+    final = read_store(spark, store, agg.schema).drop("last_message")
+    emitted = spark.read.parquet(closed)
+    assert emitted.count() > 0
+    assert emitted.groupBy("window_start", "currency").count().where("count > 1").count() == 0
+    # Every emitted window already carries its final totals.
+    cols = ["window_start", "window_end", "currency", "sales"]
+    assert emitted.select(*cols).exceptAll(final.select(*cols)).count() == 0
