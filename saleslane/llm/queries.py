@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslane.llm import lines, quality
+from saleslane.llm import lines, nearcopies, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge_documents(_table(spark, folder, "documents"))
     measures = [f"measures.{m}" for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return judged.select("doc_id", *measures, "base_failed", "kept", "source", "host_rate")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies of every document (four-word shingles, 80% of the union shared) and which one stays."""
+    return nearcopies.near_copies(_table(spark, folder, "documents"), nearcopies.NearCopyRules(shingle_words=4))
