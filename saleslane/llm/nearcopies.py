@@ -241,7 +241,8 @@ def near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> Data
     pairs = centres.select(F.col("doc_id").alias("a"), F.explode(F.array_distinct(F.array("near", "other"))).alias("b"))
     links = staged(_confirmed(pairs.where("a != b"), sets, rules.min_percent), "links")
     mixed = staged(_mixed_buckets(members, connected_components(links)), "mixed-buckets")
-    groups = connected_components(links.union(_links_between_groups(mixed, sets, rules.min_percent)))
+    more = staged(_links_between_groups(mixed, sets, rules.min_percent), "links")
+    groups = connected_components(links.union(more))
 
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id")).otherwise(F.col("doc_id"))
     return (
@@ -251,3 +252,9 @@ def near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> Data
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def drop_near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:
+    """``docs`` without the documents that another one of their group stands for, columns unchanged."""
+    copies = near_copies(docs, rules).where("not kept").select("doc_id").distinct()
+    return docs.join(staged(copies, "near-copies"), "doc_id", "left_anti").select(*docs.columns)
