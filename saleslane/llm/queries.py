@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslane.llm import licences, lines, nearcopies, packing, quality, surrogates, webtext, wordbpe
+from saleslane.llm import licences, lines, nearcopies, packing, quality, search, surrogates, webtext, wordbpe
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,3 +74,8 @@ def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFra
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document states."""
     return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best BM25 matches in the whole corpus for every twentieth document."""
+    return search.search_documents(_table(spark, folder, "documents"), F.col("doc_id") % 20 == 0)
