@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saleslane.schema import SALE_COLUMNS, SALE_SCHEMA, TRANSACTION_COLUMNS, WIRE_TIME_FORMAT
+from saleslane.schema import SALE_COLUMNS, SALE_SCHEMA, TRANSACTION_COLUMNS
 
 PARSED = "sale"
 
@@ -67,7 +67,7 @@ def wire_time(ts: Column | str) -> Column:
     """Sale time as producer wire text: UTC wall time with six fractional digits, no offset."""
     from saleslane.functions.timecols import utc_wall_text
 
-    return utc_wall_text(ts, WIRE_TIME_FORMAT)
+    return utc_wall_text(ts)
 
 
 def encode_messages(df: DataFrame, key: str = "transactionId") -> DataFrame:

@@ -54,13 +54,29 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
 
 
-def utc_wall_text(ts: Column | str, pattern: str) -> Column:
-    """Format a timestamp as UTC wall time, whatever the session zone is."""
-    ntz = F.convert_timezone(None, F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-    return F.date_format(ntz, pattern)
+def utc_wall_text(ts: Column | str) -> Column:
+    """A timestamp as UTC wall time with microseconds, ``2024-07-01T12:30:00.000000``.
+
+    Built from the microseconds since the epoch: formatting would go through
+    local time, which skips an hour in spring and repeats one in autumn.
+    """
+    micros = F.unix_micros(_col(ts))
+    rest = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    day = F.date_from_unix_date(floor_div(micros, MICROS_PER_DAY).cast("int"))
+    text = F.format_string(
+        "%sT%02d:%02d:%02d.%06d",
+        day.cast("string"),
+        floor_div(rest, MICROS_PER_HOUR),
+        floor_div(rest, MICROS_PER_MINUTE) % 60,
+        floor_div(rest, MICROS_PER_SECOND) % 60,
+        rest % MICROS_PER_SECOND,
+    )
+    return F.when(micros.isNotNull(), text)
 
 
 def parse_utc_wall_text(text: Column | str, pattern: str) -> Column:
-    """Parse wall-time text as a UTC instant, whatever the session zone is."""
-    ntz = F.to_timestamp_ntz(_col(text), F.lit(pattern))
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    """Parse wall-time text as a UTC instant, by its distance from the epoch."""
+    since = F.to_timestamp_ntz(_col(text), F.lit(pattern)) - F.expr("make_timestamp_ntz(1970, 1, 1, 0, 0, 0)")
+    part = lambda field: F.extract(F.lit(field), since)
+    minutes = (part("DAY").cast("long") * 24 + part("HOUR")) * 60 + part("MINUTE")
+    return F.timestamp_micros(minutes * MICROS_PER_MINUTE + (part("SECOND") * MICROS_PER_SECOND).cast("long"))

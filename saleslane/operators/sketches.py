@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,10 +73,8 @@ def heavy_hitter_customers(parsed: DataFrame, share: float = 0.01, error: float
     schema = T.StructType([T.StructField("customerId", T.StringType()), T.StructField("n", T.LongType())])
     summaries = parsed.select("customerId").mapInPandas(_misra_gries(capacity), schema)
     merged = summaries.groupBy("customerId").agg(F.sum("n").alias("n"))
-    # The merged table holds at most capacity rows per task, so one window over it is cheap.
-    total = F.sum(F.when(F.col("customerId").isNull(), F.col("n"))).over(Window.partitionBy())
-    with_total = merged.select("customerId", "n", total.alias("_total"))
-    hits = with_total.where(F.col("customerId").isNotNull() & (F.col("n") >= F.lit(share - error) * F.col("_total")))
+    total = parsed.agg(F.count(F.lit(1))).scalar()
+    hits = merged.where(F.col("customerId").isNotNull() & (F.col("n") >= F.lit(share - error) * total))
     return hits.select("customerId", F.col("n").alias("est_messages"))
 
 

@@ -10,6 +10,7 @@ checkpoint on an old output folder is skipped by the sink's batch log.
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,11 +72,14 @@ def land_partitioned_by_day(source: DataFrame, sink_path: str, checkpoint: str,
     """Append parsed sales to files partitioned by UTC sale day and currency.
 
     Rows with a null day or currency go to Spark's default (null) partition.
+    The folders are named by ``currency_key``, a copy: a folder name cannot
+    tell an empty currency from a null one, so ``currency`` stays in the files.
     """
-    rows = transactions_stream(source).select(*TRANSACTION_COLUMNS).withColumn("day", utc_day("transactionDate"))
+    rows = transactions_stream(source).select(*TRANSACTION_COLUMNS, F.col("currency").alias("currency_key"))
+    rows = rows.withColumn("day", utc_day("transactionDate"))
     writer = (
         rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-        .partitionBy("day", "currency")
+        .partitionBy("day", "currency_key")
     )
     return _trigger(writer, trigger).start(sink_path)
 

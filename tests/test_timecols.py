@@ -5,8 +5,17 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from saleslane.functions.timecols import seconds_between, truncate_to_millis, utc_day, utc_hour, utc_week_start
+from saleslane.functions.codec import wire_time
+from saleslane.functions.timecols import (
+    parse_utc_wall_text,
+    seconds_between,
+    truncate_to_millis,
+    utc_day,
+    utc_hour,
+    utc_week_start,
+)
 from saleslane.operators.scans import bounded_broadcast
+from saleslane.schema import WIRE_TIME_FORMAT
 from saleslane.sources.topic import spread
 
 CASES = [
@@ -60,3 +69,19 @@ def test_bounded_broadcast_checks_size(spark):
     small = spark.range(5)
     assert "broadcast" in _plan(bounded_broadcast(small, 10))
     assert "broadcast" not in _plan(bounded_broadcast(small, 3))
+
+
+def test_wire_text_survives_the_changes_of_daylight_saving(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # Both sides of the repeated autumn hour, and hours around the skipped one in spring.
+        micros = [1730611800123456, 1730615400123456, 1710054000000001, 1710057600000000, -5]
+        times = spark.createDataFrame([(m,) for m in [*micros, None]], "m long").select("m", F.timestamp_micros("m").alias("ts"))
+        text = times.select("m", wire_time("ts").alias("text"))
+        back = text.select("m", "text", F.unix_micros(parse_utc_wall_text("text", WIRE_TIME_FORMAT)).alias("back"))
+        rows = back.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert all(r.m == r.back for r in rows)
+    assert [r.text for r in rows[:2]] == ["2024-11-03T05:30:00.123456", "2024-11-03T06:30:00.123456"]
