@@ -16,8 +16,8 @@ from saleslane.functions.timecols import seconds_between, utc_week_start
 from saleslane.operators.scans import global_positions, keyed_scan, materialize, ntile_of, time_bucket
 
 # Width of the sale-time ranges a customer's purchases are cut into for ordered scans:
-# a buyer holding a third of all sales still spreads over one task per minute of sales.
-SCAN_BUCKET_SECONDS = 60
+# a buyer holding a third of all sales still spreads over one task per hour of sales.
+SCAN_BUCKET_SECONDS = 3600
 
 
 def customer_summary(current: DataFrame) -> DataFrame:

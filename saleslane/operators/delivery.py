@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saleslane.functions.timecols import seconds_between, utc_hour
-from saleslane.operators.scans import bounded_broadcast, exact_percentiles, keyed_scan
+from saleslane.functions.timecols import MICROS_PER_HOUR, floor_div, seconds_between, utc_hour
+from saleslane.operators.scans import exact_percentiles, keyed_scan
 
-# Producer runs form a small configuration table; joins broadcast it only up to this many rows.
-MAX_BROADCAST_RUNS = 100_000
 # Offsets are scanned in ranges of this many offsets per (topic, partition).
 OFFSET_BUCKET = 1_000_000
 
@@ -83,12 +81,16 @@ def partition_offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> D
 
 
 def producer_run_throughput(messages: DataFrame, runs: DataFrame) -> DataFrame:
-    """Messages, active minutes and peak minute per producer run, against the configured rate."""
+    """Messages, active minutes and peak minute per producer run, against the configured rate.
+
+    Each run is listed once per clock hour it touches, so messages join on their hour.
+    """
     end = F.coalesce(F.col("stopped_at"), F.timestamp_micros(F.unix_micros("started_at") + F.col("run_seconds").cast("long") * 1_000_000))
     r = runs.select("run_id", "started_at", end.alias("_end"), "rows_per_second")
-    small = bounded_broadcast(r, MAX_BROADCAST_RUNS)
-    m = messages.select("timestamp")
-    inside = m.join(small, (m.timestamp >= small.started_at) & (m.timestamp < small._end), "inner")
+    hour = lambda c: floor_div(F.unix_micros(c), MICROS_PER_HOUR)
+    by_hour = r.where("started_at < _end").withColumn("hour", F.explode(F.sequence(hour("started_at"), hour("_end"))))
+    m = messages.select("timestamp", hour("timestamp").alias("hour"))
+    inside = m.join(by_hour, "hour").where("timestamp >= started_at and timestamp < _end")
     minute = F.floor(seconds_between(F.col("timestamp"), F.col("started_at")) / 60).cast("long")
     per_minute = inside.groupBy("run_id", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
     per_run = per_minute.groupBy("run_id").agg(

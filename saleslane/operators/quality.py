@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslane.functions.codec import payload_text
-from saleslane.functions.timecols import MICROS_PER_DAY, seconds_between
-from saleslane.operators.scans import exact_percentiles
+from saleslane.functions.timecols import MICROS_PER_DAY, floor_div, seconds_between
+from saleslane.operators.scans import disjoint_pieces, exact_percentiles
 from saleslane.schema import DOMAINS, PRICE_MAX, PRICE_MIN, QUANTITY_MAX, QUANTITY_MIN, SALE_COLUMNS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
 # Lower-case UUID version 4 text.
@@ -84,11 +84,12 @@ def schema_drift_report(messages: DataFrame) -> DataFrame:
     )
 
 
-def domain_outcomes(parsed: DataFrame, run_windows: list[tuple]) -> DataFrame:
+def domain_outcomes(parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per (field, outcome) row counts against the producer's domains.
 
-    ``run_windows`` lists the (window_start, window_end) pairs of producer runs;
-    it is a small configuration list checked inline in the scan.
+    A sale time is in its domain when it lies in the window (``window_start``
+    to ``window_end``) of one of the ``runs``.  Outcomes are counted first, so
+    only distinct sale times join the windows.
     """
     checks: dict[str, Column] = {}
     checks["transactionId"] = F.col("transactionId").rlike(UUID_V4)
@@ -101,24 +102,26 @@ def domain_outcomes(parsed: DataFrame, run_windows: list[tuple]) -> DataFrame:
     cid = F.col("customerId")
     # (?U): surrounding Unicode white space counts too.
     checks["customerId"] = (F.length(cid) > 0) & (cid == F.regexp_replace(cid, r"(?U)^\s+|\s+$", ""))
-    ts = F.col("transactionDate")
-    inside = F.lit(False)
-    for start, end in run_windows:
-        inside = inside | ((ts >= F.lit(start)) & (ts <= F.lit(end)))
-    checks["transactionDate"] = inside
+    checks["transactionDate"] = F.lit(False)  # until a window is found below
     outcomes = F.array(
         *[
             F.struct(
                 F.lit(f).alias("field"),
                 F.when(F.col(f).isNull(), "null").when(checks[f], "ok").otherwise("out_of_domain").alias("outcome"),
+                (F.unix_micros(f) if f == "transactionDate" else F.lit(None).cast("long")).alias("at"),
             )
             for f in SALE_COLUMNS
         ]
     )
-    exploded = parsed.select(F.explode(outcomes).alias("o"))
-    return exploded.groupBy(F.col("o.field").alias("field"), F.col("o.outcome").alias("outcome")).agg(
-        F.count(F.lit(1)).alias("rows")
+    counted = parsed.select(F.explode(outcomes).alias("o")).select("o.*").groupBy("field", "outcome", "at").agg(F.count(F.lit(1)).alias("n"))
+    windows = disjoint_pieces(runs, "window_start", "window_end", MICROS_PER_DAY)
+    found = counted.withColumn("slot", floor_div(F.col("at"), MICROS_PER_DAY)).join(
+        windows.withColumnRenamed("slot", "day"),
+        (F.col("slot") == F.col("day")) & F.col("at").between(F.col("piece_start"), F.col("piece_end")),
+        "left",
     )
+    outcome = F.when(F.col("piece_start").isNotNull(), "ok").otherwise(F.col("outcome"))
+    return found.groupBy("field", outcome.alias("outcome")).agg(F.sum("n").alias("rows"))
 
 
 def late_sales_report(parsed: DataFrame, horizon_days: int = 8) -> DataFrame:

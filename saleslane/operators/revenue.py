@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saleslane.functions.measures import finite_or_null, is_listed_currency, quantity_sum, revenue_mean, revenue_sum
-from saleslane.functions.timecols import MICROS_PER_HOUR, utc_day, utc_hour
+from saleslane.functions.timecols import MICROS_PER_HOUR, floor_div, utc_day, utc_hour
 
 
 def revenue_by_currency(current: DataFrame) -> DataFrame:
@@ -208,15 +208,24 @@ def sliding_revenue_windows(current: DataFrame, width_hours: int = 24) -> DataFr
 
 
 def hourly_revenue_outliers(current: DataFrame, history_hours: int = 24, threshold: float = 3.0) -> DataFrame:
-    """Hours whose revenue lies more than ``threshold`` population deviations from the previous day's hours."""
+    """Hours whose revenue lies more than ``threshold`` population deviations from the previous day's hours.
+
+    Hours without sales count as zero.  Only those within ``history_hours`` of
+    an hour with sales are listed: any other has a history without deviation.
+    """
     listed = current.where(is_listed_currency() & F.col("transactionDate").isNotNull())
     hourly = listed.groupBy(utc_hour("transactionDate").alias("hour"), "currency").agg(revenue_sum().alias("revenue"))
-    span = hourly.groupBy("currency").agg(F.min("hour").alias("h0"), F.max("hour").alias("h1"))
-    calendar = span.select("currency", F.explode(F.sequence("h0", "h1", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    filled = calendar.join(hourly, ["currency", "hour"], "left").select(
-        "hour", "currency", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
+    hourly = hourly.select("currency", "revenue", floor_div(F.unix_micros("hour"), MICROS_PER_HOUR).alias("number"))
+    span = hourly.groupBy("currency").agg(F.min("number").alias("h0"), F.max("number").alias("h1"))
+    near = hourly.select("*", F.explode(F.sequence(F.lit(-history_hours), F.lit(history_hours))).alias("k"))
+    filled = (
+        near.groupBy("currency", (F.col("number") + F.col("k")).alias("number"))
+        .agg(F.sum(F.when(F.col("k") == 0, F.col("revenue")).otherwise(0.0)).alias("revenue"))
+        .join(span, "currency")
+        .where(F.col("number").between(F.col("h0"), F.col("h1")))
+        .select(F.timestamp_micros(F.col("number") * MICROS_PER_HOUR).alias("hour"), "number", "currency", "revenue")
     )
-    w = Window.partitionBy("currency").orderBy("hour").rowsBetween(-history_hours, -1)
+    w = Window.partitionBy("currency").orderBy("number").rangeBetween(-history_hours, -1)
     stats = filled.select(
         "hour",
         "currency",

@@ -18,13 +18,24 @@ from pyspark.sql import types as T
 from saleslane.functions.timecols import floor_div
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be at most ``max_rows``.
+def disjoint_pieces(ranges: DataFrame, start: str, end: str, width_micros: int) -> DataFrame:
+    """The union of closed time ranges as disjoint pieces: ``slot``, ``piece_start``, ``piece_end`` (microseconds).
 
-    The count is one small job on a configuration-sized table; a larger side is
-    returned unhinted and joins by shuffle.
+    Ranges are cut at multiples of ``width_micros`` and merged within each
+    slot, so a time joins on its slot number and lies in one piece at most.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    first, last = F.unix_micros(start), F.unix_micros(end)
+    cut = ranges.where(F.col(start) <= F.col(end)).select(
+        first.alias("_a"), last.alias("_b"), F.explode(F.sequence(floor_div(first, width_micros), floor_div(last, width_micros))).alias("slot")
+    )
+    cut = cut.select(
+        "slot", F.greatest("_a", F.col("slot") * width_micros).alias("_a"), F.least("_b", (F.col("slot") + 1) * width_micros - 1).alias("_b")
+    ).distinct()
+    in_order = Window.partitionBy("slot").orderBy("_a", "_b")
+    reached = F.max("_b").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = cut.select("*", F.coalesce((F.col("_a") > reached).cast("int"), F.lit(1)).alias("_new"))
+    numbered = marked.select("*", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_piece"))
+    return numbered.groupBy("slot", "_piece").agg(F.min("_a").alias("piece_start"), F.max("_b").alias("piece_end")).drop("_piece")
 
 
 def time_bucket(ts: Column | str, bucket_seconds: int) -> Column:
@@ -156,9 +167,9 @@ def global_positions(
                 pdf[f"_ls_{k}"] = cum
             yield pdf
 
-    local = ranged.mapInPandas(scan, schema)
-    # Range totals come from the scanned rows themselves, so both sides share one
-    # range exchange (re-planning the sort separately could sample other bounds).
+    # Written once: rows and range totals must come from the same ranges, and a
+    # second run of the sort could sample other bounds.
+    local = materialize(ranged.mapInPandas(scan, schema))
     totals = local.groupBy("_pid").agg(
         F.max("_lpos").alias("_n"), *[F.max_by(f"_ls_{k}", "_lpos").alias(f"_t_{k}") for k in sums]
     )
@@ -206,8 +217,10 @@ def exact_percentiles(
     position are looked up.  Null values are skipped; the caller drops NaN.
     Returns ``groups``, ``rows`` and one column per ``probs`` entry.
     """
-    vals = materialize(df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x")))
-    ranked = global_positions(vals, [*groups, "_x"], num_partitions=num_partitions, reuse_input=False)
+    # The row number splits a value that many rows share over several ranges.
+    vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x"))
+    vals = materialize(vals.withColumn("_row", F.monotonically_increasing_id()))
+    ranked = global_positions(vals, [*groups, "_x", "_row"], num_partitions=num_partitions, reuse_input=False)
     # Group sizes and first positions come from a table with one row per group,
     # ordered exactly like the range sort (ascending, nulls first).
     counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("rows"))

@@ -35,10 +35,12 @@ def current_versions(parsed: DataFrame, columns: list[str] | None = None) -> Dat
     carried = wanted + ENVELOPE_KEEP
     payload = F.struct(*[F.col(c) for c in carried])
     order = F.struct("timestamp", "partition", "offset")
+    # Rows without an id go after the aggregation: a filter before it would be
+    # pushed below the parse and parse every message a second time.
     agg = (
-        parsed.where(F.col("transactionId").isNotNull())
-        .groupBy("transactionId")
-        .agg(F.max_by(payload, order).alias("row"), F.count(F.lit(1)).alias("copies"))
+        parsed.groupBy("transactionId")
+        .agg(F.max_by(payload, order).alias("row"), F.count("transactionId").alias("copies"))
+        .where(F.col("copies") > 0)
     )
     return agg.select("transactionId", *[F.col(f"row.{c}").alias(c) for c in carried], "copies")
 

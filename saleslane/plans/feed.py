@@ -46,12 +46,7 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def generated_feed_domain_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per (field, outcome) against the producer's value domains and run windows."""
-    runs = table(spark, folder, "producer_runs").select("window_start", "window_end")
-    # The run table is configuration-sized; its windows are checked inline in the scan.
-    windows = [(r["window_start"], r["window_end"]) for r in runs.limit(10_001).collect()]
-    if len(windows) > 10_000:
-        raise ValueError("producer_runs is too large to inline; join it instead")
-    return Q.domain_outcomes(parse_messages(messages(spark, folder)), windows)
+    return Q.domain_outcomes(parse_messages(messages(spark, folder)), table(spark, folder, "producer_runs"))
 
 
 def late_sales_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,10 +186,8 @@ def hourly_revenue_stream(spark: SparkSession, folder: str, out: str | None = No
 def stream_dedup_within_watermark(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Land each transactionId once per 24 hours of message time, from the stream."""
     base = _out(spark, "dedup", out)
-    kept = DD.dedup_within_horizon(_parsed_stream(spark, folder))
-    q = kept.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
-    PL.await_done(q.trigger(availableNow=True).start(f"{base}/kept"))
-    return spark.read.schema(DD.OUTPUT_SCHEMA).parquet(f"{base}/kept")
+    PL.await_done(DD.start_dedup_stream(_parsed_stream(spark, folder), base, f"{base}/checkpoint"))
+    return DD.read_kept(spark, base)
 
 
 def dispute_transaction_join_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

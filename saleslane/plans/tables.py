@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslane.sources.store import read_documents
-from saleslane.sources.topic import read_topic, spread
+from saleslane.sources.topic import read_topic
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def messages(spark: SparkSession, folder: str, min_partitions: int | None = None) -> DataFrame:
-    """The topic stand-in ``tx_messages``, spread over at least ``min_partitions`` tasks.
+def messages(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
+    """The topic stand-in ``tx_messages``.
 
-    ``min_partitions`` defaults to the session's default parallelism.
+    Its scan has one task per split of the files.  ``partitions`` deals the
+    raw messages over that many tasks first, for a topic in a few large row groups.
     """
-    target = min_partitions if min_partitions is not None else spark.sparkContext.defaultParallelism
-    return spread(read_topic(spark, table_path(folder, "tx_messages")), target)
+    topic = read_topic(spark, table_path(folder, "tx_messages"))
+    return topic.repartition(partitions) if partitions else topic
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,18 +7,19 @@ window.  Row ``i`` of run ``r`` is drawn from one digest of (seed, r:i).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslane.functions import draws as D
 from saleslane.functions.codec import encode_messages
-from saleslane.operators.scans import bounded_broadcast
 from saleslane.schema import (
     CURRENCIES, PAYMENT_METHODS, PRICE_MAX, PRICE_MIN, PRODUCT_BRANDS, PRODUCT_CATEGORIES, PRODUCT_IDS,
     PRODUCT_NAMES, QUANTITY_MAX, QUANTITY_MIN, SALE_COLUMNS,
 )
 
-MAX_BROADCAST_RUNS = 100_000
+# Rows generated from one record, and by one task.
+CHUNK_ROWS = 10_000
+TASK_ROWS = 1_000_000
 
 
 def sale_columns(digest: Column, end: Column, lookback_seconds: Column) -> list[Column]:
@@ -49,22 +50,20 @@ def generate_transactions(spark: SparkSession, n: int, end, lookback_seconds: in
 def generate_run_sales(spark: SparkSession, runs: DataFrame, seed: int, num_partitions: int | None = None) -> DataFrame:
     """All sales of all runs: the eleven fields plus run_id, topic and send timestamp.
 
-    Row ids come from one ``spark.range`` over the total count, matched to runs
-    by their cumulative offsets (a run table checked small enough to broadcast),
-    so generation spreads evenly over tasks however large a run is.
+    Each run is cut into chunks of row numbers, which are dealt over the tasks
+    before they are expanded, so generation is even however large a run is.
     """
     sized = runs.select(
         "run_id", "topic", "started_at", "window_end", "lookback_seconds", "rows_per_second", "run_seconds",
         (F.col("rows_per_second").cast("long") * F.col("run_seconds").cast("long")).alias("_n"),
-    )
-    # Cumulative offsets over the (small) run table.
-    w = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.select("*", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_c0"))
-    total = placed.agg(F.sum("_n")).first()[0] or 0
-    ids = spark.range(0, int(total), numPartitions=num_partitions)
-    small = bounded_broadcast(placed, MAX_BROADCAST_RUNS)
-    rows = ids.join(small, (ids.id >= small._c0) & (ids.id < small._c0 + small._n), "inner")
-    i = F.col("id") - F.col("_c0")
+    ).where("_n > 0")
+    if num_partitions is None:
+        total = sized.agg(F.sum("_n")).first()[0] or 0
+        num_partitions = max(spark.sparkContext.defaultParallelism, -(-total // TASK_ROWS))
+    chunks = sized.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(CHUNK_ROWS).cast("long"))))
+    last = F.least(F.col("_first") + CHUNK_ROWS, F.col("_n")) - 1
+    rows = chunks.repartition(num_partitions).withColumn("_i", F.explode(F.sequence("_first", last)))
+    i = F.col("_i")
     row_id = F.concat_ws(":", F.col("run_id").cast("string"), i.cast("string"))
     sent = F.timestamp_micros(F.unix_micros("started_at") + F.floor(i * F.lit(1_000_000) / F.col("rows_per_second")).cast("long"))
     # The digest is computed once per row; the projection below reads its slots.

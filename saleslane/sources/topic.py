@@ -27,17 +27,6 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int) -> DataFrame:
-    """Round-robin a scan that yields fewer than ``min_partitions`` partitions.
-
-    The file stand-in's counterpart of the Kafka source's ``minPartitions``:
-    parsing JSON is CPU-bound, so a topic copy stored as a few large row
-    groups is spread over the cluster before parsing.  Scans that already
-    have enough partitions (any large topic) are returned unchanged.
-    """
-    return df.repartition(min_partitions) if df.rdd.getNumPartitions() < min_partitions else df
-
-
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic stand-in as a stream, read from its earliest file.
 

@@ -2,104 +2,87 @@
 
 A message is dropped when an earlier-read message with the same
 transactionId has a message timestamp at most ``horizon`` before its own;
-otherwise it lands, even if a copy landed longer ago.  State per id is the
-last timestamp read; it expires through an event-time timeout once the
-watermark on message time passes that timestamp plus the horizon, so state
-stays bounded by the ids seen within the horizon.
+otherwise it lands, even if a copy landed longer ago.  Each micro-batch
+compares its messages with the previous copy in the batch and with a table of
+the last time each id was seen.  Ids leave that table once message time has
+passed them by the horizon plus a delay, so it stays bounded by recent ids.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
+
+from saleslane.operators.scans import keyed_scan, materialize, time_bucket
+from saleslane.streaming.upserts import VERSION, read_store, write_version
 
 OUTPUT_SCHEMA = (
     "transactionId string, partition int, offset bigint, customerId string, currency string, "
     "revenue double, transactionDate timestamp"
 )
-# pandas turns NaN into null on the way back to Arrow, so NaN revenue crosses the boundary as a flag.
-STATE_OUTPUT_SCHEMA = OUTPUT_SCHEMA + ", revenue_nan boolean"
 OUTPUT_COLUMNS = ["transactionId", "partition", "offset", "customerId", "currency", "revenue", "transactionDate"]
-STATE_SCHEMA = "last_micros long"
-
-
-def _expire_after(state, last_micros: int, horizon_micros: int) -> None:
-    # A timeout may not precede the current watermark (message times can run backwards a little).
-    due = last_micros // 1000 + horizon_micros // 1000
-    watermark = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(due, watermark + 1) if watermark is not None and watermark >= 0 else due)
-
-
-def _keep_first_within(horizon_micros: int):
-    columns = OUTPUT_COLUMNS + ["revenue_nan"]
-
-    def step(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        last = state.get[0] if state.exists else None
-        if len(pdf) == 1:
-            m = int(pdf["_m"].iloc[0])
-            keep_one = last is None or m - last > horizon_micros
-            state.update((m,))
-            _expire_after(state, m, horizon_micros)
-            if keep_one:
-                yield pdf[columns]
-            return
-        pdf = pdf.sort_values(["_m", "partition", "offset"], kind="mergesort")
-        keep = []
-        for m in pdf["_m"].tolist():
-            keep.append(last is None or m - last > horizon_micros)
-            last = m
-        state.update((int(last),))
-        _expire_after(state, int(last), horizon_micros)
-        yield pdf[keep][columns]
-
-    return step
-
-
-def dedup_within_horizon(parsed: DataFrame, horizon_micros: int = 86_400_000_000,
-                         watermark_delay: str = "24 hours") -> DataFrame:
-    """Kept messages of a parsed stream (with timestamp, partition, offset), one state row per live id."""
-    rows = parsed.where(F.col("transactionId").isNotNull()).withWatermark("timestamp", watermark_delay)
-    # Message time as epoch microseconds, so the state logic never depends on zone or unit conversions.
-    inputs = rows.select(
-        *OUTPUT_COLUMNS, "timestamp", F.unix_micros("timestamp").alias("_m"),
-        F.coalesce(F.isnan("revenue"), F.lit(False)).alias("revenue_nan"),
-    )
-    kept = inputs.groupBy("transactionId").applyInPandasWithState(
-        _keep_first_within(horizon_micros),
-        outputStructType=STATE_OUTPUT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    restored = F.when(F.col("revenue_nan"), F.lit(float("nan"))).otherwise(F.col("revenue")).alias("revenue")
-    return kept.select(*[restored if c == "revenue" else F.col(c) for c in OUTPUT_COLUMNS])
+HORIZON_MICROS = 86_400_000_000
 
 
-def dedup_within_horizon_batch(parsed: DataFrame, horizon_micros: int = 86_400_000_000,
-                               bucket_seconds: int = 3600) -> DataFrame:
-    """Batch form of the same rule, for backfills and checks: compare with the previous copy of each id.
+def _with_previous_copy(rows: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """``rows`` with ``_m``, the message time in microseconds, and ``_prev``, that of the id's previous copy.
 
     The previous copy comes from ``keyed_scan``, so an id with a huge number
     of copies is still scanned in time ranges across many tasks.
     """
-    from saleslane.operators.scans import keyed_scan, time_bucket
-
-    rows = parsed.where(F.col("transactionId").isNotNull())
-    scanned = keyed_scan(
-        rows,
+    return keyed_scan(
+        rows.where(F.col("transactionId").isNotNull()).withColumn("_m", F.unix_micros("timestamp")),
         keys=["transactionId"],
         order=["timestamp", "partition", "offset"],
         bucket=time_bucket("timestamp", bucket_seconds),
-        previous={"_prev": F.unix_micros("timestamp")},
+        previous={"_prev": F.col("_m")},
     )
-    kept = scanned.where(F.col("_prev").isNull() | (F.unix_micros("timestamp") - F.col("_prev") > horizon_micros))
+
+
+def dedup_batches(path: str, horizon_micros: int = HORIZON_MICROS, delay_micros: int = HORIZON_MICROS):
+    """``foreachBatch`` function landing kept messages in ``path``/kept and last-seen times in ``path``/seen.
+
+    Both are written per batch id, and a batch reads only what earlier batches
+    left, so a batch re-run after a lost commit replaces its own output.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch.where(F.col("transactionId").isNotNull()).select(*OUTPUT_COLUMNS, "timestamp"))
+        seen = read_store(batch.sparkSession, f"{path}/seen", "transactionId string, last long", before=batch_id)
+        compared = _with_previous_copy(rows).join(seen, "transactionId", "left")
+        earlier = F.greatest("_prev", "last")
+        kept = compared.where(earlier.isNull() | (F.col("_m") - earlier > horizon_micros))
+        write_version(kept.select(*OUTPUT_COLUMNS), f"{path}/kept", batch_id)
+
+        new = rows.select("transactionId", F.unix_micros("timestamp").alias("last"))
+        merged = seen.select("transactionId", "last").union(new).groupBy("transactionId").agg(F.max("last").alias("last"))
+        latest = merged.agg(F.max("last")).first()[0]
+        if latest is not None:
+            recent = merged.where(F.col("last") >= latest - horizon_micros - delay_micros)
+            write_version(recent, f"{path}/seen", batch_id)
+
+    return apply
+
+
+def start_dedup_stream(parsed: DataFrame, path: str, checkpoint: str, horizon_micros: int = HORIZON_MICROS,
+                       trigger: str | None = "availableNow") -> StreamingQuery:
+    """Deduplicate a parsed stream (with timestamp, partition, offset) into ``path``."""
+    writer = parsed.writeStream.option("checkpointLocation", checkpoint).foreachBatch(dedup_batches(path, horizon_micros))
+    if trigger == "availableNow":
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
+def read_kept(spark, path: str) -> DataFrame:
+    """Every message that the stream kept in ``path``."""
+    return spark.read.schema(f"{OUTPUT_SCHEMA}, {VERSION} long").parquet(f"{path}/kept").select(*OUTPUT_COLUMNS)
+
+
+def dedup_within_horizon_batch(parsed: DataFrame, horizon_micros: int = HORIZON_MICROS) -> DataFrame:
+    """Batch form of the same rule, for backfills and checks: compare with the previous copy of each id."""
+    scanned = _with_previous_copy(parsed)
+    kept = scanned.where(F.col("_prev").isNull() | (F.col("_m") - F.col("_prev") > horizon_micros))
     return kept.select(*OUTPUT_COLUMNS)

@@ -33,17 +33,25 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Latest complete version of a keyed store table (empty if none yet)."""
+def read_store(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame:
+    """Latest complete version of a keyed store table (empty if none yet), or the latest ``before`` a batch id."""
     all_versions = _read_or_none(spark, path)
     if all_versions is None:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        all_versions = all_versions.where(F.col(VERSION) < before)
     latest = all_versions.agg(F.max(VERSION)).first()[0]
     if latest is None:
         return spark.createDataFrame([], schema)
     return all_versions.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
 
 
+def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write ``rows`` as the version of one batch, replacing what an earlier run of that batch wrote."""
+    versioned = rows.withColumn(VERSION, F.lit(int(batch_id)))
+    versioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(path)
+
+
 def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
@@ -59,11 +67,7 @@ def upsert_batches(path: str, keys: list[str], after=None):
         current = read_store(spark, path, batch.schema)
         touched = batch.select(*keys).distinct()
         kept = current.join(touched, _null_safe_keys(current, touched, keys), "left_anti")
-        merged = kept.unionByName(batch).withColumn(VERSION, F.lit(int(batch_id)))
-        (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION).parquet(path)
-        )
+        write_version(kept.unionByName(batch), path, batch_id)
         if after is not None:
             after(spark, path, batch.schema, batch_id)
 

@@ -125,7 +125,7 @@ def test_land_partitioned_round_trip(spark, sf01, tmp_path):
 
 def test_dedup_across_batches_matches_batch_rule(spark, sf01, tmp_path):
     from saleslane.operators.scans import global_positions
-    from saleslane.streaming.dedup import OUTPUT_SCHEMA, dedup_within_horizon
+    from saleslane.streaming.dedup import read_kept, start_dedup_stream
 
     feed, sink, ckpt = str(tmp_path / "topic"), str(tmp_path / "kept"), str(tmp_path / "ckpt")
     msgs = messages(spark, sf01)
@@ -135,13 +135,16 @@ def test_dedup_across_batches_matches_batch_rule(spark, sf01, tmp_path):
     for k in range(4):
         part = ordered.where((F.col("position") > n * k // 4) & (F.col("position") <= n * (k + 1) // 4)).drop("position")
         part.coalesce(1).write.mode("append").parquet(feed)
-    kept = dedup_within_horizon(parse_messages(read_topic_stream(spark, feed, 1), keep=["timestamp", "partition", "offset"]))
-    q = kept.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink)
-    PL.await_done(q)
+    parsed = parse_messages(read_topic_stream(spark, feed, 1), keep=["timestamp", "partition", "offset"])
+    q = PL.await_done(start_dedup_stream(parsed, sink, ckpt))
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) >= 4
-    streamed = spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
     batch = dedup_within_horizon_batch(parsed_with_envelope(msgs))
-    _same_multiset(streamed.select(*batch.columns), batch)
+    _same_multiset(read_kept(spark, sink), batch)
+    # After a lost commit the last batch runs again and lands nothing twice.
+    for name in ("3", ".3.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    PL.await_done(start_dedup_stream(parsed, sink, ckpt))
+    _same_multiset(read_kept(spark, sink), batch)
 
 
 def test_hourly_closed_windows_are_final_and_emitted_once(spark, sf001, tmp_path):

@@ -14,9 +14,7 @@ from saleslane.functions.timecols import (
     utc_hour,
     utc_week_start,
 )
-from saleslane.operators.scans import bounded_broadcast
 from saleslane.schema import WIRE_TIME_FORMAT
-from saleslane.sources.topic import spread
 
 CASES = [
     (datetime(2024, 7, 10, 23, 59, 59, 999999, tzinfo=timezone.utc), date(2024, 7, 10), datetime(2024, 7, 10, 23), date(2024, 7, 8)),
@@ -48,29 +46,6 @@ def test_seconds_between_is_exact(spark):
     assert df.select(seconds_between("a", "b")).first()[0] == pytest.approx(1e-6)
 
 
-def test_spread_only_when_too_few_partitions(spark):
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4).rdd.getNumPartitions() == 6
-
-
-def _plan(df) -> str:
-    import contextlib
-    import io
-
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(True)
-    return buf.getvalue().lower()
-
-
-def test_bounded_broadcast_checks_size(spark):
-    small = spark.range(5)
-    assert "broadcast" in _plan(bounded_broadcast(small, 10))
-    assert "broadcast" not in _plan(bounded_broadcast(small, 3))
-
-
 def test_wire_text_survives_the_changes_of_daylight_saving(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
