@@ -1,11 +1,12 @@
 """Exact BM25 search for many queries at once.
 
 Documents are dealt into shards.  Each shard holds an inverted index in
-blocks of documents, with every term's largest weight per block.  A query
-first adds up these maxima, which bounds the score of any document in a block,
-then scores blocks from the highest bound down and stops once the next bound
-cannot reach its k-th best score.  Weights use the statistics of the whole
-corpus, so the best of all shards together are the exact best.
+blocks of documents, with every common term's largest weight per block.  A
+query first adds up its rare terms, whose lists are short.  With the maxima of
+its common terms that bounds the score of any document in a block.  Blocks are
+then scored in full from the highest bound down, until the next bound cannot
+reach the k-th best score.  Weights use the statistics of the whole corpus, so
+the best of all shards together are the exact best.
 
 Terms are lower-cased words of the whole text, by 64-bit hash.  Null and empty
 texts match nothing; rows without an id are left out.
@@ -26,8 +27,13 @@ from saleslane.llm.textarrays import text_blocks
 
 K1, B = 1.2, 0.75
 SHARD_DOCS = 32_768
-BLOCK_DOCS = 16
+BLOCK_DOCS = 8
 FIRST_BLOCKS = 32
+COMMON_SHARE = 16  # a term is common when more than one in so many documents holds it
+
+# Contributions to a score are rounded to whole units.  Their sums are then exact in any
+# order, so equal texts tie whichever shard they are in.
+UNITS = float(1 << 30)
 
 
 def _vectors(docs: DataFrame) -> DataFrame:
@@ -68,10 +74,11 @@ def _listed(vectors: DataFrame) -> DataFrame:
 
 
 class ShardIndex:
-    """Inverted index of one shard, with block maxima."""
+    """Inverted index of one shard, with block maxima of its common terms."""
 
     def __init__(self, rows: list[tuple[int, int, bytes, bytes]], mean_words: float):
         self.ids = np.array([r[0] for r in rows], dtype=np.int64)
+        self.n_blocks = -(-len(rows) // BLOCK_DOCS)
         sizes = [len(r[2]) // 8 for r in rows]
         term = np.frombuffer(b"".join(r[2] for r in rows), np.int64)
         times = np.frombuffer(b"".join(r[3] for r in rows), np.uint32)
@@ -80,42 +87,63 @@ class ShardIndex:
         weight = times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_words))
         order = np.argsort(term, kind="stable")
         term, self.doc, self.weight = term[order], doc[order], weight[order]
-        block = self.doc // BLOCK_DOCS
-        new = np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))[: len(term)]
-        self.first = np.flatnonzero(new)  # of each term's postings in a block
-        self.size = np.diff(np.append(self.first, len(term)))
-        self.block = block[self.first]
-        self.most = np.maximum.reduceat(self.weight, self.first) if len(term) else self.weight
-        self.terms, self.start = np.unique(term[self.first], return_index=True)
-        self.end = np.append(self.start[1:], len(self.first))
-        self.n_blocks = -(-len(rows) // BLOCK_DOCS)
-
-    @staticmethod
-    def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        self.terms, self.start = np.unique(term, return_index=True)
+        self.end = np.append(self.start[1:], len(term)).astype(np.int64)
+
+        common = np.flatnonzero((self.end - self.start) * COMMON_SHARE > len(rows))
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        shape = (len(common), self.n_blocks)
+        self.first, self.size, self.most = np.zeros(shape, np.int64), np.zeros(shape, np.int64), np.zeros(shape)
+        for i, (a, b) in enumerate(zip(self.start[common], self.end[common])):
+            blocks, at = np.unique(self.doc[a:b] // BLOCK_DOCS, return_index=True)
+            self.first[i, blocks] = a + at
+            self.size[i, blocks] = np.diff(np.append(at, b - a))
+            self.most[i, blocks] = np.maximum.reduceat(self.weight[a:b], at)
+
+    def _whole_lists(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every document's score from the whole lists of the terms ``at``."""
+        spans = list(zip(self.start[at].tolist(), self.end[at].tolist()))
+        if not spans:
+            return np.zeros(self.n_blocks * BLOCK_DOCS)
+        doc = np.concatenate([self.doc[a:b] for a, b in spans])
+        each = np.concatenate([self.weight[a:b] for a, b in spans]) * np.repeat(weights, self.end[at] - self.start[at])
+        return np.bincount(doc, np.rint(each), minlength=self.n_blocks * BLOCK_DOCS)
+
+    def _in_blocks(self, row: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """Every document's score from the common terms in ``row``, within ``blocks`` only."""
+        size, first = self.size[np.ix_(row, blocks)], self.first[np.ix_(row, blocks)].ravel()
+        each = size.ravel()
+        posting = np.repeat(first - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        gain = np.rint(self.weight[posting] * np.repeat(weights, size.sum(axis=1)))
+        return np.bincount(self.doc[posting], gain, minlength=self.n_blocks * BLOCK_DOCS)
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best documents with a positive score, ties to the smaller id."""
         at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
         known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), dtype=bool)
-        at, weights = at[known], weights[known]
-        size = self.end[at] - self.start[at]
-        entry, weight = self._ranges(self.start[at], size), np.repeat(weights, size)
-        bound = np.bincount(self.block[entry], self.most[entry] * weight, minlength=self.n_blocks) * (1 + 1e-9)
+        at, weights = at[known], weights[known] * UNITS
+        common = self.row[at] >= 0
+        score = self._whole_lists(at[~common], weights[~common])
+        row, weights = self.row[at[common]], weights[common]
+        bound = score.reshape(-1, BLOCK_DOCS).max(axis=1, initial=0) + weights @ self.most[row] * (1 + 1e-9) + len(row)
+
+        ids, scores = self.ids[:0], np.zeros(0)
         ranked = np.argsort(-bound)
-        ids, scores, done, step = self.ids[:0], np.zeros(0), 0, FIRST_BLOCKS
-        while done < len(ranked) and bound[ranked[done]] > 0 and (len(ids) < k or bound[ranked[done]] >= scores[-1]):
-            chosen = np.zeros(self.n_blocks, dtype=bool)
-            chosen[ranked[done : done + step]] = True
-            here = chosen[self.block[entry]]
-            posting = self._ranges(self.first[entry[here]], self.size[entry[here]])
-            each = np.repeat(weight[here], self.size[entry[here]])
-            score = np.bincount(self.doc[posting], self.weight[posting] * each, minlength=len(self.ids))
-            found = np.flatnonzero(score)
-            ids, scores = np.append(ids, self.ids[found]), np.append(scores, score[found])
+        blocks, others = ranked[:FIRST_BLOCKS], ranked[FIRST_BLOCKS:]
+        while len(blocks):
+            # With most blocks still open, reading whole lists is cheaper than picking their parts.
+            many = len(blocks) * 4 > self.n_blocks
+            full = score + (self._whole_lists(at[common], weights) if many else self._in_blocks(row, weights, blocks))
+            docs = (blocks[:, None] * BLOCK_DOCS + np.arange(BLOCK_DOCS)).ravel()
+            docs = docs[full[docs] > 0]
+            if len(docs) > k:
+                docs = docs[full[docs] >= np.partition(full[docs], -k)[-k]]
+            ids, scores = np.append(ids, self.ids[docs]), np.append(scores, full[docs])
             top = np.lexsort((ids, -scores))[:k]
-            ids, scores, done, step = ids[top], scores[top], done + step, step * 4
-        return ids, scores
+            ids, scores = ids[top], scores[top]
+            blocks, others = others[bound[others] >= scores[-1]] if len(ids) == k else others, others[:0]
+        return ids, scores / UNITS
 
 
 def search_documents(docs: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
