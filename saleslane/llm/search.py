@@ -26,7 +26,7 @@ from saleslane.llm.staging import staged
 from saleslane.llm.textarrays import text_blocks
 
 K1, B = 1.2, 0.75
-SHARD_DOCS = 32_768
+SHARD_DOCS = 16_384
 BLOCK_DOCS = 8
 FIRST_BLOCKS = 32
 COMMON_SHARE = 16  # a term is common when more than one in so many documents holds it
@@ -191,7 +191,7 @@ def search_documents(docs: DataFrame, is_query: Column, k: int = 10) -> DataFram
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["query_id", "doc_id", "score"])
 
     best = (
-        dealt.repartition(shards, "shard")
+        dealt.repartitionById(shards, "shard")
         .sortWithinPartitions("shard", "side", "doc_id")
         .mapInArrow(search, "query_id long, doc_id long, score double")
     )
