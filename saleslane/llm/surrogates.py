@@ -95,24 +95,31 @@ def plain_form(kind: str, entity: str) -> str:
 
 
 def draw_surrogate(key: str, kind: str, entity: str, attempt: int) -> str:
-    """Surrogate of an entity in its plain form; another one for every attempt."""
+    """Surrogate of an entity in its plain form; another one for every attempt.
+
+    The first attempts keep the length.  Later ones add characters, so that
+    short entities never run out of surrogates.
+    """
+    extra = 2 * max(0, attempt - 2)
     seed = f"{kind}\0{entity}\0{attempt}".encode()
     stream = hashlib.shake_256(hashlib.blake2b(seed, key=hashlib.sha256(key.encode()).digest()).digest())
-    numbers = iter(stream.digest(4 * (len(entity) + 8)))
+    numbers = iter(stream.digest(4 * (len(entity) + extra + 8)))
     below = lambda n: int.from_bytes(bytes(next(numbers) for _ in range(3))) % n
     if kind in ENDINGS:
         return "".join(SYLLABLES[below(len(SYLLABLES))] for _ in range(2 + attempt // 4)) + ENDINGS[kind][below(len(ENDINGS[kind]))]
     if kind == "ip":
+        if attempt > 8:  # The corpus holds a good part of all short addresses: take the range reserved for examples.
+            return "2001:db8:" + ":".join(f"{below(1 << 16):x}" for _ in range(6))
         ranges = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
-        parts = [ranges[len(p)] for p in entity.split(".")]
+        parts = [(1, 254) if extra else ranges[len(p)] for p in entity.split(".")]
         return ".".join(str(low + below(high - low + 1)) for low, high in parts)
     if kind == "email":
         local, _, domain = entity.rpartition("@")
         reserved = re.search(r"(^|\.)example\.(com|net|org)$", domain)
-        return "".join(_like(c, below) for c in local) + "@" + (domain if reserved else "example.com")
+        return "".join(_like(c, below) for c in local + "x" * extra) + "@" + (domain if reserved else "example.com")
     keep = {"phone": 1, "iban": 2}.get(kind, 0)  # country
     hexadecimal = kind == "secret" and re.fullmatch("[0-9a-f]+", entity)
-    drawn = entity[:keep] + "".join("0123456789abcdef"[below(16)] if hexadecimal else _like(c, below) for c in entity[keep:])
+    drawn = entity[:keep] + "".join("0123456789abcdef"[below(16)] if hexadecimal else _like(c, below) for c in entity[keep:] + "0" * extra)
     if kind == "card" and _luhn(entity) == 0:
         drawn = next(drawn[:-1] + d for d in "0123456789" if _luhn(drawn[:-1] + d) == 0)
     return drawn
@@ -137,12 +144,13 @@ def dress(kind: str, entity: str, surrogate: str) -> str:
     """The surrogate written the way the entity was: same separators and letter case."""
     if kind in ENDINGS:
         return surrogate.upper() if entity.isupper() and len(entity) > 1 else surrogate.capitalize()
-    if kind == "email" and len(surrogate) != len(entity):
+    if kind == "ip" or (kind == "email" and len(surrogate) != len(entity)):
         return surrogate
     skipped = (lambda c: not c.isdigit()) if kind in ("phone", "card", "ssn") else (lambda c: kind == "iban" and c == " ")
     upper = entity.isupper()
     rest = iter(surrogate)
-    return "".join(c if skipped(c) else (n.upper() if upper or c.isupper() else n) for c in entity for n in [None if skipped(c) else next(rest)])
+    same_length = "".join(c if skipped(c) else (n.upper() if upper or c.isupper() else n) for c in entity for n in [None if skipped(c) else next(rest)])
+    return same_length + "".join(rest)
 
 
 def _entities(docs: DataFrame) -> DataFrame:

@@ -175,6 +175,18 @@ def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     assert len({re.search(r"card (\d{16})\. (Mrs\. \w+ \w+)", out[i].text).groups() for i in range(300)}) == 1
 
 
+def test_short_entities_never_run_out_of_surrogates(spark):
+    # Invented addresses and numbers, more of each kind than there are surrogates of the same length.
+    entities = [("email", f"{c}@{host}.org") for c in "abcdefghijklmnopqrstuvwxyz" for host in ("foo", "bar", "example")]
+    entities += [("ip", f"{a}.{b}.{c}.{d}") for a in range(1, 10) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    entities += [("phone", f"1{i:04d}") for i in range(10000)]
+    out = surrogates.assign_surrogates(spark.createDataFrame(entities, "kind string, entity string"), "k").collect()
+    assert {(r.kind, r.entity) for r in out} == set(entities)
+    drawn = {(r.kind, r.surrogate) for r in out}
+    assert len(drawn) == len(entities) and not drawn & set(entities)
+    assert surrogates.dress("phone", "+1 00 01", "1234567") == "+1 23 4567"
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     # Made-up chat turns.
     turns = [(1, side, 0, "user", "Hi") for side in (True, False)] + [(1, True, 1, "assistant", "Hello"), (1, False, 1, "assistant", None)]
