@@ -1,7 +1,8 @@
 """Replacement of personal data by invented data of the same kind.
 
 Emails, phone numbers, card and social security numbers, bank accounts, IP
-addresses, secrets and names after a title are found in the whole text.  Each
+addresses, secrets and names after a title are found in the whole text; so are
+all other mentions of such a name in the same text.  Each
 distinct entity gets one surrogate, drawn from a keyed hash, that keeps its
 format, script and letter case; names keep their gender and card numbers their
 check digit.  One entity has the same surrogate in all documents, whichever
@@ -37,13 +38,26 @@ ENTITIES = re.compile(
 )
 EMAIL = re.compile(r"(?P<email>(?<![\w.+-])[\w.+-]+@[^\W_][\w-]*(?:\.[^\W_][\w-]*)+)")
 SECRET = re.compile(
-    r"(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)\W{1,6}(?P<secret>(?=[A-Za-z+/_-]*\d)[\w+/-]{16,})"
+    r"(?i:token|secret|api[_-]?key|access[_-]?key)"
+    r"(?:\W{1,6}(?P<secret>(?=[A-Za-z+/_-]*\d)[\w+/-]{16,})|[\"']?\s?[:=]\s?[\"']?(?P<short>(?=[\w+/-]*[A-Za-z])(?=[A-Za-z+/_-]*\d)[\w+/-]{8,}))"
 )
-PERSON = re.compile(rf"\b(?P<title>{TITLES})\b\.? (?P<person>[^\W\d_][\w'-]+(?: [^\W\d_][\w'-]+)?)")
+# After a colon or an equals sign a password may be a plain word if it is quoted or ends the line; elsewhere it has a digit.
+PASSWORDS = "password|passwd|passphrase|passcode|pwd"
+PASSWORD = re.compile(
+    rf"(?i:{PASSWORDS})(?:"
+    r"[\"']?\s?(?:=>|[:=])\s?(?:[\"'](?P<quoted>(?=[^\"'\n]*[^\W_])[^\"'\n]{3,})[\"']|(?P<last>(?=\S*[^\W_])[^\s\"'<>,;&]{3,}[^\s\"'<>,;&.!?)\]}])(?=[.!?)\]}]*\s*(?:$|[\n,;&<])))"
+    r"|(?:\W{1,6}|\s(?:is|was)\W{1,3})(?P<word>(?=[^\s\d]*\d)[^\s\"'<>,;&]{3,}[^\s\"'<>,;&.!?)\]}]))"
+)
+TITLE = re.compile(rf"\b(?P<title>{TITLES})\b\.?")
+NAME = r"[^\W\d_](?:\w|['’-](?!s\b)(?=\w))+"
+NAME_PART = re.compile(rf"(?: |(?<=\.)-?)(?:(?P<name>{NAME})|(?P<initial>[^\W\d_])(?:\.|(?= \w)))")
+MENTION = re.compile(rf"(?<!\w)(?P<initials>(?:[^\W\d_]\.[ -]?)*)(?P<name>{NAME})")
+PARTICLES = frozenset("al bin da de del della den der di dos du el la le ten ter van von zu".split())
 
-# Every entity has a digit, an @ or a title: other texts need no search.
-MAY_HOLD_ENTITY = rf"[0-9@]|\b({TITLES})\b"
+# Every entity has a digit, an @, a title or a word for passwords: other texts need no search.
+MAY_HOLD_ENTITY = rf"[0-9@]|\b({TITLES})\b|(?i:{PASSWORDS})"
 
+LATIN = "abcdefghijklmnopqrstuvwxyz"
 # Letters to draw from, by script: Latin with marks, Greek, Cyrillic, Hebrew, Arabic, Devanagari, kana, Han, Hangul.
 ALPHABETS = ["àáâäçèéêëíîïñóôöùúûü"] + [
     "".join(map(chr, range(first, last)))
@@ -63,15 +77,10 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     if "@" in text:
         found += [(*m.span("email"), "email") for m in EMAIL.finditer(text)]
     if re.search(r"\d", text):
-        found += [(*m.span("secret"), "secret") for m in SECRET.finditer(text)]
+        found += [(*m.span(m.lastgroup), "secret") for m in SECRET.finditer(text)]
         found += [(*m.span(), m.lastgroup) for m in ENTITIES.finditer(text) if m.lastgroup != "ip" or _is_address(m[0])]
-    for m in PERSON.finditer(text):
-        gender = "female" if m["title"] in FEMALE_TITLES else "male" if m["title"] in MALE_TITLES else "given"
-        names = [n for n in re.finditer(r"\S+", m["person"]) if n[0][0].isupper()]
-        at = m.start("person")
-        if names and names[0].start() == 0:
-            kinds = [gender, "surname"] if len(names) == 2 else ["surname"]
-            found += [(at + n.start(), at + n.end(), kind) for n, kind in zip(names, kinds)]
+    found += [(*m.span(m.lastgroup), "secret") for m in PASSWORD.finditer(text)]
+    found += _names(text)
     kept: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda e: (e[0], -e[1])):
         if not kept or start >= kept[-1][1]:
@@ -79,6 +88,38 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
+def _names(text: str) -> list[tuple[int, int, str]]:
+    """Names after a title, and every other mention of them; initials are spans of their own."""
+    found, kinds = [], {}
+    for m in TITLE.finditer(text):
+        gender = "female" if m["title"] in FEMALE_TITLES else "male" if m["title"] in MALE_TITLES else "given"
+        parts, at = [], m.end()
+        while part := NAME_PART.match(text, at):
+            word = part[part.lastgroup]
+            follows = part["initial"] and part[0][-1] != "." and not text[part.end() + 1].isupper()
+            if word not in PARTICLES and (not word[0].isupper() or follows or TITLE.fullmatch(word)):
+                break
+            if word not in PARTICLES:
+                parts.append((*part.span(part.lastgroup), part.lastgroup))
+            at = part.end()
+        for i, (start, end, group) in enumerate(parts):
+            kind = "initial" if group == "initial" else "surname" if i == len(parts) - 1 else gender
+            found.append((start, end, kind))
+            if kind != "initial":
+                name = text[start:end]
+                for form in (name, name.upper(), name.capitalize()):
+                    kinds.setdefault(form, kind)
+    if kinds:
+        taken = {start for start, _, _ in found}
+        for m in MENTION.finditer(text):
+            words = [m.span("name")] if m["name"] in kinds else [(m.start("name") + w.start(), m.start("name") + w.end()) for w in re.finditer(r"\w+", m["name"])]
+            mentions = [(start, end, kinds[text[start:end]]) for start, end in words if text[start:end] in kinds]
+            if mentions:
+                mentions += [(i, i + 1, "initial") for i in range(*m.span("initials")) if text[i].isupper()]
+            found += [mention for mention in mentions if mention[0] not in taken]
+    return found
+
+
 def _is_address(text: str) -> bool:
     return all(int(part) <= 255 for part in text.split("."))
 
@@ -101,8 +142,13 @@ def draw_surrogate(key: str, kind: str, entity: str, attempt: int) -> str:
     short entities never run out of surrogates.
     """
     extra = 2 * max(0, attempt - 2)
+    secret = hashlib.sha256(key.encode()).digest()
+    if kind == "initial":  # The next letter in a secret order: no two initials become the same one.
+        letters = next((a for a in (LATIN, *ALPHABETS) if entity in a), entity)
+        order = sorted(letters, key=lambda c: hashlib.blake2b(c.encode(), key=secret).digest())
+        return order[(order.index(entity) + 1) % len(order)]
     seed = f"{kind}\0{entity}\0{attempt}".encode()
-    stream = hashlib.shake_256(hashlib.blake2b(seed, key=hashlib.sha256(key.encode()).digest()).digest())
+    stream = hashlib.shake_256(hashlib.blake2b(seed, key=secret).digest())
     numbers = iter(stream.digest(4 * (len(entity) + extra + 8)))
     below = lambda n: int.from_bytes(bytes(next(numbers) for _ in range(3))) % n
     if kind in ENDINGS:
@@ -171,7 +217,10 @@ def _entities(docs: DataFrame) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``kind``, ``entity`` and a ``surrogate`` that no other entity has and that is no entity of the corpus."""
+    """``kind``, ``entity`` and a ``surrogate`` that no other entity has and that is no entity of the corpus.
+
+    Initials are too few for the latter: theirs may be another person's.
+    """
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,7 +233,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = staged(known.withColumn("attempt", F.lit(0)).mapInArrow(draw, schema), "surrogates")
     while True:
         owner = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "entity")).alias("owner"))
-        real = known.select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
+        real = known.where("kind != 'initial'").select("kind", F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
         checked = drawn.join(owner, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left")
         clash = F.coalesce("real", F.lit(False)) | (F.col("owner.entity") != F.col("entity"))
         checked = staged(checked.select("kind", "entity", "attempt", "surrogate", clash.alias("clash")), "surrogates")

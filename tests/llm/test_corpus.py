@@ -187,6 +187,26 @@ def test_short_entities_never_run_out_of_surrogates(spark):
     assert surrogates.dress("phone", "+1 00 01", "1234567") == "+1 23 4567"
 
 
+def test_whole_names_later_mentions_and_short_secrets_are_replaced(spark):
+    # Invented people and passwords.
+    texts = [
+        "Mrs. Ann Maria Lee and Mr. J. Smith met. Smith's car is LEE's. Then J. Smith left Ann.",
+        "Dr. J.R. van Dyke-Orr said I agree. Mr. and Mrs. Smith I think know.",
+        "The password is hunter2, password: swordfish\npwd='open sesame' api_key=xy12zw34",
+        "Password reset: the password must be changed. Mr. T. called.",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "k").collect()}
+    names = r"Mrs\. (\w+) (?!Maria)\w+ (\w+) and Mr\. ([A-Z])\. (\w+) met\. (\w+)'s car is (\w+)'s\. Then ([A-Z])\. (\w+) left (\w+)\."
+    ann, lee, j, smith, smith2, lee2, j2, smith3, ann2 = re.fullmatch(names, out[0]).groups()
+    assert (ann, lee.upper(), j, smith, smith) == (ann2, lee2, j2, smith2, smith3)
+    assert not {ann, lee, j, smith} & {"Ann", "Lee", "J", "Smith"}
+    assert re.fullmatch(rf"Dr\. {j}\.[A-Z]\. van (?!Dyke)\w+ said I agree\. Mr\. and Mrs\. {smith} I think know\.", out[1])
+    assert not re.search("hunter|swordfish|sesame|xy12", out[2])
+    assert re.fullmatch(r"The password is [a-z]{6}\d, password: [a-z]{9}\npwd='[a-z]{4} [a-z]{6}' api_key=[a-z]{2}\d\d[a-z]{2}\d\d", out[2])
+    assert re.fullmatch(r"Password reset: the password must be changed\. Mr\. [A-SU-Z]\. called\.", out[3])
+
+
 def test_preference_pairs_share_their_prompt_once(spark):
     # Made-up chat turns.
     turns = [(1, side, 0, "user", "Hi") for side in (True, False)] + [(1, True, 1, "assistant", "Hello"), (1, False, 1, "assistant", None)]
