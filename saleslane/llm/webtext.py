@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,69 +44,129 @@ CONTAINERS = frozenset("html body main article section div td center".split())
 ARTICLES = frozenset("main article".split())
 ASIDES = frozenset("nav header footer aside form menu dialog".split())
 
-# Words in class names, ids and roles of parts that are not the article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|aside|complementary|nav|navbar|navigation|menu"
+# Classes, ids and roles of parts that are not the article.  "site-footer" is one, "has-sidebar" is not.
+ASIDE_NAME = re.compile(
+    r"(?!(?:has|no|with|without|is|not|hide|show)[_-])(?:[\w-]*[_-])?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|aside|complementary|nav|navbar|navigation|menu"
     r"|breadcrumbs?|header|masthead|footer|contentinfo|comments?|disqus|replies|respond|cookies?|consent|notice|alert"
     r"|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|pagination|widget)"
-    r"(?:$|[\s_-])",
+    r"(?:[_-](?:left|right|top|bottom|inner|outer|wrap|wrapper|container|area|section|list|box|bar|form|links|posts|\d+))*",
     re.IGNORECASE,
 )
+HEADER_NAME = re.compile(r"(?:[\w-]*[_-])?header", re.IGNORECASE)
+ARTICLE_HEADER_NAME = re.compile(r"(?:entry|post|article|story|content|page|section)[_-]header", re.IGNORECASE)
+ARTICLE_NAMES = frozenset("article post entry hentry story".split())
 
 
-def text_parts(html: str) -> list[tuple[str, str]]:
-    """Text blocks outside menus and the like, each with the path of the containers around it."""
-    parts: list[tuple[str, str]] = []
+class Part(NamedTuple):
+    """A text block, the path of the containers around it, its characters outside links, and whether it is a heading."""
+
+    path: str
+    text: str
+    weight: int
+    heading: bool
+
+
+class Element(NamedTuple):
+    """An open container: ``article`` numbers the innermost article around it, ``asides`` the parts named like menus."""
+
+    tag: str
+    path: str
+    skipped: bool
+    in_article: bool
+    article: int
+    asides: tuple[int, ...]
+
+
+def text_parts(html: str) -> list[Part]:
+    """Text blocks outside menus and the like.
+
+    A part named like a menu still counts if it holds most of the page's
+    largest article, or of all text on a page without articles.
+    """
+    parts: list[tuple[Part, int, tuple[int, ...]]] = []
     words: list[str] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether its text is skipped
+    linked: list[str] = []
+    stack = [Element("", "", False, False, 0, ())]
+    in_link = False
 
-    def end_block() -> None:
+    def end_block(heading: bool = False) -> None:
         text = " ".join("".join(words).split())
         if text:
-            parts.append((stack[-1][1], text))
+            weight = max(0, len(text) - len(" ".join("".join(linked).split())))
+            parts.append((Part(stack[-1].path, text, weight, heading), stack[-1].article, stack[-1].asides))
         words.clear()
+        linked.clear()
+
+    def add(text: str) -> None:
+        if not stack[-1].skipped:
+            words.append(unescape(text))
+            if in_link:
+                linked.append(words[-1])
 
     at = 0
-    for found in MARKUP.finditer(html):
-        if found.start() > at and not stack[-1][2]:
-            words.append(unescape(html[at : found.start()]))
+    for number, found in enumerate(MARKUP.finditer(html), 1):
+        if found.start() > at:
+            add(html[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag or tag in INLINE:
             if tag == "br":
                 words.append(" ")
+            elif tag == "a":
+                in_link = not found[2]
             continue
-        end_block()
+        end_block(heading=bool(found[2]) and tag in ("h1", "h2"))
         if tag not in CONTAINERS and tag not in ASIDES:
             continue
+        in_link = False  # Anchors are often left open.
         if found[2]:
             for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
+                if stack[depth].tag == tag:
                     del stack[depth:]
                     break
             continue
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(found[4])} if found[4] else {}
-        _, path, skipped = stack[-1]
+        tokens = " ".join(names.values()).split()
+        _, path, skipped, in_article, article, asides = stack[-1]
         if tag in ASIDES:
-            in_article = any(t in ARTICLES for t, _, _ in stack)
             skipped = skipped or not (tag == "header" and in_article)
         elif tag not in ARTICLES and tag not in ("html", "body"):
-            skipped = skipped or any(ASIDE_NAMES.search(n) for n in names.values())
+            kept = lambda name: ARTICLE_HEADER_NAME.fullmatch(name) or (in_article and HEADER_NAME.fullmatch(name))
+            if any(ASIDE_NAME.fullmatch(name) and not kept(name) for name in tokens):
+                asides = (*asides, number)
+        if tag in ARTICLES:
+            article = number
+        in_article = in_article or tag in ARTICLES or not ARTICLE_NAMES.isdisjoint(tokens)
         kind = re.sub(r"\d+", "", names.get("class", "").split(" ")[0])
-        stack.append((tag, f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}", skipped))
-    if not stack[-1][2]:
-        words.append(unescape(html[at:]))
+        stack.append(Element(tag, f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}", skipped, in_article, article, asides))
+    add(html[at:])
     end_block()
-    return parts
+    return _without_asides(parts)
+
+
+def _without_asides(parts: list[tuple[Part, int, tuple[int, ...]]]) -> list[Part]:
+    if not any(asides for _, _, asides in parts):
+        return [part for part, _, _ in parts]
+    articles: Counter[int] = Counter()
+    for part, article, _ in parts:
+        articles[article] += len(part.text) if article else 0
+    largest = max(articles, key=lambda article: articles[article])
+    main = [(len(part.text), asides) for part, article, asides in parts if not articles[largest] or article == largest]
+    held: Counter[int] = Counter()
+    for size, asides in main:
+        held.update(dict.fromkeys(asides, size))
+    half = sum(size for size, _ in main) / 2
+    return [part for part, _, asides in parts if all(held[aside] > half for aside in asides)]
 
 
-def main_container(parts: list[tuple[str, str]]) -> str | None:
+def main_container(parts: list[Part]) -> str | None:
     """Path of the container with most text directly in it, widened to the whole article that holds it."""
     if not parts:
         return None
     size: Counter[str] = Counter()
-    for path, text in parts:
-        size[path] += len(text)
+    for part in parts:
+        size[part.path] += len(part.text)
     best = max(size, key=lambda path: (size[path], path))
     steps = best.split("/")
     for depth, step in enumerate(steps):
@@ -114,9 +175,9 @@ def main_container(parts: list[tuple[str, str]]) -> str | None:
     return best
 
 
-def text_within(parts: list[tuple[str, str]], container: str | None) -> str:
+def text_within(parts: list[Part], container: str | None) -> str:
     """Text of the blocks in ``container``, or in the page's own main container if it lacks that one."""
-    inside = lambda top: [text for path, text in parts if top is not None and f"{path}/".startswith(f"{top}/")]
+    inside = lambda top: [part.text for part in parts if top is not None and f"{part.path}/".startswith(f"{top}/")]
     return "\n".join(inside(container) or inside(main_container(parts)))
 
 

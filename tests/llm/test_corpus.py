@@ -161,6 +161,13 @@ def test_page_text_follows_the_container_of_its_host(spark):
     assert got == {**dict.fromkeys(range(3), "Title\nTom & Jerry run far.\nEnd"), 3: "Other", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "page no-sidebar", "widget"])
+def test_an_article_in_a_wrapper_keeps_its_text_and_header(wrapper):
+    page = f"<body><div class='{wrapper}'><article><div class='entry-header'><h1>Title</h1></div><p>Some long text</p></article>"
+    page += "<div class='site-footer'>Imprint</div><div class='comments'><article>Me too</article></div></div></body>"
+    assert webtext.text_within(webtext.text_parts(page), None) == "Title\nSome long text"
+
+
 def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     # Invented personal data.
     rows = [(i, f"Mail u{i}@mail.example.com or +1 (070) 555-{i:04d}, card 4111111111111111. Mrs. Ann Lee") for i in range(300)]
