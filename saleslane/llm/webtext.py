@@ -1,9 +1,9 @@
 """Main text of web pages, by containers on which the pages of a host agree.
 
 Pages of one host share a template.  Every page proposes the container that
-holds most of its running text, named by a path of tags and classes without
-numbers.  The path with the most votes on a host is then used for all of its
-pages; a page without that container falls back on its own proposal.
+holds nearly all of its running text, named by a path of tags and classes
+without numbers.  The path with the most votes on a host is then used for all
+of its pages where it covers the main text; other pages use their own proposal.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, reader
 comments, scripts and styles never count as text.  Within a block, white space
@@ -160,25 +160,50 @@ def _without_asides(parts: list[tuple[Part, int, tuple[int, ...]]]) -> list[Part
     return [part for part, _, asides in parts if all(held[aside] > half for aside in asides)]
 
 
+def _inside(path: str, container: str) -> bool:
+    return f"{path}/".startswith(f"{container}/")
+
+
 def main_container(parts: list[Part]) -> str | None:
-    """Path of the container with most text directly in it, widened to the whole article that holds it."""
+    """Path of the smallest container with nearly all running text, widened to the whole article that holds it.
+
+    Without an article element, it is widened while the container around it
+    has text or a heading of its own, such as a title and an introduction.
+    """
     if not parts:
         return None
-    size: Counter[str] = Counter()
+    direct: Counter[str] = Counter()
+    only_links = not any(part.weight for part in parts)
     for part in parts:
-        size[part.path] += len(part.text)
-    best = max(size, key=lambda path: (size[path], path))
+        direct[part.path] += len(part.text) if only_links else part.weight
+    size: Counter[str] = Counter()
+    for path, weight in direct.items():
+        steps = path.split("/")
+        for depth in range(1, len(steps) + 1):
+            size["/".join(steps[:depth])] += weight
+    best = max((path for path in size if size[path] >= 0.8 * size[""]), key=lambda path: (path.count("/"), size[path], path))
     steps = best.split("/")
     for depth, step in enumerate(steps):
         if step.split(".")[0] in ARTICLES:
             return "/".join(steps[: depth + 1])
+    for depth in range(len(steps) - 1, 0, -1):
+        around = "/".join(steps[:depth])
+        if steps[depth - 1].split(".")[0] in ("", "html", "body"):
+            break
+        if any(p.path == around or (p.heading and _inside(p.path, around) and not _inside(p.path, best)) for p in parts):
+            best = around
     return best
 
 
 def text_within(parts: list[Part], container: str | None) -> str:
-    """Text of the blocks in ``container``, or in the page's own main container if it lacks that one."""
-    inside = lambda top: [part.text for part in parts if top is not None and f"{part.path}/".startswith(f"{top}/")]
-    return "\n".join(inside(container) or inside(main_container(parts)))
+    """Text of the blocks in ``container`` if it covers the page's main text, else in the page's own main container."""
+    own = main_container(parts)
+    if own is None:
+        return ""
+    weight = lambda top: sum(part.weight for part in parts if _inside(part.path, top))
+    if container is None or not any(_inside(part.path, container) for part in parts) or weight(container) < 0.8 * weight(own):
+        container = own
+    return "\n".join(part.text for part in parts if _inside(part.path, container))
 
 
 def _host(url: Column) -> Column:

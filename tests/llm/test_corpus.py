@@ -168,6 +168,17 @@ def test_an_article_in_a_wrapper_keeps_its_text_and_header(wrapper):
     assert webtext.text_within(webtext.text_parts(page), None) == "Title\nSome long text"
 
 
+def test_text_around_the_longest_block_stays_and_teasers_do_not_win():
+    text = "long text " * 50
+    post = f"<body><div class='top'><a href='/'>Home</a></div><div class='post'><h1>Title</h1><p>Intro</p><div class='body'>{text}</div></div></body>"
+    table = f"<body><div class='post'><p>Before</p><table><tr><td>{text}</td></tr></table></div></body>"
+    teaser = f"<body><div class='post'>Teaser</div><div class='story'>{text}</div></body>"
+    host = webtext.main_container(webtext.text_parts(post))
+    assert host == "/body/div.post"
+    got = [webtext.text_within(webtext.text_parts(page), host) for page in (post, table, teaser)]
+    assert got == [f"Title\nIntro\n{text.strip()}", f"Before\n{text.strip()}", text.strip()]
+
+
 def test_surrogates_are_consistent_distinct_and_keep_the_format(spark):
     # Invented personal data.
     rows = [(i, f"Mail u{i}@mail.example.com or +1 (070) 555-{i:04d}, card 4111111111111111. Mrs. Ann Lee") for i in range(300)]
