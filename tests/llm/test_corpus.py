@@ -243,6 +243,41 @@ def test_licences_by_sentence_sequence():
     assert licences.licences_in("A license is needed. Permission is denied.") == []
 
 
+GNU = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by\nthe Free Software Foundation; either version {} of the License, or (at your option) any later version."
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+
+@pytest.mark.parametrize(
+    "text, want",
+    [
+        ("This project is licensed under the MIT License - see the LICENSE file for details.", ["MIT"]),
+        ("This project is\nlicensed under the MIT License.", ["MIT"]),
+        ("Licensed under the MIT license or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+        ("This project is not licensed under the MIT License.", []),
+        ("Tools that are licensed under the MIT License sell well.", []),
+        ("This work is licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Licensed under the GNU General Public License version 3.", ["GPL-3.0-only"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+        ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", ["GPL-2.0-only"]),
+        (GNU.format("General Public License", "2"), ["GPL-2.0-or-later"]),
+        (GNU.format("Lesser General Public License", "2.1"), ["LGPL-2.1-or-later"]),
+        (GNU.format("Affero General Public License", "3"), ["AGPL-3.0-or-later"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Creative Commons Legal Code\nCC0 1.0 Universal\nLicense", ["CC0-1.0"]),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+        (BSD, ["BSD-2-Clause"]),
+        (BSD + "Neither the name of Google Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", ["BSD-3-Clause"]),
+    ],
+)
+def test_licence_families_and_notices(text, want):
+    assert [licence for licence, _, _ in licences.licences_in(text)] == want
+
+
 def test_search_equals_scoring_every_document(docs, texts, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 40)
     words = {i: Counter((t or "").encode().lower().split()) for i, t in texts.items()}
