@@ -174,30 +174,53 @@ def _mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(mixed.where("low < high").select("bucket"), "bucket")
 
 
-def _links_between_groups(mixed: DataFrame, sets: DataFrame, min_percent: int, block_docs: int = 1000) -> DataFrame:
-    """Links between different groups of a bucket, enough of them to join all groups that have any.
+def _search_blocks(mixed: DataFrame, block_docs: int) -> DataFrame:
+    """Blocks in which every member outside a bucket's largest group meets the whole bucket once.
 
-    Most members of a large bucket belong to one group by now.  Every other
-    member has to be compared with the whole bucket; the bucket is dealt into
-    blocks of about ``block_docs`` documents and only those others go to each.
+    Both sides are dealt into parts of about ``block_docs`` documents; a block
+    holds one part of each, marked ``other`` and ``home``.
     """
     sizes = mixed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy("bucket").agg(
-        F.sum("n").alias("n_docs"), F.max_by("component", F.struct("n", "component")).alias("largest")
+        F.sum("n").alias("n_docs"), F.max("n").alias("n_largest"), F.max_by("component", F.struct("n", "component")).alias("largest")
     )
     # Bands often gather the same documents: such a bucket is searched once.
     contents = mixed.groupBy("bucket").agg(F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("contents"))
     once = contents.groupBy("contents").agg(F.min("bucket").alias("bucket")).select("bucket")
-    blocks = F.ceil(F.col("n_docs") / block_docs).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    dealt = (
+    parts = lambda n: F.ceil(n / block_docs).cast("int")
+    part_of = lambda seed, n: F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.col(n)).cast("int")
+    members = (
         mixed.join(once, "bucket")
         .join(largest, "bucket")
-        .select("bucket", "doc_id", "component", (F.col("component") != F.col("largest")).alias("other"), blocks.alias("blocks"), own.alias("own"))
-        .withColumn("block", F.explode(F.when(F.col("other"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("own"))))
-        .select("bucket", "block", "doc_id", "component", "other", (F.col("block") == F.col("own")).alias("home"))
+        .withColumn("is_other", F.col("component") != F.col("largest"))
+        .withColumn("homes", parts(F.col("n_docs")))
+        .withColumn("others", parts(F.col("n_docs") - F.col("n_largest")))
+        .withColumn("own_home", part_of(1, "homes"))
+        .withColumn("own_other", part_of(2, "others"))
+    )
+    block = lambda others, homes, other, home: F.struct(
+        others.alias("other_part"), homes.alias("home_part"), other.alias("other"), home.alias("home")
+    )
+    at_home = F.transform(
+        F.sequence(F.lit(0), F.col("others") - 1),
+        lambda part: block(part, F.col("own_home"), F.col("is_other") & (part == F.col("own_other")), F.lit(True)),
+    )
+    elsewhere = F.transform(
+        F.filter(F.sequence(F.lit(0), F.col("homes") - 1), lambda part: F.col("is_other") & (part != F.col("own_home"))),
+        lambda part: block(F.col("own_other"), part, F.lit(True), F.lit(False)),
+    )
+    return members.select("bucket", "doc_id", "component", F.explode(F.concat(at_home, elsewhere)).alias("block")).select(
+        "bucket", "doc_id", "component", "block.*"
     )
 
+
+def _links_between_groups(mixed: DataFrame, sets: DataFrame, min_percent: int, block_docs: int = 1000) -> DataFrame:
+    """Links between different groups of a bucket, enough of them to join all groups that have any.
+
+    Most members of a large bucket belong to one group by now.  Every other
+    member has to be compared with the whole bucket, in blocks of bounded size.
+    """
+
     def search(block: pa.Table) -> pa.Table:
         docs, components, others, homes = (block.column(c).to_pylist() for c in ("doc_id", "component", "other", "home"))
         shingles = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
@@ -217,7 +240,8 @@ def _links_between_groups(mixed: DataFrame, sets: DataFrame, min_percent: int, b
                     found.append((docs[i], docs[j]))
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
-    return dealt.join(sets, "doc_id").groupBy("bucket", "block").applyInArrow(search, "a long, b long")
+    blocks = _search_blocks(mixed, block_docs).join(sets, "doc_id")
+    return blocks.groupBy("bucket", "other_part", "home_part").applyInArrow(search, "a long, b long")
 
 
 def near_copies(docs: DataFrame, rules: NearCopyRules = NearCopyRules()) -> DataFrame:

@@ -102,6 +102,16 @@ def test_near_copies_equal_exhaustive_search(docs, texts):
     assert got == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_blocks_of_a_bucket_of_many_groups_are_bounded_and_cover_all_pairs(spark):
+    mixed = spark.range(300).select(F.lit(1).cast("long").alias("bucket"), F.col("id").alias("doc_id"), F.greatest("id", F.lit(20)).alias("component"))
+    blocks = defaultdict(list)
+    for r in nearcopies._search_blocks(mixed, 50).collect():
+        blocks[r.other_part, r.home_part].append(r)
+    assert max(map(len, blocks.values())) <= 2 * 80
+    pairs = Counter((a.doc_id, b.doc_id) for rows in blocks.values() for a in rows if a.other for b in rows if b.home)
+    assert pairs == Counter((a, b) for a in range(21, 300) for b in range(300))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
