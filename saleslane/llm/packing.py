@@ -2,13 +2,12 @@
 
 Only lengths matter for the plan, so it is made from the histogram of piece
 lengths, which has at most one entry per possible length however large the
-corpus is.  The configuration linear program over that histogram (cover every
-length with patterns that fill a sequence) is solved by multiplicative
-weights: a knapsack program prices patterns, and lengths that lag behind
-become dearer.  Patterns that fill a sequence are taken a whole number of
-times as they are found, and the pieces left over, at least a quarter of each
-length, are packed best-fit.  Each piece then looks up its
-place from its length and its rank among pieces of that length.
+corpus is.  A knapsack program finds patterns of lengths that fill a sequence,
+at prices that rise for lengths that lag behind.  Such patterns are taken a
+whole number of times as they are found, and the pieces left over, at least a
+quarter of each length, are packed best-fit.  Where best fit alone needs fewer
+sequences, its plan is used.  Each piece then looks up its place from its
+length and its rank among pieces of that length.
 
 A null text is an empty one; every document ends with one separator token, so
 it has at least one piece.  Repeated rows are packed one by one.
@@ -115,7 +114,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[list[int
                     break
         lag = left / np.maximum(total, 1)
         price *= np.exp(STEP * (lag - (lag[left > 0].mean() if left.any() else 0)))
-    return plan + _best_fit(left + rest, capacity)
+    return min(plan + _best_fit(left + rest, capacity), _best_fit(total, capacity), key=lambda p: sum(uses for _, uses in p))
 
 
 def _best_fill(lengths: np.ndarray, price: np.ndarray, capacity: int) -> np.ndarray:

@@ -130,6 +130,13 @@ def test_plan_places_every_piece_and_wastes_little(lengths):
         assert sum(uses for _, uses in plan) <= 1.005 * sum(lengths) / 2048 + 1
 
 
+def test_plan_never_needs_more_sequences_than_best_fit():
+    total = np.full(2049, 50)
+    total[0] = 0
+    needed = lambda plan: sum(uses for _, uses in plan)
+    assert needed(packing.plan_sequences(dict(enumerate(total.tolist())), 2048)) <= needed(packing._best_fit(total, 2048))
+
+
 def test_packed_pieces_cover_documents_and_sequences(docs, texts):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     sequences, pieces = defaultdict(list), defaultdict(list)
