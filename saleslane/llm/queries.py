@@ -8,7 +8,10 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslane.llm import licences, lines, nearcopies, packing, quality, search, surrogates, webtext, wordbpe
+from saleslane.llm import (
+    licences, lines, nearcopies, packing, quality, resampling, search, surrogates, vectorcodes, webtext, wordbpe,
+)
+from saleslane.llm.staging import staged
 
 
 def tokenizer_file(name: str) -> str:
@@ -79,3 +82,19 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best BM25 matches in the whole corpus for every twentieth document."""
     return search.search_documents(_table(spark, folder, "documents"), F.col("doc_id") % 20 == 0)
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts and its rank among the quarter drawn by it."""
+    ranked = resampling.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight parts, its error, and the error of all vectors with its label."""
+    codes, codebooks = vectorcodes.compress_vectors(_table(spark, folder, "embeddings"))
+    codes = staged(codes, "vector-codes")
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(vectorcodes.codebook_digest(codebooks)).alias("codebooks_sha256")
+    )
