@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslane.operators.scans import global_positions
+
 FEATURES = [
     "f_online", "f_credit", "f_price", "f_price_high", "f_quantity", "f_quantity_high", "f_gbp",
     "f_night", "f_hour_sin", "f_hour_cos", "f_missing",
@@ -90,6 +92,23 @@ def score(model, rows: DataFrame) -> DataFrame:
     return scored.select(*keep, vector_to_array("probability")[1].alias("fraud_score"))
 
 
+def scores_by_payment_method(scores: DataFrame, high_percent: int = 5) -> DataFrame:
+    """Scored messages, mean score and share of high scores per payment method.
+
+    A score is high from the greatest score on that at least ``high_percent``
+    of all messages reach.  It is found exactly, ties included, by counting the
+    messages of each score and adding the counts up from the highest score down.
+    """
+    counts = scores.groupBy("fraud_score").agg(F.count(F.lit(1)).alias("n"))
+    ranked = global_positions(counts, [F.desc("fraud_score")], sums={"reached": "n"})
+    cut = ranked.where(100 * F.col("reached") >= high_percent * F.col("total_reached")).agg(F.max("fraud_score")).first()[0]
+    return scores.groupBy("paymentMethod").agg(
+        F.count(F.lit(1)).alias("scored"),
+        F.avg("fraud_score").alias("mean_score"),
+        F.avg((F.col("fraud_score") >= F.lit(cut)).cast("double")).alias("high_share"),
+    )
+
+
 def evaluate(model, examples: DataFrame) -> DataFrame:
     """One row: training examples and positives, and ROC AUC on the held-out split."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

@@ -7,11 +7,18 @@ returns what it wrote, read back.
 
 from __future__ import annotations
 
+import secrets
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslane.functions.codec import parse_messages
+from saleslane.operators import forecast as FC
 from saleslane.operators import quality as Q
+from saleslane.operators import sharing as SH
+from saleslane.operators.profiles import latest_customer_profile
+from saleslane.operators.scans import materialize
 from saleslane.operators.store import encode_store_as_messages as encode_docs
 from saleslane.operators.store import merge_into_collection
 from saleslane.operators.versions import current_transactions, latest_transaction_version, parsed_with_envelope
@@ -20,6 +27,7 @@ from saleslane.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from saleslane.session import work_folder
 from saleslane.sources import generator as G
 from saleslane.sources.topic import offset_range, publish, read_topic_stream
+from saleslane.streaming import alerts as A
 from saleslane.streaming import dedup as DD
 from saleslane.streaming import joins as J
 from saleslane.streaming import pipeline as PL
@@ -97,22 +105,20 @@ def produce_transactions(spark: SparkSession, folder: str, seed: int = 42, out:
 
 
 def stream_generated_transactions(spark: SparkSession, folder: str, run_id: int | None = None, seed: int = 42,
-                                  seconds_per_batch: int | None = None, paced: bool = False,
-                                  out: str | None = None) -> DataFrame:
-    """Emit one producer run's sales as a stream for the run's duration and land them.
+                                  speed: float = 240.0, out: str | None = None) -> DataFrame:
+    """Emit one producer run's sales as a paced stream until the run's duration is over, and land them.
 
-    ``seconds_per_batch`` defaults to the whole run (one micro-batch) for a
-    fast replay; pass 1 with ``paced=True`` to emit at the real rate.
+    ``speed`` is how much faster than the run the clock goes: at 1 the stream
+    emits ``rows_per_second`` rows in every second and takes as long as the run;
+    by default an hour's run is replayed in a quarter of a minute.
     """
     runs = table(spark, folder, "producer_runs")
     chosen = runs.where(F.col("run_id") == run_id) if run_id is not None else runs.orderBy("run_id").limit(1)
     row = chosen.first()
     if row is None:
         raise ValueError(f"no producer run {run_id}")
-    run = row.asDict()
     base = _out(spark, "generated_stream", out)
-    step = seconds_per_batch or int(run["run_seconds"])
-    G.run_generated_stream(spark, run, seed, f"{base}/rows", f"{base}/checkpoint", seconds_per_batch=step, paced=paced)
+    G.run_generated_stream(spark, row.asDict(), seed, f"{base}/rows", f"{base}/checkpoint", speed=speed)
     return spark.read.parquet(f"{base}/rows")
 
 
@@ -173,14 +179,24 @@ def running_totals_upsert_stream(spark: SparkSession, folder: str, out: str | No
 def hourly_revenue_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Streaming revenue per hour of sale time and currency, kept in a store table.
 
-    The store holds the current totals of every window; each window is also
-    appended once to ``closed`` when no later message can change it.
+    The store holds the current totals of every window.  A window is also
+    emitted to ``closed`` when every topic partition has passed it, and again if
+    a later row corrects it.
     """
     base = _out(spark, "hourly_revenue", out)
-    agg = U.hourly_revenue(_parsed_stream(spark, folder))
+    agg = U.hourly_revenue_and_clocks(_parsed_stream(spark, folder))
     after = U.emit_closed_windows(f"{base}/closed")
-    PL.await_done(U.start_upsert_stream(agg, ["window_start", "currency"], f"{base}/store", f"{base}/checkpoint", after=after))
-    return U.read_store(spark, f"{base}/store", agg.schema).drop("last_message")
+    keys = ["window_start", "currency", "partition"]
+    PL.await_done(U.start_upsert_stream(agg, keys, f"{base}/store", f"{base}/checkpoint", after=after))
+    windows = U.read_store(spark, f"{base}/store", agg.schema).where(F.col("partition").isNull())
+    return windows.select("window_start", "window_end", "currency", "sales", "revenue")
+
+
+def rapid_purchase_alerts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Alerts for customers who reach five purchases within an hour, from the stream."""
+    base = _out(spark, "purchase_alerts", out)
+    PL.await_done(A.start_alert_stream(_parsed_stream(spark, folder), base, f"{base}/checkpoint"))
+    return A.read_alerts(spark, base)
 
 
 def stream_dedup_within_watermark(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -226,39 +242,48 @@ def fraud_scoring_stream(spark: SparkSession, folder: str, model_path: str | Non
         model_path = f"{base}/training/model"
     model = PipelineModel.load(model_path)
     rows = _parsed_stream(spark, folder).where(F.col("transactionId").isNotNull())
-    scored = FR.score(model, rows).select("partition", "offset", "transactionId", "fraud_score")
+    scored = FR.score(model, rows).select("partition", "offset", "transactionId", "paymentMethod", "fraud_score")
     q = scored.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
     PL.await_done(q.trigger(availableNow=True).start(f"{base}/scores"))
-    return spark.read.parquet(f"{base}/scores")
+    return spark.read.parquet(f"{base}/scores").select("partition", "offset", "transactionId", "fraud_score")
+
+
+def fraud_scores_by_payment_method(spark: SparkSession, folder: str, scores_path: str | None = None,
+                                   out: str | None = None) -> DataFrame:
+    """Mean score and share of high scores per payment method, over the scoring stream's table.
+
+    Without ``scores_path`` the topic is scored first.
+    """
+    from saleslane.operators import fraud as FR
+
+    if scores_path is None:
+        base = _out(spark, "fraud_scores", out)
+        fraud_scoring_stream(spark, folder, out=base)
+        scores_path = f"{base}/scores"
+    return FR.scores_by_payment_method(spark.read.parquet(scores_path))
+
+
+def customer_purchase_forecast(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Forecast every customer's purchases of the next seven days into a table; return the test on the latest seven."""
+    base = _out(spark, "purchase_forecast", out)
+    msgs = messages(spark, folder)
+    bought = materialize(FC.purchases(parsed_with_envelope(msgs)))
+    latest = msgs.agg(F.max("timestamp")).first()[0] or datetime(1970, 1, 2)  # an empty topic has no customers to forecast
+    FC.expected_purchases(bought, latest).write.mode("overwrite").parquet(f"{base}/next_days")
+    return FC.tested_forecast(bought, latest)
 
 
-def compact_files(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 * 1024 * 1024,
-                  view: str | None = None) -> DataFrame:
-    """Rewrite a Parquet folder of many small files into files of about ``target_file_bytes``.
+def shareable_sales_export(spark: SparkSession, folder: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Write current sales with buyer traits and keyed tokens as a table of its own.
 
-    The new files are written to ``target`` in one job (Spark's commit
-    protocol publishes them only when every task has finished); the old
-    folder is left untouched.  Readers are switched only afterwards: when
-    ``view`` is given, that view is replaced to point at the compacted copy.
-    The file count follows from the input's total size.
+    The same ``secret`` gives the same tokens in every export.  Without one, a
+    secret is drawn that is kept nowhere, so exports cannot be linked.
     """
-    size = _folder_bytes(spark, source)
-    files = max(1, -(-size // target_file_bytes))
-    df = spark.read.parquet(source)
-    df.repartition(files).write.mode("errorifexists").parquet(target)
-    compacted = spark.read.parquet(target)
-    if view:
-        compacted.createOrReplaceTempView(view)
-    return compacted
-
-
-def _folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes of the Parquet files under a folder (file lengths only; contents are not read)."""
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
-        .load(path).select("length")
-    )
-    return int(files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0])
+    out = _out(spark, "shareable_sales", out)
+    profiles = latest_customer_profile(table(spark, folder, "customer_profiles"))
+    rows = SH.shareable_sales(current_transactions(messages(spark, folder)), profiles, secret or secrets.token_hex(32))
+    rows.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def current_with_envelope(spark: SparkSession, folder: str) -> DataFrame:

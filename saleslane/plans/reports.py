@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleslane.operators import customers as C
 from saleslane.operators import revenue as R
-from saleslane.operators.versions import current_transactions, latest_transaction_version
+from saleslane.operators import settlement as S
+from saleslane.operators.accounts import linked_customer_accounts as linked_accounts
+from saleslane.operators.versions import current_transactions, latest_transaction_version, parsed_with_envelope
 from saleslane.plans.tables import messages, table
 
 
@@ -225,3 +227,19 @@ select productCategory, count(*) as rows, min(productPrice) as min_price,
        quantile_cont(productPrice, 0.75) as p75, max(productPrice) as max_price
 from current_transactions where productPrice is not null and not isnan(productPrice) group by 1
 """
+
+
+def revenue_as_known_each_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale day's sales and revenue as they stood at the end of every day that changed them."""
+    return S.revenue_as_known_each_day(parsed_with_envelope(messages(spark, folder)))
+
+
+def monthly_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross sales, money lost or on hold through disputes, and the rest, per month, payment method and currency."""
+    current = _current(spark, folder, "transactionDate", "paymentMethod", "currency", "revenue")
+    return S.monthly_settlement(current, table(spark, folder, "disputes"))
+
+
+def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts tied together by shared mail or postal addresses, and their groups' confirmed fraud."""
+    return linked_accounts(table(spark, folder, "customer_profiles"), _current(spark, folder, "customerId"), table(spark, folder, "disputes"))

@@ -104,29 +104,24 @@ def stream_transactions(spark: SparkSession, run: dict, seed: int, seconds_per_b
     return hashed.select(*sale_columns(F.col("_h"), F.lit(run["window_end"]), F.lit(int(run["lookback_seconds"]))))
 
 
-def run_generated_stream(spark: SparkSession, run: dict, seed: int, sink_path: str, checkpoint: str,
-                         seconds_per_batch: int = 1, paced: bool = True):
-    """Run the generated stream for the run's duration, then stop.
-
-    With ``paced`` the query triggers every ``seconds_per_batch`` seconds of
-    processing time, giving the run's real rate; otherwise batches follow
-    each other as fast as they finish.  Stops after the batch that reaches
-    ``run_seconds``.
+def run_generated_stream(spark: SparkSession, run: dict, seed: int, sink_path: str, checkpoint: str, speed: float = 1.0):
+    """Run the generated stream at its pace for the run's duration, then stop.
+
+    Every second of processing time one micro-batch emits the rows of the
+    ``speed`` seconds that have gone by on the run's clock.  A batch that takes
+    longer than its second delays the next ones; no rows are skipped.  Each
+    batch is due at a whole number of trigger intervals, so delays do not add up.
     """
     import time
 
-    batches = -(-int(run["run_seconds"]) // int(seconds_per_batch))
+    seconds_per_batch = max(1, round(speed))
+    batches = -(-int(run["run_seconds"]) // seconds_per_batch)
     stream = stream_transactions(spark, run, seed, seconds_per_batch)
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=f"{int(seconds_per_batch)} seconds") if paced else writer.trigger(processingTime="0 seconds")
-    query = writer.start(sink_path)
+    query = writer.trigger(processingTime=f"{1000 * seconds_per_batch / speed:.0f} milliseconds").start(sink_path)
     try:
-        while query.isActive:
-            progress = query.recentProgress
-            done = [p for p in progress if p.get("numInputRows", 0) > 0 or p.get("batchId", -1) >= 0]
-            if done and max(p["batchId"] for p in done) + 1 >= batches:
-                break
-            time.sleep(0.2)
+        while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < batches):
+            time.sleep(0.1)
     finally:
         query.stop()
     exc = query.exception()

@@ -16,19 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleslane.functions.measures import finite_or_null
-from saleslane.functions.timecols import MICROS_PER_DAY
+from saleslane.functions.timecols import MICROS_PER_DAY, utc_hour
 
 VERSION = "store_version"
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet folder at ``path``, or None before anything was written there."""
+    """The Parquet folder at ``path``, or None before any row was written there."""
     from pyspark.errors import AnalysisException
 
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
@@ -74,32 +74,46 @@ def upsert_batches(path: str, keys: list[str], after=None):
     return apply
 
 
-def emit_closed_windows(closed_path: str, horizon_days: int = 8, slack: str = "1 hour"):
-    """``after`` hook appending each hourly window once, when it can no longer change.
+def emit_closed_windows(closed_path: str, horizon_days: int = 8, partitions: int | None = None):
+    """``after`` hook emitting each hourly window when it closes, and again whenever a later row changes it.
 
-    A sale counts only if it is at most ``horizon_days`` older than its
-    message, so once messages have reached window_end + horizon (plus
-    ``slack`` for clocks running backwards) no later message can add to the
-    window.  The latest message time is the largest ``last_message`` in the
-    store.  Windows already in ``closed_path`` are not appended again, so a
-    re-run batch emits nothing twice.
+    A window closes once messages of every topic partition have passed its end
+    by ``horizon_days``, so a partition that lags behind keeps windows open.
+    ``partitions`` is the topic's number of partitions; without it, those seen so
+    far count.  Times can run backwards, so a row may still count after that: the
+    window's new totals are emitted in that batch.  ``read_closed`` returns the last
+    emitted row of each window.  A batch compares with what earlier batches
+    emitted, so one that runs again emits the same rows in the same place.
     """
+    keys, totals = ["window_start", "currency"], ["sales", "revenue"]
 
     def after(spark: SparkSession, path: str, schema, batch_id: int) -> None:
         store = read_store(spark, path, schema)
-        latest = store.agg(F.max("last_message")).first()[0]
-        if latest is None:
+        clocks = store.where(F.col("partition").isNotNull()).agg(F.count(F.lit(1)).alias("n"), F.min("last_message").alias("slowest")).first()
+        if clocks["slowest"] is None or (partitions and clocks["n"] < partitions):
             return
-        cutoff = F.lit(latest) - F.expr(f"INTERVAL {horizon_days} DAYS") - F.expr(f"INTERVAL {slack}")
-        final = store.where(F.col("window_end") <= cutoff).drop("last_message")
-        done = _read_or_none(spark, closed_path)
-        if done is not None:
-            final = final.join(done.select("window_start", "currency"), _null_safe_keys(final, done, ["window_start", "currency"]), "left_anti")
-        final.withColumn("closed_in_batch", F.lit(int(batch_id))).write.mode("append").parquet(closed_path)
+        past = F.unix_micros("window_end") + horizon_days * MICROS_PER_DAY < F.unix_micros(F.lit(clocks["slowest"]))
+        final = store.where(F.col("partition").isNull() & past).select(*keys, "window_end", *totals)
+        emitted = read_closed(spark, closed_path, before=batch_id)
+        if emitted is not None:
+            same = _null_safe_keys(final, emitted, [*keys, *totals])
+            final = final.join(emitted, same, "left_anti")
+        write_version(final, closed_path, batch_id)
 
     return after
 
 
+def read_closed(spark: SparkSession, closed_path: str, before: int | None = None) -> DataFrame | None:
+    """The last emitted row of every closed window (of batches ``before`` an id), or None if none was emitted."""
+    emitted = _read_or_none(spark, closed_path)
+    if emitted is None:
+        return None
+    if before is not None:
+        emitted = emitted.where(F.col(VERSION) < before)
+    last = emitted.groupBy("window_start", "currency").agg(F.max_by(F.struct("window_end", "sales", "revenue"), VERSION).alias("last"))
+    return last.select("window_start", "last.window_end", "currency", "last.sales", "last.revenue")
+
+
 def running_totals(parsed: DataFrame) -> DataFrame:
     """Sales and revenue per (category, currency), every message counted."""
     return parsed.groupBy("productCategory", "currency").agg(
@@ -107,28 +121,45 @@ def running_totals(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _counts(horizon_days: int) -> Column:
+    """Whether a parsed message's sale is dated and no more than ``horizon_days`` older than the message."""
+    return F.col("transactionDate").isNotNull() & (
+        F.unix_micros("transactionDate") >= F.unix_micros("timestamp") - F.lit(horizon_days * MICROS_PER_DAY)
+    )
+
+
+def _window_totals(grouped) -> DataFrame:
+    return grouped.agg(
+        F.count("window_start").alias("sales"),
+        F.coalesce(F.sum(finite_or_null("revenue")), F.lit(0.0)).alias("revenue"),
+        F.max("timestamp").alias("last_message"),
+    ).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+
+
 def hourly_revenue(parsed: DataFrame, horizon_days: int = 8) -> DataFrame:
     """Sales and revenue per (1-hour window of sale time, currency).
 
     A sale counts when it is no more than ``horizon_days`` older than its
     message (the producer looks back a week and runs for up to an hour);
     future-dated sales count.  The test is per row, not against a watermark
-    driven by other rows, so the totals do not depend on how the stream is
-    cut into batches; the state holds one row per hour and currency.
+    driven by other rows, so the totals do not depend on how a stream is cut
+    into batches.
     """
-    fresh = parsed.where(
-        F.col("transactionDate").isNotNull()
-        & (F.unix_micros("transactionDate") >= F.unix_micros("timestamp") - F.lit(horizon_days * MICROS_PER_DAY))
-    )
-    agg = fresh.groupBy(F.window("transactionDate", "1 hour").alias("w"), "currency").agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.coalesce(F.sum(finite_or_null("revenue")), F.lit(0.0)).alias("revenue"),
-        F.max("timestamp").alias("last_message"),
-    )
-    return agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "currency", "sales", "revenue",
-        "last_message",
-    )
+    fresh = parsed.where(_counts(horizon_days)).withColumn("window_start", utc_hour("transactionDate"))
+    return _window_totals(fresh.groupBy("window_start", "currency")).select("window_start", "window_end", "currency", "sales", "revenue")
+
+
+def hourly_revenue_and_clocks(parsed: DataFrame, horizon_days: int = 8) -> DataFrame:
+    """``hourly_revenue`` with one more row per topic partition: ``last_message``, how far its messages have come.
+
+    Both come from one aggregation, so a stream keeps them in one state: a row
+    per hour and currency, and one per partition.  ``partition`` is null for windows.
+    """
+    window = F.struct(utc_hour("transactionDate").alias("window_start"), "currency", F.lit(None).cast("int").alias("partition"))
+    clock = F.struct(F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("string").alias("currency"), "partition")
+    keys = F.explode(F.array_compact(F.array(F.when(_counts(horizon_days), window), clock)))
+    rows = parsed.select(keys.alias("key"), "revenue", "timestamp").select("key.*", "revenue", "timestamp")
+    return _window_totals(rows.groupBy("window_start", "currency", "partition"))
 
 
 def start_upsert_stream(aggregated: DataFrame, keys: list[str], store_path: str, checkpoint: str,

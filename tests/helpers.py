@@ -48,7 +48,12 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x[0], "" if x[1] is None else (round(x[1], 6) if x[0] == "f" and not math.isnan(x[1]) else str(x[1]))) for x in row)
+    def sortable(kind, value):
+        if kind == "f" and value is not None:
+            return math.inf if math.isnan(value) else round(value, 6)
+        return "" if value is None else str(value)
+
+    return tuple((kind, sortable(kind, value)) for kind, value in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-6):

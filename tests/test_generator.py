@@ -57,23 +57,25 @@ def test_same_seed_same_rows_for_any_partitioning(spark, sf001):
     assert c.select("transactionId").intersect(a.select("transactionId")).count() == 0
 
 
-def test_paced_stream_emits_rate_times_duration(spark, tmp_path):
+def test_paced_stream_emits_its_rate_every_second_until_the_run_ends(spark, tmp_path):
     import time
     from datetime import datetime, timezone
 
     from saleslane.sources.generator import run_generated_stream
 
-    # A made-up three-second run at four rows per second.
-    run = {"run_id": 99, "rows_per_second": 4, "run_seconds": 3, "lookback_seconds": 600,
+    # A made-up run of six seconds at four rows per second.
+    run = {"run_id": 99, "rows_per_second": 4, "run_seconds": 6, "lookback_seconds": 600,
            "window_end": datetime(2024, 7, 10, 8, 0, 0, 123456, tzinfo=timezone.utc)}
-    t0 = time.time()
-    run_generated_stream(spark, run, 5, str(tmp_path / "rows"), str(tmp_path / "ckpt"), seconds_per_batch=1, paced=True)
-    elapsed = time.time() - t0
+    start = time.time()
+    query = run_generated_stream(spark, run, 5, str(tmp_path / "rows"), str(tmp_path / "ckpt"))
+    elapsed = time.time() - start
+    progress = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    assert [p["numInputRows"] for p in progress] == [4] * 6
+    assert elapsed >= 5.0
     rows = spark.read.parquet(str(tmp_path / "rows"))
-    assert rows.count() == 12
-    assert rows.select("transactionId").distinct().count() == 12
-    assert elapsed >= 2.0
-    # Same seed, cut into one unpaced batch: the same rows.
-    run_generated_stream(spark, run, 5, str(tmp_path / "rows2"), str(tmp_path / "ckpt2"), seconds_per_batch=3, paced=False)
+    assert rows.count() == rows.select("transactionId").distinct().count() == 24
+    # Three times as fast: the same rows in two batches.
+    fast = run_generated_stream(spark, run, 5, str(tmp_path / "rows2"), str(tmp_path / "ckpt2"), speed=3)
+    assert [p["numInputRows"] for p in fast.recentProgress if p["numInputRows"] > 0] == [12, 12]
     again = spark.read.parquet(str(tmp_path / "rows2"))
     assert again.exceptAll(rows).count() == 0 and rows.exceptAll(again).count() == 0

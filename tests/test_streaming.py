@@ -147,24 +147,34 @@ def test_dedup_across_batches_matches_batch_rule(spark, sf01, tmp_path):
     _same_multiset(read_kept(spark, sink), batch)
 
 
-def test_hourly_closed_windows_are_final_and_emitted_once(spark, sf001, tmp_path):
-    from saleslane.streaming.upserts import emit_closed_windows, read_store, start_upsert_stream
-
-    from saleslane.operators.scans import global_positions
-
-    feed, store, closed, ckpt = (str(tmp_path / n) for n in ("topic", "store", "closed", "ckpt"))
-    msgs = messages(spark, sf001)
-    ordered = global_positions(msgs, [F.col("timestamp"), F.col("partition"), F.col("offset")])
-    n = msgs.count()
-    # Two slices in message-time order, as the topic delivers them.
-    for part in (ordered.where(F.col("position") <= n // 2), ordered.where(F.col("position") > n // 2)):
-        part.drop("position").write.mode("append").parquet(feed)
-        agg = hourly_revenue(parse_messages(read_topic_stream(spark, feed, 1), keep=["timestamp", "partition", "offset"]))
-        PL.await_done(start_upsert_stream(agg, ["window_start", "currency"], store, ckpt, after=emit_closed_windows(closed)))
-    final = read_store(spark, store, agg.schema).drop("last_message")
-    emitted = spark.read.parquet(closed)
-    assert emitted.count() > 0
-    assert emitted.groupBy("window_start", "currency").count().where("count > 1").count() == 0
-    # Every emitted window already carries its final totals.
-    cols = ["window_start", "window_end", "currency", "sales"]
-    assert emitted.select(*cols).exceptAll(final.select(*cols)).count() == 0
+def _messages_at(spark, rows):
+    """Parsed messages made up for the tests: (partition, offset, message time, sale time, revenue), one customer's."""
+    times = [F.col(c).cast("timestamp").alias(c) for c in ("timestamp", "transactionDate")]
+    made = spark.createDataFrame(rows, "partition int, offset bigint, timestamp string, transactionDate string, revenue double")
+    return made.select("partition", "offset", *times, "revenue", F.lit("USD").alias("currency"))
+
+
+def test_hourly_windows_close_by_the_slowest_partition_and_are_corrected(spark, tmp_path):
+    from saleslane.streaming.upserts import emit_closed_windows, hourly_revenue_and_clocks, read_closed, start_upsert_stream
+
+    feed, store, closed, ckpt = (str(tmp_path / n) for n in ("rows", "store", "closed", "ckpt"))
+    batches = [
+        # Partition 1 lags behind: nothing closes, although partition 0 has passed the window by nine days.
+        [(0, 1, "2024-07-01 10:00:00", "2024-07-01 09:10:00", 1.0), (1, 1, "2024-07-01 11:00:00", None, None),
+         (0, 2, "2024-07-10 11:00:00", None, None)],
+        # Partition 1 adds a sale that still counts, then catches up: the window closes with both sales.
+        [(1, 2, "2024-07-05 00:00:00", "2024-07-01 09:20:00", 2.0), (1, 3, "2024-07-09 10:00:01", None, None)],
+        # Times run backwards: one more sale corrects the closed window; the last one is too old to count.
+        [(0, 3, "2024-07-09 09:00:00", "2024-07-01 09:30:00", 4.0), (0, 4, "2024-07-12 00:00:00", "2024-07-01 09:40:00", 8.0)],
+    ]
+    emitted = []
+    for rows in batches:
+        made = _messages_at(spark, rows)
+        made.coalesce(1).write.mode("append").parquet(feed)
+        agg = hourly_revenue_and_clocks(spark.readStream.schema(made.schema).parquet(feed))
+        query = start_upsert_stream(agg, ["window_start", "currency", "partition"], store, ckpt, after=emit_closed_windows(closed))
+        PL.await_done(query)
+        final = read_closed(spark, closed)
+        emitted.append([(r["sales"], r["revenue"]) for r in final.collect()] if final else [])
+    assert emitted == [[], [(2, 3.0)], [(3, 7.0)]]
+    assert spark.read.parquet(closed).count() == 2
