@@ -35,8 +35,11 @@ def byte_level_encoder(tokenizer_json: str):
 
     The vocabulary lists its merges in order of rank, so the same ids come
     from the faster tiktoken encoder.  Special tokens in a text are recognised.
+    Runs of about a million spaces are too long for tiktoken's pattern; the
+    tokenizers library encodes such texts.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(tokenizer_json)
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -48,7 +51,17 @@ def byte_level_encoder(tokenizer_json: str):
         mergeable_ranks={bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in {t["content"] for t in spec["added_tokens"]}},
         special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]},
     )
-    return lambda text: encoding.encode(text, allowed_special="all")
+    whole = Tokenizer.from_str(tokenizer_json)
+    whole.no_truncation()
+    whole.no_padding()
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            return whole.encode(text, add_special_tokens=False).ids
+
+    return encode
 
 
 def _pieces(docs: DataFrame, tokenizer_json: str, max_tokens: int, separator: int) -> DataFrame:

@@ -51,7 +51,8 @@ PASSWORD = re.compile(
 TITLE = re.compile(rf"\b(?P<title>{TITLES})\b\.?")
 NAME = r"[^\W\d_](?:\w|['’-](?!s\b)(?=\w))+"
 NAME_PART = re.compile(rf"(?: |(?<=\.)-?)(?:(?P<name>{NAME})|(?P<initial>[^\W\d_])(?:\.|(?= \w)))")
-MENTION = re.compile(rf"(?<!\w)(?P<initials>(?:[^\W\d_]\.[ -]?)*)(?P<name>{NAME})")
+# Initials count from their first letter on, so a long run of them is read once.
+MENTION = re.compile(rf"(?<!\w)(?<!\b[^\W\d_]\.)(?<!\b[^\W\d_]\.[ -])(?P<initials>(?:[^\W\d_]\.[ -]?)*)(?P<name>{NAME})")
 PARTICLES = frozenset("al bin da de del della den der di dos du el la le ten ter van von zu".split())
 
 # Every entity has a digit, an @, a title or a word for passwords: other texts need no search.

@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from saleslane.llm.staging import staged
 
 # A comment, an element whose content is never page text, a tag, or the rest of a broken tag.
+# A tag that is never closed goes on to the end of the page, as in browsers.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|title|textarea|iframe|svg|select|button|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<[!?/a-z][^>]*>",
+    r"|<(/?)([a-z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
+    r"|<[!?/a-z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -56,6 +57,8 @@ ASIDE_NAME = re.compile(
 HEADER_NAME = re.compile(r"(?:[\w-]*[_-])?header", re.IGNORECASE)
 ARTICLE_HEADER_NAME = re.compile(r"(?:entry|post|article|story|content|page|section)[_-]header", re.IGNORECASE)
 ARTICLE_NAMES = frozenset("article post entry hentry story".split())
+RUNNING_CHARS = 30
+MAX_DEPTH = 512  # Containers nested deeper share one path, as in browsers.
 
 
 class Part(NamedTuple):
@@ -88,6 +91,7 @@ def text_parts(html: str) -> list[Part]:
     words: list[str] = []
     linked: list[str] = []
     stack = [Element("", "", False, False, 0, ())]
+    opened: Counter[str] = Counter()
     in_link = False
 
     def end_block(heading: bool = False) -> None:
@@ -121,9 +125,10 @@ def text_parts(html: str) -> list[Part]:
             continue
         in_link = False  # Anchors are often left open.
         if found[2]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
+            while opened[tag]:
+                last = stack.pop().tag
+                opened[last] -= 1
+                if last == tag:
                     break
             continue
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(found[4])} if found[4] else {}
@@ -133,13 +138,16 @@ def text_parts(html: str) -> list[Part]:
             skipped = skipped or not (tag == "header" and in_article)
         elif tag not in ARTICLES and tag not in ("html", "body"):
             kept = lambda name: ARTICLE_HEADER_NAME.fullmatch(name) or (in_article and HEADER_NAME.fullmatch(name))
-            if any(ASIDE_NAME.fullmatch(name) and not kept(name) for name in tokens):
+            if len(stack) <= MAX_DEPTH and any(ASIDE_NAME.fullmatch(name) and not kept(name) for name in tokens):
                 asides = (*asides, number)
         if tag in ARTICLES:
             article = number
         in_article = in_article or tag in ARTICLES or not ARTICLE_NAMES.isdisjoint(tokens)
         kind = re.sub(r"\d+", "", names.get("class", "").split(" ")[0])
-        stack.append(Element(tag, f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}", skipped, in_article, article, asides))
+        if len(stack) <= MAX_DEPTH:
+            path = f"{path}/{tag}.{kind}" if kind else f"{path}/{tag}"
+        opened[tag] += 1
+        stack.append(Element(tag, path, skipped, in_article, article, asides))
     add(html[at:])
     end_block()
     return _without_asides(parts)
@@ -164,11 +172,17 @@ def _inside(path: str, container: str) -> bool:
     return f"{path}/".startswith(f"{container}/")
 
 
+def _is_running(part: Part) -> bool:
+    """Whether a block reads like a sentence or more, and is mostly not links."""
+    return part.weight >= RUNNING_CHARS and 2 * part.weight >= len(part.text)
+
+
 def main_container(parts: list[Part]) -> str | None:
     """Path of the smallest container with nearly all running text, widened to the whole article that holds it.
 
-    Without an article element, it is widened while the container around it
-    has text or a heading of its own, such as a title and an introduction.
+    Without an article element, it is widened until no running text lies
+    outside, and further while the container around it has text or a heading of
+    its own, such as a title.  Only lists of links and short notes are cut off.
     """
     if not parts:
         return None
@@ -186,6 +200,9 @@ def main_container(parts: list[Part]) -> str | None:
     for depth, step in enumerate(steps):
         if step.split(".")[0] in ARTICLES:
             return "/".join(steps[: depth + 1])
+    while not all(_inside(part.path, best) for part in parts if _is_running(part)):
+        best = best.rpartition("/")[0]
+    steps = best.split("/")
     for depth in range(len(steps) - 1, 0, -1):
         around = "/".join(steps[:depth])
         if steps[depth - 1].split(".")[0] in ("", "html", "body"):
@@ -196,12 +213,12 @@ def main_container(parts: list[Part]) -> str | None:
 
 
 def text_within(parts: list[Part], container: str | None) -> str:
-    """Text of the blocks in ``container`` if it covers the page's main text, else in the page's own main container."""
+    """Text of the blocks in ``container`` if it covers the page's whole main text, else in the page's own main container."""
     own = main_container(parts)
     if own is None:
         return ""
-    weight = lambda top: sum(part.weight for part in parts if _inside(part.path, top))
-    if container is None or not any(_inside(part.path, container) for part in parts) or weight(container) < 0.8 * weight(own):
+    lost = lambda part: _inside(part.path, own) and not _inside(part.path, container)
+    if container is None or not any(_inside(part.path, container) for part in parts) or any(map(lost, parts)):
         container = own
     return "\n".join(part.text for part in parts if _inside(part.path, container))
 
