@@ -61,7 +61,7 @@ def _misra_gries(capacity: int):
 
 
 def heavy_hitter_customers(parsed: DataFrame, share: float = 0.01, error: float = 0.005) -> DataFrame:
-    """Customers holding more than ``share`` of messages, in one pass with bounded memory.
+    """Customers holding more than ``share`` of the messages that name one, in one pass with bounded memory.
 
     Each task summarises its rows with a Misra-Gries sketch of
     ceil(1 / error) counters; summed summaries undercount any customer by at
@@ -73,7 +73,8 @@ def heavy_hitter_customers(parsed: DataFrame, share: float = 0.01, error: float
     schema = T.StructType([T.StructField("customerId", T.StringType()), T.StructField("n", T.LongType())])
     summaries = parsed.select("customerId").mapInPandas(_misra_gries(capacity), schema)
     merged = summaries.groupBy("customerId").agg(F.sum("n").alias("n"))
-    total = parsed.agg(F.count(F.lit(1))).scalar()
+    # The summaries' row without a customer holds the number of messages that have one.
+    total = merged.where(F.col("customerId").isNull()).select("n").scalar()
     hits = merged.where(F.col("customerId").isNotNull() & (F.col("n") >= F.lit(share - error) * total))
     return hits.select("customerId", F.col("n").alias("est_messages"))
 

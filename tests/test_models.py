@@ -182,3 +182,16 @@ def test_segment_revenue_adds_up(spark, current):
     total = out.agg(F.sum("sales")).first()[0]
     expected = current.where("currency in ('USD','GBP')").join(seg.select("customerId"), "customerId").count()
     assert total == expected
+
+
+def test_heavy_hitters_count_only_messages_that_name_a_customer(spark):
+    # Made up: most messages name nobody, so 15 of the 1,000 that do are more than 1%.
+    ids = ["busy"] * 15 + [f"c{i}" for i in range(985)] + [None] * 50_000
+    rows = spark.createDataFrame([(c,) for c in ids], "customerId string").repartition(3)
+    assert "busy" in {r["customerId"] for r in SK.heavy_hitter_customers(rows).collect()}
+
+
+def test_negative_mean_revenue_counts_as_none(spark):
+    rows = spark.createDataFrame([("a", -0.5), ("b", 0.0), ("c", 7.0)], "customerId string, revenue double").selectExpr("*", "'card' as paymentMethod")
+    found = {r["customerId"]: r["x1"] for r in M.segment_features(rows).collect()}
+    assert found["a"] == found["b"] < found["c"]
