@@ -7,8 +7,11 @@ window.  Row ``i`` of run ``r`` is drawn from one digest of (seed, r:i).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from saleslane.functions import draws as D
 from saleslane.functions.codec import encode_messages
@@ -104,21 +107,16 @@ def stream_transactions(spark: SparkSession, run: dict, seed: int, seconds_per_b
     return hashed.select(*sale_columns(F.col("_h"), F.lit(run["window_end"]), F.lit(int(run["lookback_seconds"]))))
 
 
-def run_generated_stream(spark: SparkSession, run: dict, seed: int, sink_path: str, checkpoint: str, speed: float = 1.0):
-    """Run the generated stream at its pace for the run's duration, then stop.
+def run_paced(writer: DataStreamWriter, run: dict, speed: float = 1.0) -> StreamingQuery:
+    """Run a generated stream's writer at the run's pace for its duration, then stop.
 
     Every second of processing time one micro-batch emits the rows of the
     ``speed`` seconds that have gone by on the run's clock.  A batch that takes
-    longer than its second delays the next ones; no rows are skipped.  Each
-    batch is due at a whole number of trigger intervals, so delays do not add up.
+    longer than its second delays the next ones; no rows are skipped.
     """
-    import time
-
     seconds_per_batch = max(1, round(speed))
     batches = -(-int(run["run_seconds"]) // seconds_per_batch)
-    stream = stream_transactions(spark, run, seed, seconds_per_batch)
-    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    query = writer.trigger(processingTime=f"{1000 * seconds_per_batch / speed:.0f} milliseconds").start(sink_path)
+    query = writer.trigger(processingTime=f"{1000 * seconds_per_batch / speed:.0f} milliseconds").start()
     try:
         while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < batches):
             time.sleep(0.1)
@@ -128,3 +126,10 @@ def run_generated_stream(spark: SparkSession, run: dict, seed: int, sink_path: s
     if exc is not None:
         raise RuntimeError(f"generated stream failed: {exc}")
     return query
+
+
+def run_generated_stream(spark: SparkSession, run: dict, seed: int, sink_path: str, checkpoint: str, speed: float = 1.0) -> StreamingQuery:
+    """Land one run's generated sales as files, at the run's pace times ``speed``."""
+    stream = stream_transactions(spark, run, seed, seconds_per_batch=max(1, round(speed)))
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", sink_path)
+    return run_paced(writer, run, speed)

@@ -50,16 +50,3 @@ def with_insert_time(documents: DataFrame) -> DataFrame:
     """Add ``inserted_at``: the second held in the first 8 hex digits of an ObjectId."""
     seconds = F.conv(F.substring("_id", 1, 8), 16, 10).cast("long")
     return documents.withColumn("inserted_at", F.timestamp_seconds(seconds))
-
-
-def write_documents(df: DataFrame, uri: str, database: str, collection: str, checkpoint: str):
-    """Append a streaming DataFrame to a MongoDB collection, one document per row."""
-    return (
-        df.writeStream.format("mongodb").outputMode("append").option("checkpointLocation", checkpoint)
-        .options(**mongodb_options(uri, database, collection)).start()
-    )
-
-
-def write_documents_files(df: DataFrame, path: str, checkpoint: str):
-    """Append a streaming DataFrame to a Parquet folder standing in for the collection."""
-    return df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).start(path)

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from saleslane.schema import ENVELOPE_SCHEMA
 
@@ -64,16 +65,6 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, starting_of
     return spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets, **extra)).load()
 
 
-def read_kafka_range(spark: SparkSession, servers: str, topic: str, starting: str, ending: str) -> DataFrame:
-    """Batch read of explicit per-partition offset ranges from Kafka (JSON offset specs)."""
-    return (
-        spark.read.format("kafka")
-        .options(**kafka_options(servers, topic, starting))
-        .option("endingOffsets", ending)
-        .load()
-    )
-
-
 def publish(messages: DataFrame, path: str, mode: str = "append") -> None:
     """Write key/value messages (plus topic and timestamp when present) to a folder stand-in.
 
@@ -83,13 +74,10 @@ def publish(messages: DataFrame, path: str, mode: str = "append") -> None:
     messages.select(*cols).write.mode(mode).parquet(path)
 
 
-def publish_kafka(messages: DataFrame, servers: str, topic: str | None = None) -> None:
-    """Send key/value messages to Kafka; rows may carry their own ``topic`` column."""
-    writer = messages.select(*[c for c in ("key", "value", "topic") if c in messages.columns]).write.format("kafka")
-    writer = writer.option("kafka.bootstrap.servers", servers)
-    if topic:
-        writer = writer.option("topic", topic)
-    writer.save()
+def kafka_writer(messages: DataFrame, servers: str, topic: str, checkpoint: str) -> DataStreamWriter:
+    """Writer that sends a stream's ``key`` and ``value`` to a Kafka topic; a failed send fails the stream."""
+    writer = messages.select("key", "value").writeStream.format("kafka").option("checkpointLocation", checkpoint)
+    return writer.option("kafka.bootstrap.servers", servers).option("topic", topic)
 
 
 def offset_range(messages: DataFrame, ranges: dict[int, tuple[int, int]]) -> DataFrame:
