@@ -55,6 +55,9 @@ NAME_PART = re.compile(rf"(?: |(?<=\.)-?)(?:(?P<name>{NAME})|(?P<initial>[^\W\d_
 MENTION = re.compile(rf"(?<!\w)(?<!\b[^\W\d_]\.)(?<!\b[^\W\d_]\.[ -])(?P<initials>(?:[^\W\d_]\.[ -]?)*)(?P<name>{NAME})")
 PARTICLES = frozenset("al bin da de del della den der di dos du el la le ten ter van von zu".split())
 
+# Names that are also words a sentence may begin with: on their own, away from a title, they are taken for the word.
+ORDINARY_WORDS = frozenset("art best bill can close early faith grace grant hope joy just long mark may miles will young".split())
+
 # Every entity has a digit, an @, a title or a word for passwords: other texts need no search.
 MAY_HOLD_ENTITY = rf"[0-9@]|\b({TITLES})\b|(?i:{PASSWORDS})"
 
@@ -98,18 +101,25 @@ def _names(text: str) -> list[tuple[int, int, str]]:
         while part := NAME_PART.match(text, at):
             word = part[part.lastgroup]
             follows = part["initial"] and part[0][-1] != "." and not text[part.end() + 1].isupper()
-            if word not in PARTICLES and (not word[0].isupper() or follows or TITLE.fullmatch(word)):
+            has_case = word[0].upper() != word[0].lower()
+            if word not in PARTICLES and ((has_case and not word[0].isupper()) or follows or TITLE.fullmatch(word)):
+                break
+            if not has_case and parts:
                 break
             if word not in PARTICLES:
                 parts.append((*part.span(part.lastgroup), part.lastgroup))
             at = part.end()
+            if not has_case:  # Nothing tells where such a name ends: take one word.
+                break
         for i, (start, end, group) in enumerate(parts):
             kind = "initial" if group == "initial" else "surname" if i == len(parts) - 1 else gender
             found.append((start, end, kind))
             if kind != "initial":
                 name = text[start:end]
                 for form in (name, name.upper(), name.capitalize()):
-                    kinds.setdefault(form, kind)
+                    if kinds.get(form, "given") == "given":  # "Dr. Ann Lee" is a woman if "Mrs. Ann Lee" is.
+                        kinds[form] = kind
+    found = [(start, end, kinds.get(text[start:end], kind) if kind != "initial" else kind) for start, end, kind in found]
     if kinds:
         taken = {start for start, _, _ in found}
         for m in MENTION.finditer(text):
@@ -118,6 +128,9 @@ def _names(text: str) -> list[tuple[int, int, str]]:
             if mentions:
                 mentions += [(i, i + 1, "initial") for i in range(*m.span("initials")) if text[i].isupper()]
             found += [mention for mention in mentions if mention[0] not in taken]
+        starts, ends = {start for start, _, _ in found}, {end for _, end, _ in found}
+        alone = lambda start, end: start not in taken and start - 1 not in ends and end + 1 not in starts
+        found = [e for e in found if text[e[0] : e[1]].lower() not in ORDINARY_WORDS or not alone(*e[:2])]
     return found
 
 
@@ -152,6 +165,8 @@ def draw_surrogate(key: str, kind: str, entity: str, attempt: int) -> str:
     stream = hashlib.shake_256(hashlib.blake2b(seed, key=secret).digest())
     numbers = iter(stream.digest(4 * (len(entity) + extra + 8)))
     below = lambda n: int.from_bytes(bytes(next(numbers) for _ in range(3))) % n
+    if kind in ENDINGS and not any(c in LATIN for c in entity):
+        return "".join(_like(c, below) for c in entity + entity[-1] * extra)
     if kind in ENDINGS:
         return "".join(SYLLABLES[below(len(SYLLABLES))] for _ in range(2 + attempt // 4)) + ENDINGS[kind][below(len(ENDINGS[kind]))]
     if kind == "ip":
