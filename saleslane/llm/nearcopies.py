@@ -132,6 +132,40 @@ def _alike(a: np.ndarray, b: np.ndarray, min_percent: int) -> bool:
     return 100 * common >= min_percent * (len(both) - common)
 
 
+def _possible_partners(sets: list[np.ndarray], others: np.ndarray, homes: np.ndarray, min_percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of ``others`` the ``homes`` that can be alike; every set that is alike is among them.
+
+    Order all shingles from the rarest in the block.  Two alike sets then share
+    one among the first ninth of the smaller and the first fifth of the larger
+    (at 80%).  Pages filled in from one template have their own text there,
+    and the template behind it, so they don't meet.
+    """
+    size = np.array([len(s) for s in sets])
+    first, doc = np.cumsum(size) - size, np.repeat(np.arange(len(sets)), size)
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shingle = shingle[np.lexsort((shingle, times[shingle], doc))]
+    place = np.arange(len(doc)) - first[doc]
+    as_smaller = size + (-2 * min_percent * size) // (100 + min_percent) + 1
+    as_larger = size + (-min_percent * size) // 100 + 1
+    home = np.isin(np.arange(len(sets)), homes)[doc]
+
+    def holders(length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.flatnonzero(home & (place < length[doc]))
+        rows = rows[np.argsort(shingle[rows], kind="stable")]
+        return doc[rows], np.searchsorted(shingle[rows], np.arange(len(times) + 1))
+
+    smaller, larger = holders(as_smaller), holders(as_larger)
+
+    def meet(i: int, length: np.ndarray, lists: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        docs, start = lists
+        own = shingle[first[i] : first[i] + length[i]]
+        return np.concatenate([docs[a:b] for a, b in zip(start[own].tolist(), start[own + 1].tolist())])
+
+    for i in others:
+        up, down = meet(i, as_smaller, larger), meet(i, as_larger, smaller)
+        yield i, np.unique(np.concatenate([up[size[up] >= size[i]], down[size[down] <= size[i]]]))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are alike."""
 
@@ -218,7 +252,8 @@ def _links_between_groups(mixed: DataFrame, sets: DataFrame, min_percent: int, b
     """Links between different groups of a bucket, enough of them to join all groups that have any.
 
     Most members of a large bucket belong to one group by now.  Every other
-    member has to be compared with the whole bucket, in blocks of bounded size.
+    member has to meet the whole bucket, in blocks of bounded size, where it is
+    compared with those that share one of its rarest shingles.
     """
 
     def search(block: pa.Table) -> pa.Table:
@@ -232,8 +267,8 @@ def _links_between_groups(mixed: DataFrame, sets: DataFrame, min_percent: int, b
             return component
 
         found = []
-        for i in np.flatnonzero(others):
-            for j in np.flatnonzero(homes):
+        for i, partners in _possible_partners(shingles, np.flatnonzero(others), np.flatnonzero(homes), min_percent):
+            for j in partners.tolist():
                 a, b = group(components[i]), group(components[j])
                 if a != b and _alike(shingles[i], shingles[j], min_percent):
                     joined[a] = b

@@ -112,6 +112,20 @@ def test_blocks_of_a_bucket_of_many_groups_are_bounded_and_cover_all_pairs(spark
     assert pairs == Counter((a, b) for a in range(21, 300) for b in range(300))
 
 
+def test_partners_by_rare_shingles_miss_no_alike_sets_and_skip_template_pages():
+    draw = np.random.default_rng(3)
+    for percent in (50, 80, 95, 100):
+        sets = [np.arange(n, dtype=np.uint64) for n in (1, 1, 2, 5)]
+        while len(sets) < 120:
+            base = sets[draw.integers(len(sets))] if draw.random() < 0.7 else draw.integers(0, 400, draw.integers(1, 90), dtype=np.uint64)
+            sets.append(np.unique(np.append(base[draw.random(len(base)) < 0.95], draw.integers(0, 400, 2, dtype=np.uint64))))
+        homes = np.arange(20, 120)
+        for i, partners in nearcopies._possible_partners(sets, np.arange(60), homes, percent):
+            assert {j for j in homes if nearcopies._alike(sets[i], sets[j], percent)} <= set(partners.tolist())
+    pages = [np.append(np.arange(80), 1000 * i + np.arange(80, 100)).astype(np.uint64) for i in range(1, 60)]
+    assert not any(len(p) > 1 for _, p in nearcopies._possible_partners(pages, np.arange(59), np.arange(59), 80))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
