@@ -9,7 +9,8 @@ reach the k-th best score.  Weights use the statistics of the whole corpus, so
 the best of all shards together are the exact best.
 
 Terms are lower-cased words of the whole text, by 64-bit hash.  Null and empty
-texts match nothing; rows without an id are left out.
+texts match nothing; rows without an id are left out.  Rows that share an id
+all count in the statistics, but the shortest one alone is searched and listed.
 """
 
 from __future__ import annotations
@@ -29,13 +30,29 @@ K1, B = 1.2, 0.75
 SHARD_DOCS = 16_384
 BLOCK_DOCS = 8
 FIRST_BLOCKS = 32
-COMMON_SHARE = 16  # a term is common when more than one in so many documents holds it
+LISTED_ROWS = 1 << 18
+COMMON_SHARE = 4  # a term is common when more than one in so many documents holds it
 
 # Contributions to a score are rounded to whole units.  Their sums are then exact in any
 # order, so equal texts tie whichever shard they are in.
 UNITS = float(1 << 30)
 
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each run of ``values`` that ends at ``ends``."""
+    offsets = np.append(0, ends * values.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)]).cast(pa.binary())
+
+
+def _unpacked(column: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a packed column in one array without copying them, and where each row ends (0 first)."""
+    _, offsets, data = column.buffers()
+    ends = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    size = np.dtype(dtype).itemsize
+    values = np.frombuffer(data, dtype, (ends[-1] - ends[0]) // size, ends[0]) if data and ends[-1] > ends[0] else np.zeros(0, dtype)
+    return values, (ends - ends[0]) // size
+
+
 def _vectors(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words`` and the distinct ``terms`` with their ``counts``, packed as bytes."""
 
@@ -49,12 +66,9 @@ def _vectors(docs: DataFrame) -> DataFrame:
                 new = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (doc[1:] != doc[:-1]))[: len(term)])
                 counts = np.diff(np.append(new, len(term))).astype(np.uint32)
                 ends = np.cumsum(np.bincount(doc[new], minlength=block.n_docs))
-                pack = lambda a: pa.Array.from_buffers(
-                    pa.large_binary(), block.n_docs, [None, pa.py_buffer(np.append(0, ends * a.itemsize)), pa.py_buffer(a)]
-                ).cast(pa.binary())
                 n_words = pa.array(np.bincount(doc, minlength=block.n_docs))
                 ids = batch.column("doc_id").slice(row, block.n_docs)
-                yield pa.RecordBatch.from_arrays([ids, n_words, pack(term[new]), pack(counts)], ["doc_id", "n_words", "terms", "counts"])
+                yield pa.RecordBatch.from_arrays([ids, n_words, _packed(term[new], ends), _packed(counts, ends)], ["doc_id", "n_words", "terms", "counts"])
 
     schema = "doc_id long, n_words long, terms binary, counts binary"
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(count, schema)
@@ -65,10 +79,12 @@ def _listed(vectors: DataFrame) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [np.frombuffer(t, np.int64) for t in batch.column("terms").to_pylist()]
-            ids = np.repeat(batch.column("doc_id").to_numpy(), [len(t) for t in terms])
-            times = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint32).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate([*terms, ids[:0]])), pa.array(times)], ["doc_id", "term", "times"])
+            terms, ends = _unpacked(batch.column("terms"), np.int64)
+            times, _ = _unpacked(batch.column("counts"), np.uint32)
+            ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(ends))
+            for a in range(0, len(ids), LISTED_ROWS):
+                part = [pa.array(c[a : a + LISTED_ROWS]) for c in (ids, terms, times.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(part, ["doc_id", "term", "times"])
 
     return vectors.select("doc_id", "terms", "counts").mapInArrow(unpack, "doc_id long, term long, times long")
 
@@ -76,21 +92,31 @@ def _listed(vectors: DataFrame) -> DataFrame:
 class ShardIndex:
     """Inverted index of one shard, with block maxima of its common terms."""
 
-    def __init__(self, rows: list[tuple[int, int, bytes, bytes]], mean_words: float):
-        self.ids = np.array([r[0] for r in rows], dtype=np.int64)
-        self.n_blocks = -(-len(rows) // BLOCK_DOCS)
-        sizes = [len(r[2]) // 8 for r in rows]
-        term = np.frombuffer(b"".join(r[2] for r in rows), np.int64)
-        times = np.frombuffer(b"".join(r[3] for r in rows), np.uint32)
-        doc = np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
-        length = np.array([r[1] for r in rows], dtype=np.float64)[doc]
-        weight = times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean_words))
+    def __init__(self, parts: list[tuple[np.ndarray, ...]], mean_words: float):
+        """``parts`` hold some documents each: ids in order, numbers of words, distinct terms, their counts, terms per document."""
+        self.ids, n_words, term, times, sizes = (np.concatenate(c) for c in zip(*parts))
+        parts.clear()
+        again = np.append(False, self.ids[1:] == self.ids[:-1])
+        if again.any():
+            kept = ~np.repeat(again, sizes)
+            self.ids, n_words, term, times, sizes = self.ids[~again], n_words[~again], term[kept], times[kept], sizes[~again]
+        self.n_blocks = -(-len(self.ids) // BLOCK_DOCS)
+        # Arrays over all postings are the memory of a task: few at a time, each dropped after its last use.
         order = np.argsort(term, kind="stable")
-        term, self.doc, self.weight = term[order], doc[order], weight[order]
-        self.terms, self.start = np.unique(term, return_index=True)
-        self.end = np.append(self.start[1:], len(term)).astype(np.int64)
-
-        common = np.flatnonzero((self.end - self.start) * COMMON_SHARE > len(rows))
+        term = term[order]
+        self.start = np.flatnonzero(np.append(True, term[1:] != term[:-1])[: len(term)])
+        self.terms, self.end = term[self.start], np.append(self.start[1:], len(term))[: len(self.start)]
+        del term
+        self.doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), sizes)[order]
+        times = times[order].astype(np.float64)
+        del order
+        self.weight = (K1 * (1 - B + B * n_words / mean_words))[self.doc]
+        self.weight += times
+        times *= K1 + 1
+        np.divide(times, self.weight, out=self.weight)
+        del times
+
+        common = np.flatnonzero((self.end - self.start) * COMMON_SHARE > len(self.ids))
         self.row = np.full(len(self.terms), -1)
         self.row[common] = np.arange(len(common))
         shape = (len(common), self.n_blocks)
@@ -146,6 +172,21 @@ class ShardIndex:
         return ids, scores / UNITS
 
 
+def _packed_queries(queries: DataFrame) -> DataFrame:
+    """``doc_id``, ``terms`` and ``weights`` as bytes: every shard gets a copy, at under half the size of an array of structs."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            query = batch.column("query")
+            ends = np.cumsum(query.value_lengths().to_numpy(zero_copy_only=False))
+            term, weight = (query.flatten().field(f).to_numpy() for f in ("term", "weight"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), _packed(term, ends), _packed(weight, ends)], ["doc_id", "terms", "weights"]
+            )
+
+    return queries.mapInArrow(pack, "doc_id long, terms binary, weights binary")
+
+
 def search_documents(docs: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The k best documents for each document that ``is_query`` selects: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
@@ -155,44 +196,49 @@ def search_documents(docs: DataFrame, is_query: Column, k: int = 10) -> DataFram
     n_docs, n_words = docs.where("doc_id is not null").count(), vectors.agg(F.sum("n_words")).first()[0] or 1
     frequency = _listed(vectors).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     rarity = F.log1p((n_docs - F.col("n") + 0.5) / (F.col("n") + 0.5))
-    queries = (
-        _listed(_vectors(docs.where(is_query)))
+    asked = _vectors(docs.where(is_query)).groupBy("doc_id").agg(F.min(F.struct("n_words", "terms", "counts")).alias("text")).select("doc_id", "text.*")
+    queries = _packed_queries(
+        _listed(asked)
         .join(frequency, "term")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("term", (F.col("times") * rarity).alias("weight"))).alias("query"))
     )
     shards = -(-n_docs // SHARD_DOCS) or 1
     own = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    no_query = F.lit(None).cast("array<struct<term:long,weight:double>>")
-    dealt = vectors.select(own.alias("shard"), F.lit(0).alias("side"), "*", no_query.alias("query")).union(
-        staged(queries, "queries").select(
-            F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), F.lit(1), "doc_id", F.lit(0).cast("long"), F.lit(None), F.lit(None), "query"
-        )
+    each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    dealt = vectors.select(own.alias("shard"), F.lit(0).alias("side"), "doc_id", "n_words", "terms", F.col("counts").alias("values")).union(
+        staged(queries, "queries").select(each_shard, F.lit(1), "doc_id", F.lit(0).cast("long"), "terms", "weights")
     )
     mean_words = n_words / max(n_docs, 1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, rows, index = None, [], None
+        shard, parts, index = None, [], None
         for batch in batches:
-            found = []
-            columns = [batch.column(c) for c in ("shard", "side", "doc_id", "n_words", "terms", "counts")]
-            for i, (number, side, doc_id, n, terms, counts) in enumerate(zip(*(c.to_pylist() for c in columns))):
-                if number != shard:
-                    shard, rows, index = number, [], None
-                if side == 0:
-                    rows.append((doc_id, n, terms, counts))
+            kind = np.stack([batch.column(c).to_numpy() for c in ("shard", "side")])
+            first = np.flatnonzero(np.append(True, (kind[:, 1:] != kind[:, :-1]).any(axis=0))[: batch.num_rows])
+            for a, b in zip(first, np.append(first[1:], batch.num_rows)):
+                rows = batch.slice(a, b - a)
+                if kind[0, a] != shard:
+                    shard, parts, index = kind[0, a], [], None
+                ids = rows.column("doc_id").to_numpy()
+                terms, ends = _unpacked(rows.column("terms"), np.int64)
+                if kind[1, a] == 0:
+                    counts, _ = _unpacked(rows.column("values"), np.uint32)
+                    # Copies, so that the batch itself can go.
+                    parts.append((ids.copy(), rows.column("n_words").to_numpy().copy(), terms.copy(), counts.copy(), np.diff(ends)))
                     continue
                 if index is None:
-                    index, rows = ShardIndex(rows, mean_words), []
-                query = batch.column("query").slice(i, 1).flatten()
-                ids, scores = index.best(query.field("term").to_numpy(), query.field("weight").to_numpy(), k)
-                found += [(doc_id, d, s) for d, s in zip(ids.tolist(), scores.tolist())]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["query_id", "doc_id", "score"])
+                    if not parts:  # no document fell into this shard
+                        continue
+                    index = ShardIndex(parts, mean_words)
+                weights, _ = _unpacked(rows.column("values"), np.float64)
+                best = [index.best(terms[i:j], weights[i:j], k) for i, j in zip(ends[:-1], ends[1:])]
+                found = [np.repeat(ids, [len(d) for d, _ in best]), *(np.concatenate(c) for c in zip(*best))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "doc_id", "score"])
 
     best = (
         dealt.repartitionById(shards, "shard")
-        .sortWithinPartitions("shard", "side", "doc_id")
+        .sortWithinPartitions("shard", "side", "doc_id", "n_words", "terms", "values")
         .mapInArrow(search, "query_id long, doc_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")

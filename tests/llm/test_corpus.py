@@ -312,16 +312,27 @@ def test_licence_families_and_notices(text, want):
 def test_search_equals_scoring_every_document(docs, texts, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCS", 40)
     words = {i: Counter((t or "").encode().lower().split()) for i, t in texts.items()}
+    words |= {i + 1000: words[i] for i in range(0, len(words), 3)}  # equal texts, whose scores tie
+    copies = docs.where("doc_id % 3 = 0").withColumn("doc_id", F.col("doc_id") + 1000)
     mean = sum(c.total() for c in words.values()) / len(words)
     df = Counter(w for c in words.values() for w in c)
     idf = {w: np.log1p((len(words) - n + 0.5) / (n + 0.5)) for w, n in df.items()}
     score = lambda q, d: sum(n * idf[w] * d[w] * 2.2 / (d[w] + 1.2 * (0.25 + 0.75 * d.total() / mean)) for w, n in q.items() if w in d)
     got = defaultdict(list)
-    for r in search.search_documents(docs, F.col("doc_id") % 20 == 0).orderBy("query_id", "rank").collect():
-        got[r.query_id].append(r.score)
-    for q in range(0, len(words), 20):
-        want = sorted((s for d in words.values() if (s := score(words[q], d)) > 0), reverse=True)[:10]
-        assert got[q] == pytest.approx(want)
+    for r in search.search_documents(docs.union(copies), F.col("doc_id") % 20 == 0).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.rank, r.doc_id, round(r.score, 5)))
+    for q in (i for i in words if i % 20 == 0):
+        best = sorted((-round(s, 5), i) for i, d in words.items() if (s := score(words[q], d)) > 0)[:10]
+        assert got[q] == [(rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+
+
+def test_repeated_rows_are_searched_and_listed_once(spark):
+    rows = [(0, "red fox"), (0, "red fox"), (1, "red hen"), (1, "red hen"), (2, None), (None, "red fox")]
+    found = search.search_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") == 0).collect()
+    assert [(r.query_id, r.rank, r.doc_id) for r in found] == [(0, 1, 0), (0, 2, 1)]
+    assert found[0].score < 4
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert search.search_documents(none, F.col("doc_id") == 0).count() == 0
 
 
 def test_pipeline_stages_keep_the_columns_and_survive_an_empty_table(spark, docs):
