@@ -16,10 +16,11 @@ all count in the statistics, but the shortest one alone is searched and listed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -31,6 +32,7 @@ SHARD_DOCS = 16_384
 BLOCK_DOCS = 8
 FIRST_BLOCKS = 32
 LISTED_ROWS = 1 << 18
+BATCH_DOCS = 1_000
 COMMON_SHARE = 4  # a term is common when more than one in so many documents holds it
 
 # Contributions to a score are rounded to whole units.  Their sums are then exact in any
@@ -172,6 +174,18 @@ class ShardIndex:
         return ids, scores / UNITS
 
 
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send fewer rows to Python at a time: a packed document takes kilobytes, and both sides hold whole batches."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, BATCH_DOCS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def _packed_queries(queries: DataFrame) -> DataFrame:
     """``doc_id``, ``terms`` and ``weights`` as bytes: every shard gets a copy, at under half the size of an array of structs."""
 
@@ -241,5 +255,7 @@ def search_documents(docs: DataFrame, is_query: Column, k: int = 10) -> DataFram
         .sortWithinPartitions("shard", "side", "doc_id", "n_words", "terms", "values")
         .mapInArrow(search, "query_id long, doc_id long, score double")
     )
+    with _small_batches(docs.sparkSession):
+        best = staged(best, "shard-matches")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
