@@ -18,6 +18,7 @@ from saleslane.operators import forecast as FC
 from saleslane.operators import quality as Q
 from saleslane.operators import sharing as SH
 from saleslane.operators.profiles import latest_customer_profile
+from saleslane.operators.repair import repaired_sales
 from saleslane.operators.scans import materialize
 from saleslane.operators.store import encode_store_as_messages as encode_docs
 from saleslane.operators.store import merge_into_collection
@@ -132,14 +133,34 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None =
 
     base = _out(spark, "quarantine", out)
     msgs = messages(spark, folder)
-    rows = Q.with_reason(parse_messages(msgs, keep=["partition", "offset", "value"])).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = Q.with_reason(parse_messages(msgs, keep=["partition", "offset", "key", "value"])).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS).write.mode("overwrite").parquet(f"{base}/collection")
-        bad = rows.where(F.col("reason").isNotNull()).select("partition", "offset", "transactionId", "reason", "value")
-        bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+        bad = rows.where(F.col("reason").isNotNull()).select("partition", "offset", "transactionId", "reason", "key", "value")
+        U.write_version(bad, f"{base}/quarantine", 0)
     finally:
         rows.unpersist()
-    return spark.read.parquet(f"{base}/quarantine").select("partition", "offset", "transactionId", "reason")
+    return read_quarantine(spark, base).select("partition", "offset", "transactionId", "reason")
+
+
+def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """The messages that are still in quarantine, with key, value and reason."""
+    return U.read_store(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
+
+
+def repair_quarantined_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Split the topic, then recover what can be repaired: recovered sales join the collection and leave the quarantine.
+
+    The sales are added first.  A run that stops before the quarantine's new
+    version is complete has lost nothing; its repeat adds them again.
+    """
+    base = _out(spark, "repaired", out)
+    quarantine_bad_messages(spark, folder, out=base)
+    quarantine = read_quarantine(spark, base)
+    recovered = materialize(repaired_sales(quarantine))
+    recovered.select(*TRANSACTION_COLUMNS).write.mode("append").parquet(f"{base}/collection")
+    U.write_version(quarantine.join(recovered, ["partition", "offset"], "left_anti"), f"{base}/quarantine", 1)
+    return recovered
 
 
 def land_partitioned_by_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -154,6 +175,8 @@ def land_partitioned_by_day(spark: SparkSession, folder: str, out: str | None =
     return back.select(*LANDED_BY_DAY_COLUMNS)
 
 
+QUARANTINE_SCHEMA = "partition int, offset long, transactionId string, reason string, key binary, value binary"
+
 # Columns reported back from the day-partitioned folder (the folder itself keeps all twelve plus day).
 LANDED_BY_DAY_COLUMNS = [
     "transactionId", "productCategory", "productPrice", "productQuantity", "currency", "customerId",

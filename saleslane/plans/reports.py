@@ -6,12 +6,16 @@ the report as a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from saleslane.operators import customers as C
 from saleslane.operators import revenue as R
 from saleslane.operators import settlement as S
 from saleslane.operators.accounts import linked_customer_accounts as linked_accounts
+from saleslane.operators.history import customer_history_at_sale as history_at_sale
+from saleslane.operators.reserves import dispute_reserve_forecast as reserve_forecast
 from saleslane.operators.versions import current_transactions, latest_transaction_version, parsed_with_envelope
 from saleslane.plans.tables import messages, table
 
@@ -243,3 +247,17 @@ def monthly_settlement(spark: SparkSession, folder: str) -> DataFrame:
 def linked_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts tied together by shared mail or postal addresses, and their groups' confirmed fraud."""
     return linked_accounts(table(spark, folder, "customer_profiles"), _current(spark, folder, "customerId"), table(spark, folder, "disputes"))
+
+
+def customer_history_at_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """What was known about the customer when each sale's first message arrived."""
+    return history_at_sale(parsed_with_envelope(messages(spark, folder)), table(spark, folder, "disputes"))
+
+
+def dispute_reserve_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Disputes still to come per sale day and currency, as of the latest message, next to those that did come."""
+    from pyspark.sql import functions as F
+
+    topic = messages(spark, folder)
+    latest = topic.agg(F.max("timestamp")).first()[0] or datetime(1970, 1, 2)  # an empty topic has no sales to forecast for
+    return reserve_forecast(_current(spark, folder, "transactionDate", "currency"), table(spark, folder, "disputes"), latest)
