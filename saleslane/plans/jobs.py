@@ -137,29 +137,31 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, out: str | None =
     try:
         rows.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS).write.mode("overwrite").parquet(f"{base}/collection")
         bad = rows.where(F.col("reason").isNotNull()).select("partition", "offset", "transactionId", "reason", "key", "value")
-        U.write_version(bad, f"{base}/quarantine", 0)
+        bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+        bad.limit(0).select("partition", "offset").write.mode("overwrite").parquet(f"{base}/recovered")
     finally:
         rows.unpersist()
     return read_quarantine(spark, base).select("partition", "offset", "transactionId", "reason")
 
 
 def read_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """The messages that are still in quarantine, with key, value and reason."""
-    return U.read_store(spark, f"{base}/quarantine", QUARANTINE_SCHEMA)
+    """The messages that are still in quarantine, with key, value and reason: all rejected ones but those recovered since."""
+    rejected = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{base}/quarantine")
+    recovered = spark.read.schema("partition int, offset long").parquet(f"{base}/recovered")
+    return rejected.join(recovered, ["partition", "offset"], "left_anti")
 
 
 def repair_quarantined_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split the topic, then recover what can be repaired: recovered sales join the collection and leave the quarantine.
 
-    The sales are added first.  A run that stops before the quarantine's new
-    version is complete has lost nothing; its repeat adds them again.
+    The sales are added first.  A run that stops before they are listed as
+    recovered has lost nothing; its repeat adds them again.
     """
     base = _out(spark, "repaired", out)
     quarantine_bad_messages(spark, folder, out=base)
-    quarantine = read_quarantine(spark, base)
-    recovered = materialize(repaired_sales(quarantine))
+    recovered = materialize(repaired_sales(read_quarantine(spark, base)))
     recovered.select(*TRANSACTION_COLUMNS).write.mode("append").parquet(f"{base}/collection")
-    U.write_version(quarantine.join(recovered, ["partition", "offset"], "left_anti"), f"{base}/quarantine", 1)
+    recovered.select("partition", "offset").write.mode("append").parquet(f"{base}/recovered")
     return recovered
 
 

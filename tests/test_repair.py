@@ -6,7 +6,7 @@ from datetime import datetime
 from saleslane.operators.repair import repaired_sales
 from saleslane.plans import jobs
 from saleslane.plans.feed import quarantined_messages
-from saleslane.schema import TRANSACTION_SCHEMA
+from saleslane.schema import ENVELOPE_SCHEMA, TRANSACTION_SCHEMA
 
 SALE = {
     "transactionId": "t", "productId": "product1", "productName": "laptop", "productCategory": "home", "productPrice": 20.5,
@@ -70,3 +70,12 @@ def test_job_moves_recovered_sales(spark, odd, tmp_path):
     rows = jobs.messages(spark, odd).count()
     collection = spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{base}/collection").count()
     assert collection + jobs.read_quarantine(spark, base).count() == rows
+
+
+def test_job_can_empty_the_quarantine(spark, tmp_path):
+    rows = [(b"k", changed(currency=c).encode(), "sales", 0, i, datetime(2024, 7, 1, 13), 0) for i, c in enumerate(["usd", "USD"])]
+    spark.createDataFrame(rows, ENVELOPE_SCHEMA).write.parquet(str(tmp_path / "tx_messages.parquet"))
+    base = str(tmp_path / "repair")
+    assert [r["offset"] for r in jobs.repair_quarantined_messages(spark, str(tmp_path), out=base).collect()] == [0]
+    assert jobs.read_quarantine(spark, base).count() == 0
+    assert spark.read.parquet(f"{base}/collection").count() == 2
