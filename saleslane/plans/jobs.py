@@ -27,7 +27,7 @@ from saleslane.plans.tables import documents, messages, table, table_path
 from saleslane.schema import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from saleslane.session import work_folder
 from saleslane.sources import generator as G
-from saleslane.sources.topic import offset_range, publish, read_topic_stream
+from saleslane.sources.topic import offset_range, publish, read_parquet_stream, read_topic_stream
 from saleslane.streaming import alerts as A
 from saleslane.streaming import dedup as DD
 from saleslane.streaming import joins as J
@@ -235,8 +235,7 @@ def dispute_transaction_join_stream(spark: SparkSession, folder: str, out: str |
     """Join the disputes stream to the sales stream within 90 days; land the pairs."""
     base = _out(spark, "dispute_join", out)
     sales = _parsed_stream(spark, folder)
-    disputes_schema = table(spark, folder, "disputes").schema
-    disputes = spark.readStream.schema(disputes_schema).option("pathGlobFilter", "disputes.parquet").parquet(folder)
+    disputes = read_parquet_stream(spark, table_path(folder, "disputes"), table(spark, folder, "disputes").schema)
     joined = J.disputes_with_sales(sales, disputes)
     q = joined.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{base}/checkpoint")
     PL.await_done(q.trigger(availableNow=True).start(f"{base}/pairs"))
