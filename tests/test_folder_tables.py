@@ -37,3 +37,9 @@ def folder(spark, tmp_path_factory):
 def test_disputes_join_every_copy_of_their_sale(spark, folder):
     found = [(r["dispute_id"], r["offset"]) for r in jobs.dispute_transaction_join_stream(spark, folder).collect()]
     assert sorted(found) == sorted((i % SALES, i) for i in range(SALES + REPEATED) if i % SALES % 3 == 0)
+
+
+def test_scores_are_reported_by_payment_method(spark, folder):
+    report = {r["paymentMethod"]: r for r in jobs.fraud_scores_by_payment_method(spark, folder).collect()}
+    assert {k: r["scored"] for k, r in report.items()} == {"credit_card": 165, "online_transfer": 165}
+    assert report["online_transfer"]["mean_score"] > report["credit_card"]["mean_score"]
