@@ -43,3 +43,8 @@ def test_scores_are_reported_by_payment_method(spark, folder):
     report = {r["paymentMethod"]: r for r in jobs.fraud_scores_by_payment_method(spark, folder).collect()}
     assert {k: r["scored"] for k, r in report.items()} == {"credit_card": 165, "online_transfer": 165}
     assert report["online_transfer"]["mean_score"] > report["credit_card"]["mean_score"]
+
+
+def test_every_message_is_scored(spark, folder):
+    scored = jobs.fraud_scoring_stream(spark, folder).collect()
+    assert sorted(r["offset"] for r in scored) == list(range(SALES + REPEATED))
