@@ -48,3 +48,8 @@ def test_scores_are_reported_by_payment_method(spark, folder):
 def test_every_message_is_scored(spark, folder):
     scored = jobs.fraud_scoring_stream(spark, folder).collect()
     assert sorted(r["offset"] for r in scored) == list(range(SALES + REPEATED))
+
+
+def test_each_customer_raises_one_alert_at_the_fifth_sale(spark, folder):
+    found = [(r["customerId"], r["transactionId"]) for r in jobs.rapid_purchase_alerts(spark, folder).collect()]
+    assert sorted(found) == sorted((f"c{i}", f"t{i + 4 * CUSTOMERS}") for i in range(CUSTOMERS))
