@@ -53,3 +53,8 @@ def test_every_message_is_scored(spark, folder):
 def test_each_customer_raises_one_alert_at_the_fifth_sale(spark, folder):
     found = [(r["customerId"], r["transactionId"]) for r in jobs.rapid_purchase_alerts(spark, folder).collect()]
     assert sorted(found) == sorted((f"c{i}", f"t{i + 4 * CUSTOMERS}") for i in range(CUSTOMERS))
+
+
+def test_repeated_messages_land_once(spark, folder):
+    kept = jobs.stream_dedup_within_watermark(spark, folder).collect()
+    assert sorted(r["offset"] for r in kept) == list(range(SALES))
