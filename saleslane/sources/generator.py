@@ -116,7 +116,10 @@ def run_paced(writer: DataStreamWriter, run: dict, speed: float = 1.0) -> Stream
     """
     seconds_per_batch = max(1, round(speed))
     batches = -(-int(run["run_seconds"]) // seconds_per_batch)
-    query = writer.trigger(processingTime=f"{1000 * seconds_per_batch / speed:.0f} milliseconds").start()
+    interval = round(1000 * seconds_per_batch / speed)
+    # Triggers fall on whole intervals of the clock: started between two, the second batch would come early.
+    time.sleep((-time.time() * 1000 % interval) / 1000)
+    query = writer.trigger(processingTime=f"{interval} milliseconds").start()
     try:
         while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] + 1 < batches):
             time.sleep(0.1)
