@@ -50,3 +50,18 @@ def test_term_frequencies_take_one_python_process_for_each_task(spark, capsys):
     assert sorted(r.n for r in frequencies.collect()) == [1, 2]
     frequencies.explain()
     assert capsys.readouterr().out.split("Initial Plan")[-1].count("MapInArrow") == 1
+
+
+def test_matches_left_to_merge_do_not_grow_with_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_DOCS", 10)
+    for name, value in {"QUERY_BLOCK": 4, "LEAST_SHARES": 2, "LEAST_TASKS": 1}.items():
+        monkeypatch.setattr(search, name, value, raising=False)
+    texts = [(d, f"all share this and some share w{d % 7} or v{d % 11}") for d in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    is_query = docs.doc_id % 20 == 0
+    assert search._shard_matches(docs, is_query, 3).count() <= 2 * 3 * 10
+    found = search.search_documents(docs, is_query, 3).collect()
+    # Texts with the same two numbers are equal, and they come every 77 documents.
+    best = {q: [d for d in range(200) if (d - q) % 77 == 0][:3] for q in range(0, 200, 20)}
+    assert {q: sorted(r.doc_id for r in found if r.query_id == q and r.doc_id in best[q]) for q in best} == best
+    assert len(found) == 30
